@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwise.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips, cleaning_loss, rejected_trips
-from tripwise.plans.common import exists, trips
+from tripwise.plans.common import CLEANED_TRIPS_SQL, exists, trips
 from tripwise.schema import TRIP_RECORD_SCHEMA
 from tripwise.sources.sinks import read_monthly, write_monthly
 from tripwise.sources.workspace import work_folder
@@ -84,3 +84,33 @@ def incremental_month_load(
     if not months:
         return spark.createDataFrame([], TRIP_RECORD_SCHEMA)
     return read_monthly(spark, store, TRIP_RECORD_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns; the tests compare.
+
+CLEAN_TRIP_MONTHS_SQL = CLEANED_TRIPS_SQL
+INCREMENTAL_MONTH_LOAD_SQL = CLEANED_TRIPS_SQL
+
+_WINDOW_OK_SQL = "({ts} >= file_month - INTERVAL 1 MONTH AND {ts} < file_month + INTERVAL 2 MONTH)"
+_PICKUP_OK = _WINDOW_OK_SQL.format(ts="tpep_pickup_datetime")
+_DROPOFF_OK = _WINDOW_OK_SQL.format(ts="tpep_dropoff_datetime")
+
+TRIP_REJECTION_QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT *, CASE
+    WHEN NOT coalesce(tip_amount BETWEEN 0 AND 100, false) THEN 'tip'
+    WHEN NOT coalesce(trip_distance BETWEEN 0 AND 85, false) THEN 'distance'
+    WHEN NOT coalesce({_PICKUP_OK}, false) THEN 'pickup'
+    WHEN NOT coalesce({_DROPOFF_OK}, false) THEN 'dropoff' END AS reject_reason
+  FROM trip_records)
+WHERE reject_reason IS NOT NULL"""
+
+CLEANING_LOSS_BY_MONTH_SQL = f"""
+SELECT file_month, count(*) AS total,
+  count_if(coalesce(tip_amount BETWEEN 0 AND 100, false) AND coalesce(trip_distance BETWEEN 0 AND 85, false)
+           AND coalesce({_PICKUP_OK}, false) AND coalesce({_DROPOFF_OK}, false)) AS kept,
+  count_if(NOT coalesce(tip_amount BETWEEN 0 AND 100, false)) AS bad_tip,
+  count_if(NOT coalesce(trip_distance BETWEEN 0 AND 85, false)) AS bad_distance,
+  count_if(NOT coalesce({_PICKUP_OK}, false)) AS bad_pickup,
+  count_if(NOT coalesce({_DROPOFF_OK}, false)) AS bad_dropoff
+FROM trip_records GROUP BY file_month"""

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from tripwise.operators import flows
 from tripwise.operators.joins import broadcast_if_small
 from tripwise.operators.trips import attach_label
-from tripwise.plans.common import cleaned_trips, zone_lookup, zones
+from tripwise.plans.common import CLEANED_TRIPS_SQL, ZONE_LOOKUP_CTES_SQL, cleaned_trips, zone_lookup, zones
 from tripwise.sources.sinks import write_single_csv
 from tripwise.sources.workspace import work_folder
 
@@ -62,3 +62,44 @@ def top_routes_by_hour(spark: SparkSession, root: str, n: int = 10) -> DataFrame
 
 def approx_route_counts_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return flows.approx_route_counts(cleaned_trips(spark, root))
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns; the tests compare.
+
+OD_HOURLY_FLOWS_SQL = f"""
+SELECT hour(tpep_pickup_datetime) AS pickup_hour, PULocationID, DOLocationID, count(*) AS count,
+       avg(tip_amount) AS avg_tip
+FROM ({CLEANED_TRIPS_SQL}) GROUP BY 1, 2, 3"""
+
+OD_FLOWS_BY_ORIGIN_SQL = f"""
+SELECT PULocationID AS LocationID, sum(count) AS count, avg(avg_tip) AS avg_tip
+FROM ({OD_HOURLY_FLOWS_SQL}) WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL GROUP BY 1"""
+
+OD_FLOWS_BY_ORIGIN_WEIGHTED_SQL = f"""
+SELECT PULocationID AS LocationID, count(*) AS count, avg(tip_amount) AS avg_tip
+FROM ({CLEANED_TRIPS_SQL}) WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL GROUP BY 1"""
+
+OD_FLOWS_WITH_ZONE_SHAPES_SQL = f"""
+SELECT c.*, z.ordinal, z.zone_name, z.borough, z.rings
+FROM ({OD_HOURLY_FLOWS_SQL}) c JOIN taxi_zones z ON c.PULocationID = z.LocationID"""
+
+LAND_USE_HOURLY_FLOWS_SQL = f"""
+WITH {ZONE_LOOKUP_CTES_SQL}
+SELECT hour(t.tpep_pickup_datetime) AS pickup_hour, p.Zone AS pickup_zone, d.Zone AS dropoff_zone,
+       count(*) AS trips, avg(t.tip_amount) AS avg_tip
+FROM ({CLEANED_TRIPS_SQL}) t
+LEFT JOIN lookup p ON t.PULocationID = p.LocationID
+LEFT JOIN lookup d ON t.DOLocationID = d.LocationID
+GROUP BY 1, 2, 3"""
+
+DESTINATION_SHARE_BY_HOUR_SQL = f"""
+SELECT pickup_hour, DOLocationID, trips, trips / sum(trips) OVER (PARTITION BY pickup_hour) AS share FROM (
+  SELECT hour(tpep_pickup_datetime) AS pickup_hour, DOLocationID, count(*) AS trips
+  FROM ({CLEANED_TRIPS_SQL}) GROUP BY 1, 2)"""
+
+TOP_ROUTES_BY_HOUR_SQL = f"""
+SELECT pickup_hour, CAST(rank AS INTEGER) AS rank, PULocationID, DOLocationID, trips FROM (
+  SELECT *, row_number() OVER (PARTITION BY pickup_hour ORDER BY trips DESC, PULocationID, DOLocationID) AS rank
+  FROM (SELECT hour(tpep_pickup_datetime) AS pickup_hour, PULocationID, DOLocationID, count(*) AS trips
+        FROM ({CLEANED_TRIPS_SQL}) WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL GROUP BY 1, 2, 3))
+WHERE rank <= 10"""

@@ -121,3 +121,94 @@ def prepare_trips(
     conformed = conformed_union(records, text.type_text_columns(stored_text))
     write_monthly(clean_trips(conformed, rules), f"{out}/trips")
     return read_monthly(spark, f"{out}/trips", CONFORMED_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns; the tests compare.
+
+_DECIMAL_RE = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'"
+_TS_RE = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
+
+TEXT_DATA_LINES_SQL = """
+lines AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS t FROM trip_lines),
+headers AS (SELECT file_name, t AS header FROM lines WHERE line_no = 1),
+data AS (
+  SELECT l.file_name, l.line_no, l.t, string_split(l.t, ',') AS parts,
+         CAST(regexp_extract(l.file_name, 'yellow_tripdata_([0-9]{4}-[0-9]{2})', 1) || '-01' AS DATE) AS file_month
+  FROM lines l LEFT JOIN headers h USING (file_name)
+  WHERE l.line_no <> 1 AND l.t <> '' AND l.t IS DISTINCT FROM h.header)
+"""
+
+
+def _text_field(i: int) -> str:
+    return f"NULLIF(parts[{i + 1}], '')"
+
+
+def _typed_field(i: int, column: str) -> str:
+    s = f"NULLIF(trim(parts[{i + 1}]), '')"
+    if column in ("tpep_pickup_datetime", "tpep_dropoff_datetime"):
+        return f"CASE WHEN regexp_full_match({s}, {_TS_RE}) THEN TRY_CAST({s} AS TIMESTAMP) END"
+    if column == "store_and_fwd_flag":
+        return s
+    if column in ("VendorID", "passenger_count", "RatecodeID", "PULocationID", "DOLocationID", "payment_type"):
+        whole = f"regexp_extract({s}, '^[+-]?[0-9]*', 0)"
+        return (
+            f"CASE WHEN NOT regexp_full_match({s}, {_DECIMAL_RE}) THEN NULL "
+            f"WHEN {whole} IN ('', '+', '-') THEN CAST(0 AS BIGINT) ELSE TRY_CAST({whole} AS BIGINT) END"
+        )
+    return f"CASE WHEN regexp_full_match({s}, {_DECIMAL_RE}) THEN TRY_CAST({s} AS DOUBLE) END"
+
+
+_TEXT_COLS = ",\n  ".join(f"{_text_field(i)} AS {c}" for i, c in enumerate(TRIP_COLUMNS[:-1]))
+_TYPED_COLS = ",\n  ".join(f"{_typed_field(i, c)} AS {c}" for i, c in enumerate(TRIP_COLUMNS[:-1]))
+
+CONVERT_TEXT_MONTHS_SQL = f"""
+WITH {TEXT_DATA_LINES_SQL}
+SELECT file_name, line_no,
+  {_TEXT_COLS},
+  file_month
+FROM data"""
+
+CAST_TEXT_TRIPS_SQL = f"""
+WITH {TEXT_DATA_LINES_SQL}
+SELECT file_name, line_no,
+  {_TYPED_COLS},
+  CAST(NULL AS DOUBLE) AS airport_fee, file_month
+FROM data"""
+
+
+def _field_bad(i: int, column: str) -> str:
+    s = f"trim(parts[{i + 1}])"
+    if column in ("tpep_pickup_datetime", "tpep_dropoff_datetime"):
+        ok = f"(regexp_full_match({s}, {_TS_RE}) AND TRY_CAST({s} AS TIMESTAMP) IS NOT NULL)"
+    elif column == "store_and_fwd_flag":
+        return "false"
+    else:
+        ok = f"regexp_full_match({s}, {_DECIMAL_RE})"
+    return f"({s} <> '' AND NOT {ok})"
+
+
+CORRUPT_LINE_AUDIT_SQL = f"""
+WITH {TEXT_DATA_LINES_SQL}
+SELECT file_name, count(*) AS data_lines,
+  count_if(len(parts) <> 18 OR {" OR ".join(_field_bad(i, c) for i, c in enumerate(TRIP_COLUMNS[:-1]))}) AS corrupt_lines
+FROM data GROUP BY file_name"""
+
+LEGACY_TIP_ALIAS_SQL = """
+SELECT vendor_name, Trip_Pickup_DateTime, Trip_Dropoff_DateTime, Passenger_Count, Trip_Distance, Payment_Type,
+       Fare_Amt, surcharge, mta_tax, Tip_Amt AS tip_amount, Tolls_Amt, Total_Amt, file_month
+FROM legacy_trips"""
+
+_RECORD_COLS = ", ".join(
+    f"CAST(trunc({c}) AS BIGINT) AS {c}" if c in ("passenger_count", "RatecodeID") else c for c in TRIP_COLUMNS
+)
+
+CONFORM_TRIP_SCHEMA_SQL = f"""
+SELECT {_RECORD_COLS}, file_month FROM trip_records
+UNION ALL
+SELECT {", ".join(TRIP_COLUMNS)}, file_month FROM ({CAST_TEXT_TRIPS_SQL})"""
+
+PREPARE_TRIPS_SQL = f"""
+SELECT * FROM ({CONFORM_TRIP_SCHEMA_SQL})
+WHERE tip_amount BETWEEN 0 AND 100 AND trip_distance BETWEEN 0 AND 85
+  AND tpep_pickup_datetime >= file_month - INTERVAL 1 MONTH AND tpep_pickup_datetime < file_month + INTERVAL 2 MONTH
+  AND tpep_dropoff_datetime >= file_month - INTERVAL 1 MONTH AND tpep_dropoff_datetime < file_month + INTERVAL 2 MONTH"""

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from tripwise.functions.measures import hour_of_day, ride_minutes, speed
 from tripwise.operators import modeling, tipping
 from tripwise.operators.trips import attach_label, drop_unused
-from tripwise.plans.common import cleaned_trips, zone_lookup
+from tripwise.plans.common import (
+    CLEANED_TRIPS_SQL,
+    PAYMENT_LABEL_SQL,
+    RIDE_MINUTES_SQL,
+    SPEED_SQL,
+    ZONE_LOOKUP_CTES_SQL,
+    cleaned_trips,
+    zone_lookup,
+)
 
 # Zone ids covered by the position-keyed lookup.
 FIRST_ZONE_ID, LAST_ZONE_ID = 1, 263
@@ -73,3 +81,55 @@ def unlabelled_trip_zones(spark: SparkSession, root: str) -> DataFrame:
     pu = F.col("PULocationID")
     outside = pu.isNull() | ~pu.between(FIRST_ZONE_ID, LAST_ZONE_ID)
     return cleaned_trips(spark, root).where(outside).groupBy("PULocationID").agg(F.count(F.lit(1)).alias("trips"))
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns; the tests compare.
+
+_LABELLED = f"""
+WITH {ZONE_LOOKUP_CTES_SQL}
+SELECT t.*, k.Zone FROM ({CLEANED_TRIPS_SQL}) t LEFT JOIN lookup k ON t.PULocationID = k.LocationID"""
+
+ATTACH_PICKUP_LAND_USE_SQL = f"""
+SELECT * EXCLUDE (VendorID, store_and_fwd_flag, RatecodeID) FROM ({_LABELLED})"""
+
+TIP_BY_LAND_USE_SQL = f"""
+SELECT Zone, avg(tip_amount) AS tip_amount FROM ({_LABELLED})
+WHERE Zone IS NOT NULL AND Zone <> 'Unknown' GROUP BY Zone ORDER BY tip_amount DESC, Zone"""
+
+TIP_PER_MILE_BY_LAND_USE_SQL = f"""
+SELECT Zone, avg(r) AS mean_tip_amount_by_dist, var_samp(r) AS variance_tip_amount_by_dist FROM (
+  SELECT Zone, coalesce(tip_amount / NULLIF(trip_distance, 0), 0.0) AS r FROM ({_LABELLED}) WHERE Zone IS NOT NULL)
+GROUP BY Zone HAVING count(*) > 1 ORDER BY mean_tip_amount_by_dist DESC, Zone"""
+
+DROPOFF_TIP_BY_LAND_USE_SQL = f"""
+WITH {ZONE_LOOKUP_CTES_SQL}
+SELECT k.Zone, avg(t.tip_amount) AS tip_amount, count(*) AS trips
+FROM ({CLEANED_TRIPS_SQL}) t JOIN lookup k ON t.DOLocationID = k.LocationID
+WHERE k.Zone <> 'Unknown' GROUP BY k.Zone ORDER BY tip_amount DESC, k.Zone"""
+
+TIP_BY_LAND_USE_AND_HOUR_SQL = f"""
+SELECT Zone, hour(tpep_pickup_datetime) AS pickup_hour, avg(tip_amount) AS avg_tip, count(*) AS trips
+FROM ({_LABELLED}) WHERE Zone IS NOT NULL AND Zone <> 'Unknown' GROUP BY 1, 2"""
+
+TIP_BY_DISTANCE_BAND_SQL = f"""
+SELECT round(trip_distance) + 0.0 AS distance_band, avg(tip_amount) AS avg_tip, count(*) AS trips
+FROM ({CLEANED_TRIPS_SQL}) GROUP BY 1"""
+
+TIPPED_SHARE_BY_PAYMENT_SQL = f"""
+SELECT payment_type, {PAYMENT_LABEL_SQL} AS payment_label, count(*) AS trips, count_if(tip_amount > 0) AS tipped,
+       100.0 * count_if(tip_amount > 0) / count(*) AS tipped_pct
+FROM ({CLEANED_TRIPS_SQL}) GROUP BY payment_type"""
+
+TIP_FACTOR_CORRELATIONS_SQL = f"""
+WITH r AS (
+  SELECT tip_amount, trip_distance, {RIDE_MINUTES_SQL} AS minutes, {SPEED_SQL} AS speed,
+         CAST(hour(tpep_pickup_datetime) AS DOUBLE) AS pickup_hour
+  FROM ({CLEANED_TRIPS_SQL}) WHERE {SPEED_SQL} IS NOT NULL)
+SELECT 'trip_distance' AS factor, count(*) AS pairs, corr(tip_amount, trip_distance) AS correlation FROM r
+UNION ALL SELECT 'minutes', count(*), corr(tip_amount, minutes) FROM r
+UNION ALL SELECT 'speed', count(*), corr(tip_amount, speed) FROM r
+UNION ALL SELECT 'pickup_hour', count(*), corr(tip_amount, pickup_hour) FROM r"""
+
+UNLABELLED_TRIP_ZONES_SQL = f"""
+SELECT PULocationID, count(*) AS trips FROM ({CLEANED_TRIPS_SQL})
+WHERE PULocationID IS NULL OR PULocationID NOT BETWEEN 1 AND 263 GROUP BY 1"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwise.operators import traffic
-from tripwise.plans.common import cleaned_trips
+from tripwise.plans.common import CLEANED_TRIPS_SQL, SPEED_SQL, cleaned_trips
 from tripwise.sources.sinks import read_report, write_report
 from tripwise.sources.workspace import work_folder
 
@@ -48,3 +48,50 @@ def distinct_pickup_days(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_trip_volume(spark: SparkSession, root: str) -> DataFrame:
     return traffic.monthly_trip_volume(cleaned_trips(spark, root))
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns; the tests compare.
+
+_C = f"({CLEANED_TRIPS_SQL})"
+
+HOURLY_TIP_AND_SPEED_SQL = f"""
+SELECT hour(tpep_pickup_datetime) AS pickup_hour, avg(tip_amount) AS average_tip, avg({SPEED_SQL}) AS average_traffic
+FROM {_C} GROUP BY 1"""
+
+SPEED_BY_ORIGIN_SQL = f"SELECT PULocationID, avg({SPEED_SQL}) AS average_traffic FROM {_C} GROUP BY 1"
+
+ZONE_HOURLY_SPEED_SQL = f"""
+SELECT PULocationID, hour(tpep_pickup_datetime) AS pickup_hour, count(*) AS trips, avg({SPEED_SQL}) AS average_traffic
+FROM {_C} GROUP BY 1, 2"""
+
+TIP_BY_SPEED_SQL = f"""
+SELECT CAST(floor({SPEED_SQL} * 60) AS BIGINT) AS mph, avg(tip_amount) AS avg_tip_amount, count(*) AS trips
+FROM {_C} WHERE {SPEED_SQL} IS NOT NULL GROUP BY 1"""
+
+# Expands every ride into each clock hour it spans (no shortcut), then counts by hour of day.
+ACTIVE_RIDES_BY_HOUR_SQL = f"""
+SELECT CAST(h % 24 AS INTEGER) AS hours, count(*) AS active_rides FROM (
+  SELECT UNNEST(range(epoch_us(tpep_pickup_datetime) // 3600000000,
+                      epoch_us(tpep_dropoff_datetime) // 3600000000 + 1)) AS h
+  FROM {_C} WHERE tpep_dropoff_datetime >= tpep_pickup_datetime)
+GROUP BY 1"""
+
+ACTIVE_RIDES_REFERENCE_HOURS_SQL = f"""
+SELECT CAST(h AS INTEGER) AS hours, count(*) AS active_rides FROM (
+  SELECT UNNEST(CASE WHEN p <= q - 1 THEN range(p, q) ELSE range(p, q - 2, -1) END) AS h
+  FROM (SELECT hour(tpep_pickup_datetime) AS p, hour(tpep_dropoff_datetime) AS q FROM {_C}))
+GROUP BY 1"""
+
+RELATIVE_HOURLY_ACTIVITY_SQL = f"""
+SELECT hours, active_rides / avg(active_rides) OVER () AS relative
+FROM ({ACTIVE_RIDES_REFERENCE_HOURS_SQL}) WHERE hours >= 0"""
+
+DISTINCT_PICKUP_DAYS_SQL = f"""
+SELECT count(DISTINCT CAST(tpep_pickup_datetime AS DATE))
+       + max(CASE WHEN tpep_pickup_datetime IS NULL THEN 1 ELSE 0 END) AS days
+FROM {_C}"""
+
+MONTHLY_TRIP_VOLUME_SQL = f"""
+SELECT CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month, count(*) AS trips,
+       avg(tip_amount) AS avg_tip
+FROM {_C} GROUP BY 1"""

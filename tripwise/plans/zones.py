@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from tripwise.operators import landuse
 from tripwise.operators.joins import broadcast_if_small
 from tripwise.operators.spatial import DEFAULT_CELL_SIZE
-from tripwise.plans.common import LOOKUP_SCHEMA, buildings, zones
+from tripwise.plans.common import (
+    BUILDINGS_INSIDE_SQL,
+    FINAL_LABEL_SQL,
+    LOOKUP_SCHEMA,
+    ZONE_LOOKUP_CTES_SQL,
+    ZONING_CLASS_SQL,
+    buildings,
+    zone_votes_sql,
+    zones,
+)
 from tripwise.sources.sinks import write_table
 from tripwise.sources.workspace import work_folder
 
@@ -70,3 +79,48 @@ def build_zone_lookup(spark: SparkSession, root: str, out: str | None = None, ce
 def zone_lookup_by_file_ids(spark: SparkSession, root: str, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
     """Labels keyed by the ids written in the zone file, merging records that share an id."""
     return landuse.zone_lookup_by_file_id(buildings(spark, root), zones(spark, root), cell_size)
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns; the tests compare.
+
+LOCATED_BUILDINGS_SQL = """
+SELECT lot_id, borough, ZoneDist1, ComArea, ResArea, OfficeArea, RetailArea, FactryArea, OtherArea, XCoord, YCoord
+FROM building_lots
+WHERE XCoord IS NOT NULL AND YCoord IS NOT NULL AND XCoord <> 0 AND YCoord <> 0"""
+
+BUILDING_ZONING_CLASSES_SQL = f"SELECT lot_id, ZoneDist1, {ZONING_CLASS_SQL} AS zone_class FROM building_lots"
+
+BUILDINGS_IN_ZONES_SQL = f"""
+WITH {BUILDINGS_INSIDE_SQL}
+SELECT i.lot_id, i.XCoord, i.YCoord, i.ordinal, z.LocationID FROM inb i JOIN taxi_zones z USING (ordinal)"""
+
+ZONE_FLOOR_AREAS_SQL = f"""
+WITH {BUILDINGS_INSIDE_SQL}
+SELECT CAST(ordinal + 1 AS BIGINT) AS LocationID, count(*) AS buildings,
+       sum(coalesce(ComArea, 0)) AS ComArea, sum(coalesce(ResArea, 0)) AS ResArea,
+       sum(coalesce(OfficeArea, 0)) AS OfficeArea, sum(coalesce(RetailArea, 0)) AS RetailArea,
+       sum(coalesce(FactryArea, 0)) AS FactryArea, sum(coalesce(OtherArea, 0)) AS OtherArea
+FROM inb GROUP BY ordinal"""
+
+DOMINANT_LAND_USE_SQL = f"""
+WITH {ZONE_LOOKUP_CTES_SQL}
+SELECT LocationID, Zone FROM labelled"""
+
+MODAL_ZONING_CLASS_SQL = f"""
+WITH {ZONE_LOOKUP_CTES_SQL}
+SELECT LocationID, Zone2 FROM labelled"""
+
+BUILD_ZONE_LOOKUP_SQL = f"""
+WITH {ZONE_LOOKUP_CTES_SQL}
+SELECT LocationID, Zone FROM lookup"""
+
+ZONE_LOOKUP_BY_FILE_IDS_SQL = f"""
+WITH {BUILDINGS_INSIDE_SQL},
+per_id AS (SELECT DISTINCT i.x, i.y, z.LocationID FROM inside i JOIN taxi_zones z USING (ordinal)),
+inb_id AS (SELECT l.*, p.LocationID FROM located l JOIN per_id p ON l.XCoord = p.x AND l.YCoord = p.y),
+{zone_votes_sql("LocationID", "inb_id")},
+labelled AS (
+  SELECT k.LocationID, coalesce(v.Zone, 'Unknown') AS Zone, coalesce(m.Zone2, 'Unknown') AS Zone2
+  FROM (SELECT DISTINCT LocationID FROM taxi_zones) k LEFT JOIN votes v USING (LocationID)
+  LEFT JOIN modal m USING (LocationID))
+SELECT LocationID, {FINAL_LABEL_SQL} AS Zone FROM labelled"""
