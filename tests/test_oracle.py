@@ -77,12 +77,12 @@ CASES = [
     ("modal_zoning_class", zones.modal_zoning_class, zones.MODAL_ZONING_CLASS_SQL),
     ("build_zone_lookup", zones.build_zone_lookup, zones.BUILD_ZONE_LOOKUP_SQL),
     ("zone_lookup_by_file_ids", zones.zone_lookup_by_file_ids, zones.ZONE_LOOKUP_BY_FILE_IDS_SQL),
-    ("stream_clean_months", streaming.stream_clean_months, cleaning.CLEAN_TRIP_MONTHS_SQL),
-    ("stream_text_lines_ingest", streaming.stream_text_lines_ingest, ingest.CAST_TEXT_TRIPS_SQL),
-    ("stream_hourly_tip_speed", streaming.stream_hourly_tip_speed, traffic.HOURLY_TIP_AND_SPEED_SQL),
-    ("stream_od_flows", streaming.stream_od_flows, flows.OD_HOURLY_FLOWS_SQL),
-    ("stream_cleaning_loss", streaming.stream_cleaning_loss, cleaning.CLEANING_LOSS_BY_MONTH_SQL),
-    ("stream_tip_by_land_use", streaming.stream_tip_by_land_use, tipping.TIP_BY_LAND_USE_SQL),
+    ("stream_clean_months", streaming.stream_clean_months, streaming.STREAM_CLEAN_MONTHS_SQL),
+    ("stream_text_lines_ingest", streaming.stream_text_lines_ingest, streaming.STREAM_TEXT_LINES_INGEST_SQL),
+    ("stream_hourly_tip_speed", streaming.stream_hourly_tip_speed, streaming.STREAM_HOURLY_TIP_SPEED_SQL),
+    ("stream_od_flows", streaming.stream_od_flows, streaming.STREAM_OD_FLOWS_SQL),
+    ("stream_cleaning_loss", streaming.stream_cleaning_loss, streaming.STREAM_CLEANING_LOSS_SQL),
+    ("stream_tip_by_land_use", streaming.stream_tip_by_land_use, streaming.STREAM_TIP_BY_LAND_USE_SQL),
 ]
 
 # Results whose row order is part of the answer.

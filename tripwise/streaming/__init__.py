@@ -8,6 +8,12 @@ read twice, and the final result is the same whatever the batch boundaries.
 """
 
 from tripwise.streaming.jobs import (
+    STREAM_CLEAN_MONTHS_SQL,
+    STREAM_CLEANING_LOSS_SQL,
+    STREAM_HOURLY_TIP_SPEED_SQL,
+    STREAM_OD_FLOWS_SQL,
+    STREAM_TEXT_LINES_INGEST_SQL,
+    STREAM_TIP_BY_LAND_USE_SQL,
     stream_clean_months,
     stream_cleaning_loss,
     stream_hourly_tip_speed,
@@ -17,6 +23,12 @@ from tripwise.streaming.jobs import (
 )
 
 __all__ = [
+    "STREAM_CLEAN_MONTHS_SQL",
+    "STREAM_CLEANING_LOSS_SQL",
+    "STREAM_HOURLY_TIP_SPEED_SQL",
+    "STREAM_OD_FLOWS_SQL",
+    "STREAM_TEXT_LINES_INGEST_SQL",
+    "STREAM_TIP_BY_LAND_USE_SQL",
     "stream_clean_months",
     "stream_cleaning_loss",
     "stream_hourly_tip_speed",

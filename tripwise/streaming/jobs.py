@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripwise.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips, cleaning_loss
 from tripwise.operators.flows import od_cells
 from tripwise.operators.tipping import known_label
 from tripwise.operators.traffic import hourly_tip_and_speed
 from tripwise.operators.trips import attach_label
-from tripwise.plans.common import zone_lookup
+from tripwise.plans.cleaning import CLEANING_LOSS_BY_MONTH_SQL
+from tripwise.plans.common import CLEANED_TRIPS_SQL, zone_lookup
+from tripwise.plans.flows import OD_HOURLY_FLOWS_SQL
+from tripwise.plans.ingest import CAST_TEXT_TRIPS_SQL
+from tripwise.plans.tipping import TIP_BY_LAND_USE_SQL
+from tripwise.plans.traffic import HOURLY_TIP_AND_SPEED_SQL
 from tripwise.schema import TEXT_HEADER, TRIP_RECORD_SCHEMA, TYPED_TEXT_SCHEMA
 from tripwise.sources import text_delivery as text
 from tripwise.sources.sinks import read_monthly
 from tripwise.sources.tables import TRIP_LINES, TRIP_RECORDS, stream_table
 from tripwise.sources.workspace import work_folder
-from pyspark.sql import functions as F
 
 
 def _append_files(rows: DataFrame, out: str, partition: str | None = None) -> None:
@@ -111,3 +116,12 @@ def stream_tip_by_land_use(
     labelled = attach_label(source, lookup).where(known_label())
     agg = labelled.groupBy("Zone").agg(F.avg("tip_amount").alias("tip_amount"))
     return _complete_table(agg, out)
+
+
+# Reference SQL (DuckDB dialect) for the final result after all input arrived.
+STREAM_CLEAN_MONTHS_SQL = CLEANED_TRIPS_SQL
+STREAM_TEXT_LINES_INGEST_SQL = CAST_TEXT_TRIPS_SQL
+STREAM_HOURLY_TIP_SPEED_SQL = HOURLY_TIP_AND_SPEED_SQL
+STREAM_OD_FLOWS_SQL = OD_HOURLY_FLOWS_SQL
+STREAM_CLEANING_LOSS_SQL = CLEANING_LOSS_BY_MONTH_SQL
+STREAM_TIP_BY_LAND_USE_SQL = TIP_BY_LAND_USE_SQL
