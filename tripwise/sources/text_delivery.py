@@ -48,10 +48,13 @@ def _fields(text: str | Column = "text") -> Column:
 
 
 def raw_fields(data: DataFrame) -> DataFrame:
-    """Data lines as 18 untrimmed text columns (empty is null) plus ``file_month``."""
-    parts = _fields()
-    cols = [F.nullif(F.get(parts, i), F.lit("")).alias(c) for i, c in enumerate(TEXT_COLUMNS)]
-    return data.select("file_name", "line_no", *cols, file_month_from_name("file_name").alias("file_month"))
+    """Data lines as 18 untrimmed text columns (empty is null) plus ``file_month``.
+
+    Each line is split once, in its own projection, and the fields are read from it.
+    """
+    split = data.select("file_name", "line_no", _fields().alias("_parts"))
+    cols = [F.nullif(F.get("_parts", i), F.lit("")).alias(c) for i, c in enumerate(TEXT_COLUMNS)]
+    return split.select("file_name", "line_no", *cols, file_month_from_name("file_name").alias("file_month"))
 
 
 def _typed(text: Column, column: str) -> Column:
@@ -65,33 +68,28 @@ def _typed(text: Column, column: str) -> Column:
     return text
 
 
-def typed_fields(data: DataFrame) -> DataFrame:
-    """Data lines typed into the 19 canonical columns plus ``file_month``.
+def type_text_columns(text_months: DataFrame) -> DataFrame:
+    """Types all-text trip columns (as made by ``raw_fields``) into the canonical columns.
 
     Fields are trimmed of blanks and empty is null; ids and counts take the integer
     part of a decimal number, money and distance become DOUBLE, timestamps need
     exactly ``YYYY-MM-DD HH:MM:SS``; anything else is null. ``airport_fee`` is null.
     """
-    parts = _fields()
+    trimmed = text_months.select(
+        "file_name", "line_no", *[F.nullif(F.trim(c), F.lit("")).alias(c) for c in TEXT_COLUMNS], "file_month"
+    )
     cols = []
-    for i, c in enumerate(TRIP_COLUMNS):
+    for c in TRIP_COLUMNS:
         if c in TEXT_COLUMNS:
-            field = F.nullif(F.trim(F.get(parts, i)), F.lit(""))
-            cols.append(_typed(field, c).alias(c))
+            cols.append(_typed(F.col(c), c).alias(c))
         else:
             cols.append(F.lit(None).cast(canonical_type(c)).alias(c))
-    return data.select("file_name", "line_no", *cols, file_month_from_name("file_name").alias("file_month"))
+    return trimmed.select("file_name", "line_no", *cols, "file_month")
 
 
-def type_text_columns(text_months: DataFrame) -> DataFrame:
-    """Types an all-text columnar copy (as written by ``raw_fields``) into canonical columns."""
-    cols = []
-    for c in TRIP_COLUMNS:
-        if c in TEXT_COLUMNS:
-            cols.append(_typed(F.nullif(F.trim(F.col(c)), F.lit("")), c).alias(c))
-        else:
-            cols.append(F.lit(None).cast(canonical_type(c)).alias(c))
-    return text_months.select("file_name", "line_no", *cols, "file_month")
+def typed_fields(data: DataFrame) -> DataFrame:
+    """Data lines typed into the 19 canonical columns plus ``file_month``."""
+    return type_text_columns(raw_fields(data))
 
 
 def corrupt_flag(text: str | Column = "text") -> Column:
