@@ -11,9 +11,13 @@ def write_monthly(df: DataFrame, out: str, partition: str = "file_month") -> Non
 
     Dynamic partition overwrite makes a rerun of a month idempotent: its folder is
     swapped at commit, other months are left alone, and a failed job leaves nothing.
+    The rebalance hint groups rows by month before writing, so each task writes few
+    files; adaptive execution splits a month that holds a large share of the rows into
+    several tasks instead of sending it all to one.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(out)
