@@ -65,6 +65,8 @@ CASES = [
     ("tip_per_mile_by_land_use", tipping.tip_per_mile_by_land_use, tipping.TIP_PER_MILE_BY_LAND_USE_SQL),
     ("dropoff_tip_by_land_use", tipping.dropoff_tip_by_land_use, tipping.DROPOFF_TIP_BY_LAND_USE_SQL),
     ("tip_by_land_use_and_hour", tipping.tip_by_land_use_and_hour, tipping.TIP_BY_LAND_USE_AND_HOUR_SQL),
+    ("tip_by_land_use_and_year", tipping.tip_by_land_use_and_year, tipping.TIP_BY_LAND_USE_AND_YEAR_SQL),
+    ("land_use_hourly_speed", traffic.land_use_hourly_speed, traffic.LAND_USE_HOURLY_SPEED_SQL),
     ("tip_by_distance_band", tipping.tip_by_distance_band, tipping.TIP_BY_DISTANCE_BAND_SQL),
     ("tipped_share_by_payment", tipping.tipped_share_by_payment, tipping.TIPPED_SHARE_BY_PAYMENT_SQL),
     ("tip_factor_correlations", tipping.tip_factor_correlations, tipping.TIP_FACTOR_CORRELATIONS_SQL),

@@ -52,6 +52,15 @@ def tip_by_label_and_hour(labelled: DataFrame) -> DataFrame:
     )
 
 
+def tip_by_label_and_year(labelled: DataFrame) -> DataFrame:
+    """Trips and mean tip per known label and calendar year of pickup."""
+    return (
+        labelled.where(known_label())
+        .groupBy("Zone", F.year("tpep_pickup_datetime").alias("pickup_year"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.avg("tip_amount").alias("avg_tip"))
+    )
+
+
 def tip_by_distance_band(trips: DataFrame) -> DataFrame:
     return trips.groupBy(whole_bucket("trip_distance").alias("distance_band")).agg(
         F.avg("tip_amount").alias("avg_tip"), F.count(F.lit(1)).alias("trips")

@@ -25,6 +25,14 @@ def zone_hourly_speed(trips: DataFrame) -> DataFrame:
     )
 
 
+def label_hourly_speed(labelled: DataFrame) -> DataFrame:
+    """Trips and mean per-trip speed per known pickup label and hour of day."""
+    known = F.col("Zone").isNotNull() & (F.col("Zone") != "Unknown")
+    return labelled.where(known).groupBy("Zone", hour_of_day().alias("pickup_hour")).agg(
+        F.count(F.lit(1)).alias("trips"), F.avg(speed()).alias("average_traffic")
+    )
+
+
 def tip_by_speed(trips: DataFrame) -> DataFrame:
     """Mean tip per whole mile-per-hour band (rounded down); trips without a speed are left out."""
     band = F.floor(mph(speed())).cast("bigint")

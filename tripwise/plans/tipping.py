@@ -45,6 +45,11 @@ def tip_by_land_use_and_hour(spark: SparkSession, root: str) -> DataFrame:
     return tipping.tip_by_label_and_hour(attach_label(cleaned_trips(spark, root), zone_lookup(spark, root)))
 
 
+def tip_by_land_use_and_year(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and mean tip per pickup land-use label and pickup year: is the ranking stable over time?"""
+    return tipping.tip_by_label_and_year(attach_label(cleaned_trips(spark, root), zone_lookup(spark, root)))
+
+
 def approx_tip_quantiles_by_land_use(spark: SparkSession, root: str) -> DataFrame:
     return tipping.tip_quantiles_by_label(attach_label(cleaned_trips(spark, root), zone_lookup(spark, root)))
 
@@ -111,6 +116,10 @@ TIP_BY_LAND_USE_AND_HOUR_SQL = f"""
 SELECT Zone, hour(tpep_pickup_datetime) AS pickup_hour, avg(tip_amount) AS avg_tip, count(*) AS trips
 FROM ({_LABELLED}) WHERE Zone IS NOT NULL AND Zone <> 'Unknown' GROUP BY 1, 2"""
 
+TIP_BY_LAND_USE_AND_YEAR_SQL = f"""
+SELECT Zone, year(tpep_pickup_datetime) AS pickup_year, count(*) AS trips, avg(tip_amount) AS avg_tip
+FROM ({_LABELLED}) WHERE Zone IS NOT NULL AND Zone <> 'Unknown' GROUP BY 1, 2"""
+
 TIP_BY_DISTANCE_BAND_SQL = f"""
 SELECT round(trip_distance) + 0.0 AS distance_band, avg(tip_amount) AS avg_tip, count(*) AS trips
 FROM ({CLEANED_TRIPS_SQL}) GROUP BY 1"""

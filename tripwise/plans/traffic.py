@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwise.operators import traffic
-from tripwise.plans.common import CLEANED_TRIPS_SQL, SPEED_SQL, cleaned_trips
+from tripwise.operators.trips import attach_label
+from tripwise.plans.common import CLEANED_TRIPS_SQL, SPEED_SQL, ZONE_LOOKUP_CTES_SQL, cleaned_trips, zone_lookup
 from tripwise.sources.sinks import read_report, write_report
 from tripwise.sources.workspace import work_folder
 
@@ -26,6 +27,11 @@ def zone_hourly_speed(spark: SparkSession, root: str) -> DataFrame:
     return traffic.zone_hourly_speed(cleaned_trips(spark, root))
 
 
+def land_use_hourly_speed(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and mean speed per pickup land-use label and hour of day."""
+    return traffic.label_hourly_speed(attach_label(cleaned_trips(spark, root), zone_lookup(spark, root)))
+
+
 def tip_by_speed(spark: SparkSession, root: str) -> DataFrame:
     return traffic.tip_by_speed(cleaned_trips(spark, root))
 
@@ -95,3 +101,11 @@ MONTHLY_TRIP_VOLUME_SQL = f"""
 SELECT CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month, count(*) AS trips,
        avg(tip_amount) AS avg_tip
 FROM {_C} GROUP BY 1"""
+
+LAND_USE_HOURLY_SPEED_SQL = f"""
+WITH {ZONE_LOOKUP_CTES_SQL}
+SELECT k.Zone, hour(t.tpep_pickup_datetime) AS pickup_hour, count(*) AS trips,
+       avg(t.trip_distance / NULLIF(((epoch_us(t.tpep_dropoff_datetime) // 1000000
+                                      - epoch_us(t.tpep_pickup_datetime) // 1000000) / 60.0), 0)) AS average_traffic
+FROM ({CLEANED_TRIPS_SQL}) t JOIN lookup k ON t.PULocationID = k.LocationID
+WHERE k.Zone <> 'Unknown' GROUP BY 1, 2"""

@@ -11,9 +11,11 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+from tripwise import __version__
+
 
 def shared_folder(spark: SparkSession) -> str:
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise ValueError(
             "No output folder given and spark.checkpoint.dir is unset; "
@@ -23,6 +25,6 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, job: str, root: str | None = None) -> str:
-    """Default output folder of a job, one per job and input root."""
-    tag = hashlib.sha1((root or "").encode()).hexdigest()[:12]
+    """Default output folder of a job, one per job, input root and library version."""
+    tag = hashlib.sha1(f"{root or ''}|{__version__}".encode()).hexdigest()[:12]
     return f"{shared_folder(spark)}/tripwise/{job}/{tag}"
