@@ -78,6 +78,7 @@ def test_ride_minutes_ignore_session_time_zone(spark):
 
 
 def test_text_parsing_helpers(spark):
+    # Made-up field values for the test, several of them deliberately malformed.
     df = one_column(spark, ["1", "1.0", "x", "-.5", "+7.9", "N/A", "--", "1e5", "12345678901234567890", None], T.StringType())
     got = df.select(text.integer_part_or_null("v").alias("i"), text.decimal_or_null("v").alias("d")).collect()
     assert [r["i"] for r in got] == [1, 1, None, 0, 7, None, None, None, None, None]

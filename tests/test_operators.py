@@ -97,6 +97,7 @@ def _buildings(spark, rows):
 
 def test_land_use_votes_and_ties(spark):
     zones = zone_frame(spark)
+    # Made-up building lots for the test.
     rows = [
         # zone 0: all areas zero -> ComArea; classes Park 2, Residential 2 -> Park (alphabetical)
         (1, "MN", "PARK", 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 100.0, 100.0),
@@ -161,14 +162,14 @@ def test_active_rides_overlap_mode(spark):
     assert sum(got.values()) == 49 and got[10] == 3 and got[11] == 2
 
 
-def test_active_rides_reference_mode(spark):
+def test_active_rides_stepped_hours(spark):
     cases = {
         ("2020-01-01 10:05:00", "2020-01-01 10:20:00"): {10: 1, 9: 1},
         ("2020-01-01 10:50:00", "2020-01-01 12:10:00"): {10: 1, 11: 1},
         ("2020-01-01 23:50:00", "2020-01-02 00:10:00"): {h: 1 for h in range(-1, 24)},
     }
     for pair, want in cases.items():
-        got = {r["hours"]: r["active_rides"] for r in traffic.active_rides_reference_hours(_rides(spark, [pair])).collect()}
+        got = {r["hours"]: r["active_rides"] for r in traffic.active_rides_stepped_hours(_rides(spark, [pair])).collect()}
         assert got == want, pair
 
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL must return the same rows as DuckDB running that SQL."""
+"""Every job with oracle SQL must return the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -49,7 +49,7 @@ CASES = [
     ("zone_hourly_speed", traffic.zone_hourly_speed, traffic.ZONE_HOURLY_SPEED_SQL),
     ("tip_by_speed", traffic.tip_by_speed, traffic.TIP_BY_SPEED_SQL),
     ("active_rides_by_hour", traffic.active_rides_by_hour, traffic.ACTIVE_RIDES_BY_HOUR_SQL),
-    ("active_rides_reference_hours", traffic.active_rides_reference_hours, traffic.ACTIVE_RIDES_REFERENCE_HOURS_SQL),
+    ("active_rides_stepped_hours", traffic.active_rides_stepped_hours, traffic.ACTIVE_RIDES_STEPPED_HOURS_SQL),
     ("relative_hourly_activity", traffic.relative_hourly_activity, traffic.RELATIVE_HOURLY_ACTIVITY_SQL),
     ("distinct_pickup_days", traffic.distinct_pickup_days, traffic.DISTINCT_PICKUP_DAYS_SQL),
     ("monthly_trip_volume", traffic.monthly_trip_volume, traffic.MONTHLY_TRIP_VOLUME_SQL),
@@ -93,7 +93,7 @@ ORDERED = {"tip_by_land_use", "tip_per_mile_by_land_use", "cleaned_year_check"}
 
 @pytest.mark.parametrize("root_name", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, root_name, name, job, sql):
+def test_matches_oracle_sql(spark, root_name, name, job, sql):
     root = data_root(root_name)
     got = job(spark, root).collect()
     want = duck(root).execute(sql).fetchall()

@@ -14,6 +14,7 @@ from tripwise.schema import TRIP_RECORD_SCHEMA
 BASE = dt.datetime(2020, 3, 1)
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
+# Generated rides and trips are made up for the test.
 rides = st.lists(
     st.tuples(st.integers(0, 60 * 24 * 40), st.integers(-600, 60 * 24 * 5)),  # pickup minute, duration minutes
     min_size=1,
@@ -44,13 +45,13 @@ def test_active_rides_equal_hour_by_hour_expansion(spark, pairs):
 
 @SETTINGS
 @given(pairs=rides)
-def test_reference_hours_equal_python_range(spark, pairs):
+def test_stepped_hours_equal_python_range(spark, pairs):
     df, rows = _frame(spark, pairs)
     want = Counter()
     for p, d in rows:
         a, b = p.hour, d.hour
         want.update(range(a, b) if a <= b - 1 else range(a, b - 2, -1))
-    got = {r["hours"]: r["active_rides"] for r in traffic.active_rides_reference_hours(df).collect()}
+    got = {r["hours"]: r["active_rides"] for r in traffic.active_rides_stepped_hours(df).collect()}
     assert got == dict(want)
 
 

@@ -66,7 +66,7 @@ def active_rides(trips: DataFrame) -> DataFrame:
     return out.where(F.col("active_rides") > 0)
 
 
-def active_rides_reference_hours(trips: DataFrame) -> DataFrame:
+def active_rides_stepped_hours(trips: DataFrame) -> DataFrame:
     """Hour expansion from pickup hour p to drop-off hour q minus one, counting down when p > q - 1.
 
     Each ride yields at most 25 integers (23 down to -1 is the longest), so the

@@ -86,7 +86,7 @@ def incremental_month_load(
     return read_monthly(spark, store, TRIP_RECORD_SCHEMA)
 
 
-# Reference SQL (DuckDB dialect) stating what each job returns; the tests compare.
+# Oracle SQL (DuckDB dialect) stating what each job returns; the tests compare.
 
 CLEAN_TRIP_MONTHS_SQL = CLEANED_TRIPS_SQL
 INCREMENTAL_MONTH_LOAD_SQL = CLEANED_TRIPS_SQL

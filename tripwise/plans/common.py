@@ -56,7 +56,7 @@ def zone_lookup(spark: SparkSession, root: str, lookup_path: str | None = None,
     return broadcast_if_small(stored, MAX_LOOKUP_ROWS)
 
 
-# Reference SQL (DuckDB dialect) for the shared inputs, used by the tests as an
+# Oracle SQL (DuckDB dialect) for the shared inputs, used by the tests as an
 # independent statement of what the jobs compute.
 
 CLEANED_TRIPS_SQL = """

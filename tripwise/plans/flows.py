@@ -64,7 +64,7 @@ def approx_route_counts_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return flows.approx_route_counts(cleaned_trips(spark, root))
 
 
-# Reference SQL (DuckDB dialect) stating what each job returns; the tests compare.
+# Oracle SQL (DuckDB dialect) stating what each job returns; the tests compare.
 
 OD_HOURLY_FLOWS_SQL = f"""
 SELECT hour(tpep_pickup_datetime) AS pickup_hour, PULocationID, DOLocationID, count(*) AS count,

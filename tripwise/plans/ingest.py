@@ -123,7 +123,7 @@ def prepare_trips(
     return read_monthly(spark, f"{out}/trips", CONFORMED_SCHEMA)
 
 
-# Reference SQL (DuckDB dialect) stating what each job returns; the tests compare.
+# Oracle SQL (DuckDB dialect) stating what each job returns; the tests compare.
 
 _DECIMAL_RE = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'"
 _TS_RE = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"

@@ -160,7 +160,7 @@ def tipped_share_by_year(spark: SparkSession, root: str) -> DataFrame:
     return profile.tipped_share_by_year(profile.yearly_tip_profile(raw_tips_by_year(spark, root)))
 
 
-# Reference SQL (DuckDB dialect) stating what each job returns; the tests compare.
+# Oracle SQL (DuckDB dialect) stating what each job returns; the tests compare.
 
 TRIP_ROW_COUNT_SQL = "SELECT count(*) AS total FROM trip_records"
 

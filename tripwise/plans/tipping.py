@@ -88,7 +88,7 @@ def unlabelled_trip_zones(spark: SparkSession, root: str) -> DataFrame:
     return cleaned_trips(spark, root).where(outside).groupBy("PULocationID").agg(F.count(F.lit(1)).alias("trips"))
 
 
-# Reference SQL (DuckDB dialect) stating what each job returns; the tests compare.
+# Oracle SQL (DuckDB dialect) stating what each job returns; the tests compare.
 
 _LABELLED = f"""
 WITH {ZONE_LOOKUP_CTES_SQL}

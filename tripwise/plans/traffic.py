@@ -40,12 +40,12 @@ def active_rides_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return traffic.active_rides(cleaned_trips(spark, root))
 
 
-def active_rides_reference_hours(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.active_rides_reference_hours(cleaned_trips(spark, root))
+def active_rides_stepped_hours(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.active_rides_stepped_hours(cleaned_trips(spark, root))
 
 
 def relative_hourly_activity(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.relative_activity(traffic.active_rides_reference_hours(cleaned_trips(spark, root)))
+    return traffic.relative_activity(traffic.active_rides_stepped_hours(cleaned_trips(spark, root)))
 
 
 def distinct_pickup_days(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +56,7 @@ def monthly_trip_volume(spark: SparkSession, root: str) -> DataFrame:
     return traffic.monthly_trip_volume(cleaned_trips(spark, root))
 
 
-# Reference SQL (DuckDB dialect) stating what each job returns; the tests compare.
+# Oracle SQL (DuckDB dialect) stating what each job returns; the tests compare.
 
 _C = f"({CLEANED_TRIPS_SQL})"
 
@@ -82,7 +82,7 @@ SELECT CAST(h % 24 AS INTEGER) AS hours, count(*) AS active_rides FROM (
   FROM {_C} WHERE tpep_dropoff_datetime >= tpep_pickup_datetime)
 GROUP BY 1"""
 
-ACTIVE_RIDES_REFERENCE_HOURS_SQL = f"""
+ACTIVE_RIDES_STEPPED_HOURS_SQL = f"""
 SELECT CAST(h AS INTEGER) AS hours, count(*) AS active_rides FROM (
   SELECT UNNEST(CASE WHEN p <= q - 1 THEN range(p, q) ELSE range(p, q - 2, -1) END) AS h
   FROM (SELECT hour(tpep_pickup_datetime) AS p, hour(tpep_dropoff_datetime) AS q FROM {_C}))
@@ -90,7 +90,7 @@ GROUP BY 1"""
 
 RELATIVE_HOURLY_ACTIVITY_SQL = f"""
 SELECT hours, active_rides / avg(active_rides) OVER () AS relative
-FROM ({ACTIVE_RIDES_REFERENCE_HOURS_SQL}) WHERE hours >= 0"""
+FROM ({ACTIVE_RIDES_STEPPED_HOURS_SQL}) WHERE hours >= 0"""
 
 DISTINCT_PICKUP_DAYS_SQL = f"""
 SELECT count(DISTINCT CAST(tpep_pickup_datetime AS DATE))

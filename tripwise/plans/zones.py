@@ -81,7 +81,7 @@ def zone_lookup_by_file_ids(spark: SparkSession, root: str, cell_size: float = D
     return landuse.zone_lookup_by_file_id(buildings(spark, root), zones(spark, root), cell_size)
 
 
-# Reference SQL (DuckDB dialect) stating what each job returns; the tests compare.
+# Oracle SQL (DuckDB dialect) stating what each job returns; the tests compare.
 
 LOCATED_BUILDINGS_SQL = """
 SELECT lot_id, borough, ZoneDist1, ComArea, ResArea, OfficeArea, RetailArea, FactryArea, OtherArea, XCoord, YCoord

@@ -118,7 +118,7 @@ def stream_tip_by_land_use(
     return _complete_table(agg, out)
 
 
-# Reference SQL (DuckDB dialect) for the final result after all input arrived.
+# Oracle SQL (DuckDB dialect) for the final result after all input arrived.
 STREAM_CLEAN_MONTHS_SQL = CLEANED_TRIPS_SQL
 STREAM_TEXT_LINES_INGEST_SQL = CAST_TEXT_TRIPS_SQL
 STREAM_HOURLY_TIP_SPEED_SQL = HOURLY_TIP_AND_SPEED_SQL
