@@ -43,6 +43,7 @@ def timestamp_or_null(text: str | Column) -> Column:
 
 
 def is_valid_timestamp(text: str | Column) -> Column:
+    """True for exactly ``YYYY-MM-DD HH:MM:SS`` naming a real instant."""
     t = _col(text)
     return t.rlike(TIMESTAMP_PATTERN) & t.try_cast("timestamp_ntz").isNotNull()
 

@@ -47,10 +47,12 @@ def in_window(ts: str | Column, rules: CleaningRules = DEFAULT_RULES) -> Column:
 
 
 def tip_ok(rules: CleaningRules = DEFAULT_RULES) -> Column:
+    """True when the tip lies in the accepted range; null fails."""
     return F.coalesce(F.col("tip_amount").between(rules.tip_min, rules.tip_max), F.lit(False))
 
 
 def distance_ok(rules: CleaningRules = DEFAULT_RULES) -> Column:
+    """True when the distance lies in the accepted range; null fails."""
     return F.coalesce(F.col("trip_distance").between(rules.distance_min, rules.distance_max), F.lit(False))
 
 

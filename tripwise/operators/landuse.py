@@ -35,6 +35,7 @@ def located_buildings(buildings: DataFrame) -> DataFrame:
 
 
 def building_classes(buildings: DataFrame) -> DataFrame:
+    """Every building row with its zoning class."""
     return buildings.select("lot_id", "ZoneDist1", zoning_class("ZoneDist1").alias("zone_class"))
 
 
@@ -113,10 +114,12 @@ def zone_lookup_by_file_id(buildings: DataFrame, zones: DataFrame, cell_size: fl
 
 
 def dominant_land_use(zones: DataFrame, inside: DataFrame) -> DataFrame:
+    """Largest floor-area kind per zone record (``Unknown`` without buildings)."""
     labels = label_zones(zones.select("ordinal"), inside, "ordinal")
     return labels.select((F.col("ordinal") + 1).cast("bigint").alias("LocationID"), "Zone")
 
 
 def modal_zoning_class(zones: DataFrame, inside: DataFrame) -> DataFrame:
+    """Most common zoning class per zone record (``Unknown`` without buildings)."""
     labels = label_zones(zones.select("ordinal"), inside, "ordinal")
     return labels.select((F.col("ordinal") + 1).cast("bigint").alias("LocationID"), "Zone2")

@@ -17,6 +17,7 @@ from tripwise.functions.measures import PICKUP, ride_minutes, whole_bucket
 
 
 def row_count(df: DataFrame) -> DataFrame:
+    """One row with the number of rows."""
     return df.agg(F.count(F.lit(1)).alias("total"))
 
 
@@ -40,11 +41,13 @@ def first_per_group(df: DataFrame, group: str, order: Sequence[Column], n: int)
 
 
 def first_months_per_file(audit: DataFrame, n: int = 35) -> DataFrame:
+    """The first ``n`` audit rows of each delivery month by pickup year and month, nulls first."""
     order = [F.col("pickup_year").asc_nulls_first(), F.col("pickup_month").asc_nulls_first()]
     return first_per_group(audit, "file_month", order, n)
 
 
 def trips_per_year(trips: DataFrame) -> DataFrame:
+    """Rows per calendar year of pickup."""
     return trips.groupBy(F.year(PICKUP).alias("pickup_year")).count()
 
 
@@ -69,14 +72,17 @@ def histogram(df: DataFrame, value: Column, name: str) -> DataFrame:
 
 
 def distance_histogram(trips: DataFrame) -> DataFrame:
+    """Rows per whole mile of distance."""
     return histogram(trips, F.col("trip_distance"), "trip_distance")
 
 
 def duration_histogram(trips: DataFrame) -> DataFrame:
+    """Rows per whole minute of duration, negatives included."""
     return histogram(trips, ride_minutes(), "delta_min")
 
 
 def tip_histogram(trips: DataFrame) -> DataFrame:
+    """Rows per whole dollar of tip."""
     return histogram(trips, F.col("tip_amount"), "tip_amount")
 
 
@@ -122,6 +128,7 @@ def distribution(hist: DataFrame, bucket: str, lo: float, hi: float) -> DataFram
 
 
 def tip_quality(trips: DataFrame) -> DataFrame:
+    """Rows with non-negative, negative and missing tips, and the rows that are not non-negative."""
     tip = F.col("tip_amount")
     return trips.agg(
         F.count(F.lit(1)).alias("total"),
@@ -132,6 +139,7 @@ def tip_quality(trips: DataFrame) -> DataFrame:
 
 
 def payment_counts(trips: DataFrame) -> DataFrame:
+    """Rows per payment code with the code's label."""
     return trips.groupBy("payment_type").count().select(
         "payment_type", payment_label("payment_type").alias("payment_label"), "count"
     )
@@ -151,6 +159,7 @@ def approx_quantiles(
 
 
 def large_tip_quartiles(trips: DataFrame, above: float = 10.0, accuracy: int = 1_000_000) -> DataFrame:
+    """Approximate quartiles of tips above ``above`` dollars."""
     tips = trips.where(F.col("tip_amount") > above)
     return approx_quantiles(tips, F.col("tip_amount"), [0.25, 0.5, 0.75], ["q25", "q50", "q75"], accuracy)
 
@@ -195,4 +204,5 @@ def yearly_tip_profile(tips: DataFrame) -> DataFrame:
 
 
 def tipped_share_by_year(profile: DataFrame) -> DataFrame:
+    """Percent of a year's rows with a non-zero tip, from the yearly profile."""
     return profile.select("year", (F.col("non_zero_count") * 100.0 / F.col("total")).alias("tipped_pct"))

@@ -12,6 +12,7 @@ UNKNOWN = "Unknown"
 
 
 def known_label(col: str = "Zone") -> F.Column:
+    """True for a non-null label other than 'Unknown'."""
     return F.col(col).isNotNull() & (F.col(col) != UNKNOWN)
 
 
@@ -45,6 +46,7 @@ def tip_per_mile_by_label(labelled: DataFrame) -> DataFrame:
 
 
 def tip_by_label_and_hour(labelled: DataFrame) -> DataFrame:
+    """Mean tip and rides per known label and pickup hour."""
     return (
         labelled.where(known_label())
         .groupBy("Zone", hour_of_day().alias("pickup_hour"))
@@ -62,6 +64,7 @@ def tip_by_label_and_year(labelled: DataFrame) -> DataFrame:
 
 
 def tip_by_distance_band(trips: DataFrame) -> DataFrame:
+    """Mean tip and rides per whole-mile distance band."""
     return trips.groupBy(whole_bucket("trip_distance").alias("distance_band")).agg(
         F.avg("tip_amount").alias("avg_tip"), F.count(F.lit(1)).alias("trips")
     )
@@ -79,6 +82,7 @@ def tip_quantiles_by_label(labelled: DataFrame, accuracy: int = 10_000) -> DataF
 
 
 def tipped_share_by_payment(trips: DataFrame) -> DataFrame:
+    """Trips, trips with a positive tip, and their percentage per payment code."""
     out = trips.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("trips"), F.count_if(F.col("tip_amount") > 0).alias("tipped")
     )

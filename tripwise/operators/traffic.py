@@ -16,10 +16,12 @@ def hourly_tip_and_speed(trips: DataFrame) -> DataFrame:
 
 
 def speed_by_origin(trips: DataFrame) -> DataFrame:
+    """Mean per-trip speed (nulls skipped) per pickup zone."""
     return trips.groupBy("PULocationID").agg(F.avg(speed()).alias("average_traffic"))
 
 
 def zone_hourly_speed(trips: DataFrame) -> DataFrame:
+    """Rides and mean per-trip speed per pickup zone and hour."""
     return trips.groupBy("PULocationID", hour_of_day().alias("pickup_hour")).agg(
         F.count(F.lit(1)).alias("trips"), F.avg(speed()).alias("average_traffic")
     )
@@ -96,6 +98,7 @@ def distinct_pickup_days(trips: DataFrame) -> DataFrame:
 
 
 def monthly_trip_volume(trips: DataFrame) -> DataFrame:
+    """Rides and mean tip per calendar month of pickup."""
     month = F.trunc(F.to_date(PICKUP), "month")
     return trips.groupBy(month.alias("pickup_month")).agg(
         F.count(F.lit(1)).alias("trips"), F.avg("tip_amount").alias("avg_tip")

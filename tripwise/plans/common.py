@@ -17,22 +17,27 @@ MAX_LOOKUP_ROWS = 1_000_000
 
 
 def trips(spark: SparkSession, root: str) -> DataFrame:
+    """Typed trip deliveries as stored, before cleaning."""
     return read_table(spark, root, TRIP_RECORDS)
 
 
 def cleaned_trips(spark: SparkSession, root: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Typed trips passing the cleaning rules, repeats kept."""
     return clean_trips(trips(spark, root), rules)
 
 
 def zones(spark: SparkSession, root: str) -> DataFrame:
+    """Zone shape records: ordinal, LocationID, names and rings."""
     return read_table(spark, root, TAXI_ZONES)
 
 
 def buildings(spark: SparkSession, root: str) -> DataFrame:
+    """Building lots of all boroughs, as stored."""
     return read_table(spark, root, BUILDING_LOTS)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` can be listed (used to find commit markers of stored outputs)."""
     try:
         spark.read.text(path)
         return True

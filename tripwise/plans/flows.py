@@ -33,19 +33,23 @@ def od_hourly_flows(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 def od_flows_by_origin(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly OD cells rolled up to origins, each cell mean weighing the same."""
     return flows.od_by_origin(flows.od_cells(cleaned_trips(spark, root)))
 
 
 def od_flows_by_origin_weighted(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly OD cells rolled up to origins, each cell mean weighted by its rides."""
     return flows.od_by_origin(flows.od_cells(cleaned_trips(spark, root)), weighted=True)
 
 
 def od_flows_with_zone_shapes(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly OD cells with the origin zone's shape and names, ready for mapping."""
     shapes = broadcast_if_small(zones(spark, root), MAX_SHAPE_RECORDS)
     return flows.attach_zone_shapes(flows.od_cells(cleaned_trips(spark, root)), shapes)
 
 
 def land_use_hourly_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Rides and mean tip between pickup and drop-off land-use labels per hour."""
     lookup = zone_lookup(spark, root)
     labelled = attach_label(cleaned_trips(spark, root), lookup, on="PULocationID", name="pickup_zone")
     labelled = attach_label(labelled, lookup, on="DOLocationID", name="dropoff_zone")
@@ -53,14 +57,17 @@ def land_use_hourly_flows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def destination_share_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """How each hour's rides split over destinations."""
     return flows.destination_share(cleaned_trips(spark, root))
 
 
 def top_routes_by_hour(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The busiest origin-destination pairs of each hour of day."""
     return flows.top_routes(cleaned_trips(spark, root), n)
 
 
 def approx_route_counts_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Exact rides and an estimate of distinct routes used per hour of day."""
     return flows.approx_route_counts(cleaned_trips(spark, root))
 
 

@@ -25,6 +25,7 @@ INVENTORY_SCHEMA = T.StructType(
 
 
 def text_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The CSV text delivery, one row per physical line."""
     return read_table(spark, root, TRIP_LINES)
 
 
@@ -82,6 +83,7 @@ def conform_records(records: DataFrame) -> DataFrame:
 
 
 def conformed_union(records: DataFrame, typed_text: DataFrame) -> DataFrame:
+    """Typed records and typed text lines in one conformed schema, repeats kept."""
     return conform_records(records).unionByName(typed_text.select(*TRIP_COLUMNS, "file_month"))
 
 

@@ -64,10 +64,12 @@ def tip_histogram(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 
 def pickup_zone_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Typed trip rows per pickup zone id (null its own group)."""
     return trips(spark, root).groupBy("PULocationID").count()
 
 
 def dropoff_zone_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Typed trip rows per drop-off zone id (null its own group)."""
     return trips(spark, root).groupBy("DOLocationID").count()
 
 
@@ -77,26 +79,32 @@ def all_trip_histograms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_trip_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeated records per delivery month."""
     return profile.repeated_rows(trips(spark, root))
 
 
 def file_month_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per pickup year and month inside each delivery month, to reveal misdated rows."""
     return profile.file_month_audit(trips(spark, root))
 
 
 def first_months_per_file(spark: SparkSession, root: str, n: int = 35) -> DataFrame:
+    """The earliest pickup months found in each delivery month."""
     return profile.first_months_per_file(profile.file_month_audit(trips(spark, root)), n)
 
 
 def trips_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned trips per pickup year, the check after cleaning."""
     return profile.trips_per_year(cleaned_trips(spark, root))
 
 
 def cleaned_year_check(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The first pickup years of the cleaned trips with their counts and the row total."""
     return profile.first_years_with_total(cleaned_trips(spark, root), n)
 
 
 def tip_quality_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of negative and missing tips before cleaning."""
     return profile.tip_quality(trips(spark, root))
 
 
@@ -106,30 +114,37 @@ DISTANCE_THRESHOLDS = list(range(50, 91, 5))
 
 
 def duration_tail_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Percent of rows whose rounded duration exceeds each threshold, 120-180 minutes."""
     return profile.tail_shares(profile.duration_histogram(trips(spark, root)), "delta_min", DURATION_THRESHOLDS)
 
 
 def tip_tail_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Percent of rows whose rounded tip exceeds each threshold, 50-120 dollars."""
     return profile.tail_shares(profile.tip_histogram(trips(spark, root)), "tip_amount", TIP_THRESHOLDS)
 
 
 def distance_tail_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Percent of rows whose rounded distance exceeds each threshold, 50-90 miles."""
     return profile.tail_shares(profile.distance_histogram(trips(spark, root)), "trip_distance", DISTANCE_THRESHOLDS)
 
 
 def duration_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Share of all rows in each whole-minute duration bucket from 0 to 180."""
     return profile.distribution(profile.duration_histogram(trips(spark, root)), "delta_min", 0, 180)
 
 
 def tip_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Share of all rows in each whole-dollar tip bucket from 0 to 100."""
     return profile.distribution(profile.tip_histogram(trips(spark, root)), "tip_amount", 0, 100)
 
 
 def distance_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Share of all rows in each whole-mile distance bucket from 0 to 85."""
     return profile.distribution(profile.distance_histogram(trips(spark, root)), "trip_distance", 0, 85)
 
 
 def approx_duration_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate high percentiles of ride minutes, to choose a duration cut-off."""
     return profile.duration_percentiles(trips(spark, root))
 
 
@@ -157,6 +172,7 @@ def yearly_tip_profile(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def tipped_share_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Percent of raw records per delivery year with a non-zero tip, 2009-2023."""
     return profile.tipped_share_by_year(profile.yearly_tip_profile(raw_tips_by_year(spark, root)))
 
 

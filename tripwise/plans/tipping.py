@@ -33,15 +33,18 @@ def tip_by_land_use(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tip_per_mile_by_land_use(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and sample variance of tip per mile per pickup land-use label."""
     return tipping.tip_per_mile_by_label(attach_label(cleaned_trips(spark, root), zone_lookup(spark, root)))
 
 
 def dropoff_tip_by_land_use(spark: SparkSession, root: str) -> DataFrame:
+    """Mean tip and rides per known drop-off land-use label."""
     labelled = attach_label(cleaned_trips(spark, root), zone_lookup(spark, root), on="DOLocationID")
     return tipping.tip_by_label(labelled, with_trips=True)
 
 
 def tip_by_land_use_and_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Mean tip and rides per known pickup land-use label and hour of day."""
     return tipping.tip_by_label_and_hour(attach_label(cleaned_trips(spark, root), zone_lookup(spark, root)))
 
 
@@ -51,14 +54,17 @@ def tip_by_land_use_and_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_tip_quantiles_by_land_use(spark: SparkSession, root: str) -> DataFrame:
+    """Rides and approximate median and 90th percentile tip per known pickup label."""
     return tipping.tip_quantiles_by_label(attach_label(cleaned_trips(spark, root), zone_lookup(spark, root)))
 
 
 def tip_by_distance_band(spark: SparkSession, root: str) -> DataFrame:
+    """Mean tip and rides per whole-mile distance band."""
     return tipping.tip_by_distance_band(cleaned_trips(spark, root))
 
 
 def tipped_share_by_payment(spark: SparkSession, root: str) -> DataFrame:
+    """Share of cleaned trips with a positive tip per payment code."""
     return tipping.tipped_share_by_payment(cleaned_trips(spark, root))
 
 

@@ -20,10 +20,12 @@ def hourly_tip_and_speed(spark: SparkSession, root: str, out: str | None = None)
 
 
 def speed_by_origin(spark: SparkSession, root: str) -> DataFrame:
+    """Mean per-trip speed per pickup zone."""
     return traffic.speed_by_origin(cleaned_trips(spark, root))
 
 
 def zone_hourly_speed(spark: SparkSession, root: str) -> DataFrame:
+    """Rides and mean per-trip speed per pickup zone and hour of day."""
     return traffic.zone_hourly_speed(cleaned_trips(spark, root))
 
 
@@ -33,26 +35,32 @@ def land_use_hourly_speed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tip_by_speed(spark: SparkSession, root: str) -> DataFrame:
+    """Mean tip and rides per whole mile-per-hour speed band."""
     return traffic.tip_by_speed(cleaned_trips(spark, root))
 
 
 def active_rides_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Rides on the road per hour of day, counting every clock hour a ride spans."""
     return traffic.active_rides(cleaned_trips(spark, root))
 
 
 def active_rides_stepped_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly activity from pickup hour to drop-off hour minus one, stepping down when reversed."""
     return traffic.active_rides_stepped_hours(cleaned_trips(spark, root))
 
 
 def relative_hourly_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Each hour's stepped activity relative to the mean hour (negative hours dropped)."""
     return traffic.relative_activity(traffic.active_rides_stepped_hours(cleaned_trips(spark, root)))
 
 
 def distinct_pickup_days(spark: SparkSession, root: str) -> DataFrame:
+    """Number of distinct calendar days with a cleaned pickup."""
     return traffic.distinct_pickup_days(cleaned_trips(spark, root))
 
 
 def monthly_trip_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned trips and mean tip per calendar month of pickup."""
     return traffic.monthly_trip_volume(cleaned_trips(spark, root))
 
 

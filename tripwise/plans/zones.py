@@ -59,10 +59,12 @@ def modal_zoning_class(spark: SparkSession, root: str, cell_size: float = DEFAUL
 
 
 def zone_lookup_plan(spark: SparkSession, root: str, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+    """The (LocationID, Zone) lookup as a lazy plan, ids by zone position."""
     return landuse.zone_lookup_by_position(zones(spark, root), _inside(spark, root, cell_size))
 
 
 def write_zone_lookup(spark: SparkSession, root: str, out: str, cell_size: float = DEFAULT_CELL_SIZE) -> None:
+    """Stores the lookup as one small Parquet table at ``out``."""
     write_table(zone_lookup_plan(spark, root, cell_size).coalesce(1), out)
 
 

@@ -30,6 +30,7 @@ def read_monthly(spark: SparkSession, out: str, schema: T.StructType) -> DataFra
 
 
 def write_table(df: DataFrame, out: str) -> None:
+    """Overwrites ``out`` with ``df`` as Parquet."""
     df.write.mode("overwrite").parquet(out)
 
 
@@ -39,6 +40,7 @@ def write_report(df: DataFrame, out: str, sep: str = ",", mode: str = "overwrite
 
 
 def read_report(spark: SparkSession, out: str, schema: T.StructType, sep: str = ",", header: bool = True) -> DataFrame:
+    """Reads a delimited report back with the given schema."""
     return spark.read.schema(schema).option("header", header).option("sep", sep).csv(out)
 
 

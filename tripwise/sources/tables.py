@@ -17,6 +17,7 @@ BUILDING_LOTS = "building_lots"
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

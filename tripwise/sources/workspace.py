@@ -15,6 +15,7 @@ from tripwise import __version__
 
 
 def shared_folder(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder, where jobs store their outputs."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise ValueError(
