@@ -13,7 +13,7 @@ import pytest
 from tests.comparison import assert_same_rows, duck
 from tests.conftest import data_root
 from tripwise import streaming
-from tripwise.plans import cleaning, common, flows, ingest, profiling, tipping
+from tripwise.plans import cleaning, flows, ingest, profiling, tipping
 from tripwise.plans.common import CLEANED_TRIPS_SQL, RIDE_MINUTES_SQL
 
 

@@ -20,7 +20,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
         return F.broadcast(df)
     return df
 
-
-def broadcast_bounded(df: DataFrame) -> DataFrame:
-    """Broadcasts a frame whose size is bounded by construction (documented at the call)."""
-    return F.broadcast(df)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwise.functions.measures import DROPOFF, PICKUP, hour_of_day, mph, ride_minutes, speed
+from tripwise.functions.measures import DROPOFF, PICKUP, hour_of_day, mph, speed
 
 
 def hourly_tip_and_speed(trips: DataFrame) -> DataFrame:

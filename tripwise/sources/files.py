@@ -7,7 +7,7 @@ lots come as one CSV per borough, and zone shapes as GeoJSON.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -116,7 +116,3 @@ def read_zone_geojson(spark: SparkSession, path: str, id_property: str = "Locati
         F.transform(rings, _as_points).alias("rings"),
     )
 
-
-def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stacks frames by column name, keeping duplicates."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
