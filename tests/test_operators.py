@@ -218,3 +218,18 @@ def test_tip_per_mile_drops_single_trip_labels(spark, n):
     df = spark.createDataFrame(rows, "Zone string, tip_amount double, trip_distance double")
     got = {r["Zone"]: r["mean_tip_amount_by_dist"] for r in tipping.tip_per_mile_by_label(df).collect()}
     assert got == ({"B": 1.5} if n == 1 else {"A": 0.5, "B": 1.5})
+
+
+def test_small_helpers(spark):
+    from tripwise.operators import conform, landuse as lu, profile as pr
+
+    tips = spark.createDataFrame([(4.0,), (0.0,), (-1.0,), (None,), (12.0,)], "tip_amount double")
+    counts = {k: pr.filter_tips(tips, k).count() for k in pr.TIP_SUBSETS}
+    assert counts == {"non_negative": 3, "null": 1, "non_zero": 3, "above_ten": 1}
+    assert pr.drop_incomplete(spark.createDataFrame([(1.0, "a"), (float("nan"), "b"), (2.0, None)], "v double, s string")).count() == 1
+    renamed = conform.project_rename(tips, {"tip_amount": "tip"})
+    assert renamed.columns == ["tip"]
+    zones = zone_frame(spark)
+    assert [r["LocationID"] for r in lu.position_ids(zones).orderBy("ordinal").collect()] == [1, 2, 3, 4]
+    pt = spark.createDataFrame([(1.0, 2.0)], "XCoord double, YCoord double").select(lu.make_point().alias("p")).first()["p"]
+    assert (pt["x"], pt["y"]) == (1.0, 2.0)

@@ -20,6 +20,11 @@ def resolve_aliases(df: DataFrame, aliases: Mapping[str, str] = COLUMN_ALIASES)
     return df.withColumnsRenamed({k: v for k, v in aliases.items() if k in df.columns})
 
 
+def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Keeps the columns named in ``mapping`` (in its order), renamed to their new names."""
+    return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])
+
+
 def _cast(c: Column, source: T.DataType, target: T.DataType) -> Column:
     if source == target:
         return c

@@ -27,6 +27,19 @@ UNKNOWN = "Unknown"
 MAX_ZONE_RECORDS = 100_000
 
 
+def position_ids(zones: DataFrame) -> DataFrame:
+    """Zone records with ``LocationID`` set to their 1-based position in the zone file.
+
+    The position is the stored ``ordinal`` plus one, so no global sort is needed.
+    """
+    return zones.withColumn("LocationID", (F.col("ordinal") + 1).cast("bigint"))
+
+
+def make_point(x: str = "XCoord", y: str = "YCoord") -> F.Column:
+    """A planar point (struct of x, y) in the zone map's coordinates; no projection is applied."""
+    return F.struct(F.col(x).alias("x"), F.col(y).alias("y"))
+
+
 def located_buildings(buildings: DataFrame) -> DataFrame:
     """Building rows whose coordinates are both non-null and non-zero; repeats stay."""
     cols = ["lot_id", "borough", "ZoneDist1", *AREA_COLUMNS, "XCoord", "YCoord"]

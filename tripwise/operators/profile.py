@@ -16,6 +16,21 @@ from tripwise.functions.labels import payment_label
 from tripwise.functions.measures import PICKUP, ride_minutes, whole_bucket
 
 
+TIP_SUBSETS = ("non_negative", "null", "non_zero", "above_ten")
+
+
+def filter_tips(df: DataFrame, kind: str) -> DataFrame:
+    """Rows of one tip subset: non_negative, null, non_zero (negatives included) or above_ten."""
+    tip = F.col("tip_amount")
+    conditions = {"non_negative": tip >= 0, "null": tip.isNull(), "non_zero": tip != 0, "above_ten": tip > 10}
+    return df.where(conditions[kind])
+
+
+def drop_incomplete(df: DataFrame) -> DataFrame:
+    """Drops result rows holding any null or NaN."""
+    return df.dropna(how="any")
+
+
 def row_count(df: DataFrame) -> DataFrame:
     """One row with the number of rows."""
     return df.agg(F.count(F.lit(1)).alias("total"))
