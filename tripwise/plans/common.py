@@ -7,13 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tripwise.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
-from tripwise.operators.joins import broadcast_if_small
 from tripwise.sources.tables import BUILDING_LOTS, TAXI_ZONES, TRIP_RECORDS, read_table
 from tripwise.sources.workspace import work_folder
 
 LOOKUP_SCHEMA = T.StructType([T.StructField("LocationID", T.LongType()), T.StructField("Zone", T.StringType())])
-# The lookup has one row per zone record; broadcast it up to this many rows.
-MAX_LOOKUP_ROWS = 1_000_000
 
 
 def trips(spark: SparkSession, root: str) -> DataFrame:
@@ -45,21 +42,6 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def zone_lookup(spark: SparkSession, root: str, lookup_path: str | None = None, refresh: bool = False) -> DataFrame:
-    """The stored (LocationID, Zone) lookup, built from the zone map and buildings if absent.
-
-    A lookup counts as stored once its write committed (``_SUCCESS`` is present), so an
-    interrupted build is simply redone. The result is marked for broadcast after a
-    row-count check.
-    """
-    from tripwise.plans.zones import write_zone_lookup
-
-    path = lookup_path or work_folder(spark, "zone_lookup", root)
-    if refresh or not exists(spark, f"{path}/_SUCCESS"):
-        write_zone_lookup(spark, root, path)
-    stored = spark.read.schema(LOOKUP_SCHEMA).parquet(path)
-    return broadcast_if_small(stored, MAX_LOOKUP_ROWS)
-
 
 # Oracle SQL (DuckDB dialect) for the shared inputs, used by the tests as an
 # independent statement of what the jobs compute.

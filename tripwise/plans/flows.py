@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 from tripwise.operators import flows
 from tripwise.operators.joins import broadcast_if_small
 from tripwise.operators.trips import attach_label
-from tripwise.plans.common import CLEANED_TRIPS_SQL, ZONE_LOOKUP_CTES_SQL, cleaned_trips, zone_lookup, zones
+from tripwise.plans.common import CLEANED_TRIPS_SQL, ZONE_LOOKUP_CTES_SQL, cleaned_trips, zones
+from tripwise.plans.zones import zone_lookup
 from tripwise.sources.sinks import write_single_csv
 from tripwise.sources.workspace import work_folder
 

@@ -15,8 +15,8 @@ from tripwise.plans.common import (
     SPEED_SQL,
     ZONE_LOOKUP_CTES_SQL,
     cleaned_trips,
-    zone_lookup,
 )
+from tripwise.plans.zones import zone_lookup
 
 # Zone ids covered by the position-keyed lookup.
 FIRST_ZONE_ID, LAST_ZONE_ID = 1, 263

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripwise.operators import traffic
 from tripwise.operators.trips import attach_label
-from tripwise.plans.common import CLEANED_TRIPS_SQL, SPEED_SQL, ZONE_LOOKUP_CTES_SQL, cleaned_trips, zone_lookup
+from tripwise.plans.common import CLEANED_TRIPS_SQL, SPEED_SQL, ZONE_LOOKUP_CTES_SQL, cleaned_trips
+from tripwise.plans.zones import zone_lookup
 from tripwise.sources.sinks import read_report, write_report
 from tripwise.sources.workspace import work_folder
 

@@ -14,6 +14,7 @@ from tripwise.plans.common import (
     ZONE_LOOKUP_CTES_SQL,
     ZONING_CLASS_SQL,
     buildings,
+    exists,
     zone_votes_sql,
     zones,
 )
@@ -70,7 +71,7 @@ def write_zone_lookup(spark: SparkSession, root: str, out: str, cell_size: float
 def build_zone_lookup(spark: SparkSession, root: str, out: str | None = None, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
     """Whole labelling job: one land-use label per zone, stored as a table and read back.
 
-    The trip statistics reload the same stored table (``plans.common.zone_lookup``).
+    The trip statistics reload the same stored table (``plans.zones.zone_lookup``).
     """
     out = out or work_folder(spark, "zone_lookup", root)
     write_zone_lookup(spark, root, out, cell_size)
@@ -82,6 +83,24 @@ def zone_lookup_by_file_ids(spark: SparkSession, root: str, cell_size: float = D
     return landuse.zone_lookup_by_file_id(buildings(spark, root), zones(spark, root), cell_size)
 
 
+# The lookup has one row per zone record; broadcast it up to this many rows.
+MAX_LOOKUP_ROWS = 1_000_000
+
+
+def zone_lookup(spark: SparkSession, root: str, lookup_path: str | None = None, refresh: bool = False) -> DataFrame:
+    """The stored (LocationID, Zone) lookup, built from the zone map and buildings if absent.
+
+    A lookup counts as stored once its write committed (``_SUCCESS`` is present), so an
+    interrupted build is simply redone. The result is marked for broadcast after a
+    row-count check.
+    """
+    path = lookup_path or work_folder(spark, "zone_lookup", root)
+    if refresh or not exists(spark, f"{path}/_SUCCESS"):
+        write_zone_lookup(spark, root, path)
+    stored = spark.read.schema(LOOKUP_SCHEMA).parquet(path)
+    return broadcast_if_small(stored, MAX_LOOKUP_ROWS)
+
+
 # Oracle SQL (DuckDB dialect) stating what each job returns; the tests compare.
 
 LOCATED_BUILDINGS_SQL = """

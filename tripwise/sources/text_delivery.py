@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripwise.functions.text import (
+    DECIMAL_PATTERN,
     decimal_or_null,
     file_month_from_name,
     integer_part_or_null,
@@ -20,7 +22,6 @@ from tripwise.functions.text import (
 )
 from tripwise.operators.joins import broadcast_if_small
 from tripwise.schema import TEXT_COLUMNS, TEXT_HEADER, TRIP_COLUMNS, canonical_type
-from pyspark.sql import types as T
 
 # Bounds the per-file header table that is broadcast to the line scan.
 MAX_BROADCAST_FILES = 200_000
@@ -102,7 +103,7 @@ def corrupt_flag(text: str | Column = "text") -> Column:
         if isinstance(t, T.TimestampNTZType):
             ok = is_valid_timestamp(field)
         elif isinstance(t, (T.LongType, T.DoubleType)):
-            ok = field.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+            ok = field.rlike(DECIMAL_PATTERN)
         else:
             continue
         bad = bad | ((field != "") & ~ok)

@@ -11,7 +11,8 @@ from tripwise.operators.tipping import known_label
 from tripwise.operators.traffic import hourly_tip_and_speed
 from tripwise.operators.trips import attach_label
 from tripwise.plans.cleaning import CLEANING_LOSS_BY_MONTH_SQL
-from tripwise.plans.common import CLEANED_TRIPS_SQL, zone_lookup
+from tripwise.plans.common import CLEANED_TRIPS_SQL
+from tripwise.plans.zones import zone_lookup
 from tripwise.plans.flows import OD_HOURLY_FLOWS_SQL
 from tripwise.plans.ingest import CAST_TEXT_TRIPS_SQL
 from tripwise.plans.tipping import TIP_BY_LAND_USE_SQL
