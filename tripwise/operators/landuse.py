@@ -59,20 +59,22 @@ def buildings_in_zones(buildings: DataFrame, zones: DataFrame, cell_size: float
     return points_in_polygons(located, records, cell_size=cell_size)
 
 
-def _zone_votes(inside: DataFrame, key: str) -> DataFrame:
-    """Per zone key: building count, six area sums (null as 0) and the modal class."""
+def _area_sums() -> list[F.Column]:
+    """Count of building rows and the six area sums, a null area counting 0."""
     sums = [F.sum(F.coalesce(F.col(c), F.lit(0.0))).alias(c) for c in AREA_COLUMNS]
-    return inside.groupBy(key).agg(
-        F.count(F.lit(1)).alias("buildings"),
-        *sums,
-        F.mode(zoning_class("ZoneDist1"), deterministic=True).alias("Zone2"),
-    )
+    return [F.count(F.lit(1)).alias("buildings"), *sums]
+
+
+def _zone_votes(inside: DataFrame, key: str) -> DataFrame:
+    """Per zone key: building count, six area sums and the modal class (ties to the lowest)."""
+    modal = F.mode(zoning_class("ZoneDist1"), deterministic=True).alias("Zone2")
+    return inside.groupBy(key).agg(*_area_sums(), modal)
 
 
-def dominant_area(votes_prefix: str = "") -> F.Column:
+def dominant_area() -> F.Column:
     """Name of the largest area sum, ties to the earlier kind in ``AREA_COLUMNS``."""
     candidates = [
-        F.struct(F.col(f"{votes_prefix}{c}").alias("v"), F.lit(-i).alias("rank"), F.lit(c).alias("name"))
+        F.struct(F.col(c).alias("v"), F.lit(-i).alias("rank"), F.lit(c).alias("name"))
         for i, c in enumerate(AREA_COLUMNS)
     ]
     return F.array_max(F.array(*candidates))["name"]
@@ -80,8 +82,7 @@ def dominant_area(votes_prefix: str = "") -> F.Column:
 
 def zone_floor_areas(inside: DataFrame) -> DataFrame:
     """Per zone record holding a building: LocationID (position), buildings, area sums."""
-    sums = [F.sum(F.coalesce(F.col(c), F.lit(0.0))).alias(c) for c in AREA_COLUMNS]
-    agg = inside.groupBy("ordinal").agg(F.count(F.lit(1)).alias("buildings"), *sums)
+    agg = inside.groupBy("ordinal").agg(*_area_sums())
     return agg.select((F.col("ordinal") + 1).cast("bigint").alias("LocationID"), "buildings", *AREA_COLUMNS)
 
 
