@@ -23,9 +23,12 @@ def available_jobs() -> dict:
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sig = inspect.signature(fn)
-            takes_root = list(sig.parameters)[:2] == ["spark", "root"]
+            params = list(sig.parameters.values())
+            takes_root = [p.name for p in params[:2]] == ["spark", "root"]
+            rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
             returns_frame = sig.return_annotation in ("DataFrame", "pyspark.sql.DataFrame")
-            if not name.startswith("_") and takes_root and returns_frame and fn.__module__.startswith("tripwise."):
+            own = fn.__module__ in (module.__name__, "tripwise.streaming.jobs")
+            if not name.startswith("_") and takes_root and rest_optional and returns_frame and own:
                 jobs[name] = fn
     return jobs
 
