@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripwise.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips, cleaning_loss
 from tripwise.operators.flows import od_cells
@@ -11,7 +12,7 @@ from tripwise.operators.tipping import known_label
 from tripwise.operators.traffic import hourly_tip_and_speed
 from tripwise.operators.trips import attach_label
 from tripwise.plans.cleaning import CLEANING_LOSS_BY_MONTH_SQL
-from tripwise.plans.common import CLEANED_TRIPS_SQL
+from tripwise.plans.common import CLEANED_TRIPS_SQL, exists
 from tripwise.plans.zones import zone_lookup
 from tripwise.plans.flows import OD_HOURLY_FLOWS_SQL
 from tripwise.plans.ingest import CAST_TEXT_TRIPS_SQL
@@ -19,7 +20,6 @@ from tripwise.plans.tipping import TIP_BY_LAND_USE_SQL
 from tripwise.plans.traffic import HOURLY_TIP_AND_SPEED_SQL
 from tripwise.schema import TEXT_HEADER, TRIP_RECORD_SCHEMA, TYPED_TEXT_SCHEMA
 from tripwise.sources import text_delivery as text
-from tripwise.sources.sinks import read_monthly
 from tripwise.sources.tables import TRIP_LINES, TRIP_RECORDS, stream_table
 from tripwise.sources.workspace import work_folder
 
@@ -51,7 +51,14 @@ def _complete_table(agg: DataFrame, out: str) -> DataFrame:
         .start()
         .awaitTermination()
     )
-    return agg.sparkSession.read.schema(agg.schema).parquet(result)
+    return _stored(agg.sparkSession, result, agg.schema)
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The stored result, or an empty frame with its schema when no batch has run yet."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def stream_clean_months(
@@ -62,7 +69,7 @@ def stream_clean_months(
     out = out or work_folder(spark, "stream_clean_months", root)
     source = stream_table(spark, root, TRIP_RECORDS, max_files_per_trigger)
     _append_files(clean_trips(source, rules), out, "file_month")
-    return read_monthly(spark, f"{out}/data", TRIP_RECORD_SCHEMA)
+    return _stored(spark, f"{out}/data", TRIP_RECORD_SCHEMA)
 
 
 def stream_text_lines_ingest(
@@ -77,7 +84,7 @@ def stream_text_lines_ingest(
     source = stream_table(spark, root, TRIP_LINES, max_files_per_trigger)
     typed = text.typed_fields(text.data_lines(source, header=TEXT_HEADER))
     _append_files(typed, out)
-    return spark.read.schema(TYPED_TEXT_SCHEMA).parquet(f"{out}/data")
+    return _stored(spark, f"{out}/data", TYPED_TEXT_SCHEMA)
 
 
 def stream_hourly_tip_speed(
