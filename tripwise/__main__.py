@@ -1,4 +1,4 @@
-"""Command-line runner: ``spark-submit -m tripwise <job> <root> [--out PATH] [--show N]``.
+"""Command-line runner: ``python -m tripwise <job> <root> [--out PATH] [--show N]``.
 
 Runs one job over the tables under ``root``. With ``--out`` the result is written there as
 Parquet (overwriting); otherwise the first ``--show`` rows are printed.
