@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwise.operators import landuse
@@ -85,6 +87,8 @@ def zone_lookup_by_file_ids(spark: SparkSession, root: str, cell_size: float = D
 
 # The lookup has one row per zone record; broadcast it up to this many rows.
 MAX_LOOKUP_ROWS = 1_000_000
+# Jobs started from several threads of one application build the stored lookup once.
+_LOOKUP_BUILD = threading.Lock()
 
 
 def zone_lookup(spark: SparkSession, root: str, lookup_path: str | None = None, refresh: bool = False) -> DataFrame:
@@ -95,8 +99,9 @@ def zone_lookup(spark: SparkSession, root: str, lookup_path: str | None = None,
     row-count check.
     """
     path = lookup_path or work_folder(spark, "zone_lookup", root)
-    if refresh or not exists(spark, f"{path}/_SUCCESS"):
-        write_zone_lookup(spark, root, path)
+    with _LOOKUP_BUILD:
+        if refresh or not exists(spark, f"{path}/_SUCCESS"):
+            write_zone_lookup(spark, root, path)
     stored = spark.read.schema(LOOKUP_SCHEMA).parquet(path)
     return broadcast_if_small(stored, MAX_LOOKUP_ROWS)
 
