@@ -13,7 +13,7 @@ import pytest
 from tests.comparison import assert_same_rows, duck
 from tests.conftest import data_root
 from tripwise import streaming
-from tripwise.plans import cleaning, flows, ingest, profiling, tipping
+from tripwise.plans import cleaning, flows, ingest, profiling, tipping, traffic
 from tripwise.plans.common import CLEANED_TRIPS_SQL, RIDE_MINUTES_SQL
 
 
@@ -213,3 +213,16 @@ def test_stream_restart_adds_only_new_files(spark, scratch):
     assert_same_rows(got, duck(src).execute(streaming.STREAM_CLEAN_MONTHS_SQL).fetchall())
     got = streaming.stream_cleaning_loss(spark, root, loss).collect()
     assert_same_rows(got, duck(src).execute(streaming.STREAM_CLEANING_LOSS_SQL).fetchall())
+
+
+def test_whole_table_invariants(spark):
+    root = data_root("odd")
+    cleaned = len(_cleaned_rows(root))
+    relative = [r["relative"] for r in traffic.relative_hourly_activity(spark, root).collect()]
+    assert abs(sum(relative) / len(relative) - 1.0) < 1e-9
+    shares = {}
+    for r in flows.destination_share_by_hour(spark, root).collect():
+        shares[r["pickup_hour"]] = shares.get(r["pickup_hour"], 0.0) + r["share"]
+    assert all(abs(v - 1.0) < 1e-9 for v in shares.values())
+    assert sum(r["count"] for r in flows.od_hourly_flows(spark, root).collect()) == cleaned
+    assert tipping.attach_pickup_land_use(spark, root).count() == cleaned
