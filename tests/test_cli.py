@@ -18,3 +18,10 @@ def test_runs_a_job_to_parquet(spark, scratch):
     out = os.path.join(scratch, "hourly")
     main(["trip_row_count", data_root("sf0.001"), "--out", out])
     assert spark.read.parquet(out).first()["total"] > 0
+
+
+def test_list_describes_every_job(capsys):
+    main(["--list"])
+    out = capsys.readouterr().out.splitlines()
+    assert len(out) == len(available_jobs())
+    assert any(line.startswith("tip_by_land_use ") and "land-use" in line for line in out)

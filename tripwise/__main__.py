@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 
 from pyspark.sql import SparkSession
 
@@ -33,9 +34,23 @@ def available_jobs() -> dict:
     return jobs
 
 
+def describe(jobs: dict) -> str:
+    """One line per job: its name and the first line of its docstring."""
+    lines = []
+    for name in sorted(jobs):
+        doc = (jobs[name].__doc__ or "").strip().splitlines()
+        lines.append(f"{name:36s} {doc[0] if doc else ''}")
+    return "\n".join(lines)
+
+
 def main(argv: list[str] | None = None) -> None:
     jobs = available_jobs()
-    parser = argparse.ArgumentParser(prog="tripwise", description="Run one trip analytics job.")
+    if argv is None:
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        print(describe(jobs))
+        return
+    parser = argparse.ArgumentParser(prog="tripwise", description="Run one trip analytics job (--list shows them).")
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("root", help="folder holding the input tables")
     parser.add_argument("--out", help="write the result here as Parquet")
