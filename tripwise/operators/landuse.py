@@ -9,7 +9,7 @@ with ``ComArea`` and ``ResArea`` renamed. Zones without buildings are ``Unknown`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.functions.labels import final_zone_label, zoning_class
@@ -35,7 +35,7 @@ def position_ids(zones: DataFrame) -> DataFrame:
     return zones.withColumn("LocationID", (F.col("ordinal") + 1).cast("bigint"))
 
 
-def make_point(x: str = "XCoord", y: str = "YCoord") -> F.Column:
+def make_point(x: str = "XCoord", y: str = "YCoord") -> Column:
     """A planar point (struct of x, y) in the zone map's coordinates; no projection is applied."""
     return F.struct(F.col(x).alias("x"), F.col(y).alias("y"))
 
@@ -59,7 +59,7 @@ def buildings_in_zones(buildings: DataFrame, zones: DataFrame, cell_size: float
     return points_in_polygons(located, records, cell_size=cell_size)
 
 
-def _area_sums() -> list[F.Column]:
+def _area_sums() -> list[Column]:
     """Count of building rows and the six area sums, a null area counting 0."""
     sums = [F.sum(F.coalesce(F.col(c), F.lit(0.0))).alias(c) for c in AREA_COLUMNS]
     return [F.count(F.lit(1)).alias("buildings"), *sums]
@@ -71,7 +71,7 @@ def _zone_votes(inside: DataFrame, key: str) -> DataFrame:
     return inside.groupBy(key).agg(*_area_sums(), modal)
 
 
-def dominant_area() -> F.Column:
+def dominant_area() -> Column:
     """Name of the largest area sum, ties to the earlier kind in ``AREA_COLUMNS``."""
     candidates = [
         F.struct(F.col(c).alias("v"), F.lit(-i).alias("rank"), F.lit(c).alias("name"))

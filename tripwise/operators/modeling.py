@@ -7,11 +7,11 @@ collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def pearson(y: str, x: str) -> F.Column:
+def pearson(y: str, x: str) -> Column:
     """Pearson correlation; null when either variance is zero or fewer than two pairs."""
     return F.try_divide(F.covar_samp(y, x), F.stddev_samp(y) * F.stddev_samp(x))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.functions.labels import payment_label
@@ -11,7 +11,7 @@ from tripwise.functions.measures import hour_of_day, tip_per_mile, whole_bucket
 UNKNOWN = "Unknown"
 
 
-def known_label(col: str = "Zone") -> F.Column:
+def known_label(col: str = "Zone") -> Column:
     """True for a non-null label other than 'Unknown'."""
     return F.col(col).isNotNull() & (F.col(col) != UNKNOWN)
 
