@@ -14,6 +14,9 @@ def write_monthly(df: DataFrame, out: str, partition: str = "file_month") -> Non
     The rebalance hint groups rows by month before writing, so each task writes few
     files; adaptive execution splits a month that holds a large share of the rows into
     several tasks instead of sending it all to one.
+
+    Only months that receive rows are replaced: if a stricter rerun leaves a month with no
+    rows at all, that month's earlier folder stays, so such reruns need a fresh ``out``.
     """
     (
         df.hint("rebalance", partition)
