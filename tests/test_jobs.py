@@ -226,3 +226,25 @@ def test_whole_table_invariants(spark):
     assert all(abs(v - 1.0) < 1e-9 for v in shares.values())
     assert sum(r["count"] for r in flows.od_hourly_flows(spark, root).collect()) == cleaned
     assert tipping.attach_pickup_land_use(spark, root).count() == cleaned
+
+
+def test_report_append_and_lookup_refresh(spark, scratch):
+    from pyspark.sql import types as T
+
+    from tripwise.plans import zones
+    from tripwise.sources.sinks import read_report, write_report
+
+    schema = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("n", T.LongType())])
+    out = os.path.join(scratch, "audit")
+    write_report(spark.createDataFrame([(2011, 3)], schema), out, sep=" ")
+    write_report(spark.createDataFrame([(2012, 4)], schema), out, sep=" ", mode="append")
+    assert sorted(tuple(r) for r in read_report(spark, out, schema, sep=" ").collect()) == [(2011, 3), (2012, 4)]
+
+    root = data_root("sf0.001")
+    path = os.path.join(scratch, "lookup")
+    first = zones.zone_lookup(spark, root, path).count()
+    marker = os.path.join(path, "_SUCCESS")
+    before = os.path.getmtime(marker)
+    assert zones.zone_lookup(spark, root, path).count() == first and os.path.getmtime(marker) == before
+    assert zones.zone_lookup(spark, root, path, refresh=True).count() == first
+    assert os.path.getmtime(marker) >= before
