@@ -71,10 +71,12 @@ def incremental_month_load(
     source = trips(spark, root)
     # One value per delivery month: the loop itself is the schedule, so the list is driver-side.
     months = sorted(r[0] for r in source.select("file_month").distinct().collect())
+    # A store that does not exist yet has no finished month to look for.
+    resuming = exists(spark, store)
     loaded = 0
     for month in months:
         folder = _month_folder(store, month)
-        if exists(spark, f"{folder}/_SUCCESS"):
+        if resuming and exists(spark, f"{folder}/_SUCCESS"):
             continue
         if stop_after is not None and loaded >= stop_after:
             break
