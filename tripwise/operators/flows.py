@@ -65,7 +65,8 @@ def top_routes(trips: DataFrame, n: int = 10) -> DataFrame:
     )
     w = Window.partitionBy("pickup_hour").orderBy(F.desc("trips"), F.asc("PULocationID"), F.asc("DOLocationID"))
     ranked = per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return ranked.select("pickup_hour", F.col("rank").cast("int").alias("rank"), "PULocationID", "DOLocationID", "trips")
+    rank = F.col("rank").cast("int").alias("rank")
+    return ranked.select("pickup_hour", rank, "PULocationID", "DOLocationID", "trips")
 
 
 def approx_route_counts(trips: DataFrame, rsd: float = 0.01) -> DataFrame:

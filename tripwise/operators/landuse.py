@@ -120,7 +120,8 @@ def zone_lookup_by_file_id(buildings: DataFrame, zones: DataFrame, cell_size: fl
     coords = located.select(F.col("XCoord").alias("px"), F.col("YCoord").alias("py"))
     found = containing_records(coords, zones.select("ordinal", "rings"), "ordinal", cell_size)
     ids = zones.select("ordinal", "LocationID")
-    per_id = found.join(broadcast_if_small(ids, MAX_ZONE_RECORDS), "ordinal").select("px", "py", "LocationID").distinct()
+    per_id = found.join(broadcast_if_small(ids, MAX_ZONE_RECORDS), "ordinal")
+    per_id = per_id.select("px", "py", "LocationID").distinct()
     inside = join_on_coordinates(located, per_id)
     keys = zones.select("LocationID").distinct()
     labels = label_zones(keys, inside, "LocationID")

@@ -86,7 +86,8 @@ def relative_activity(active: DataFrame) -> DataFrame:
     ``active`` has at most 25 rows, so the global window is safe.
     """
     kept = active.where(F.col("hours") >= 0)
-    return kept.select("hours", (F.col("active_rides") / F.avg("active_rides").over(Window.partitionBy())).alias("relative"))
+    mean_hour = F.avg("active_rides").over(Window.partitionBy())
+    return kept.select("hours", (F.col("active_rides") / mean_hour).alias("relative"))
 
 
 def distinct_pickup_days(trips: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tripwise.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
+from tripwise.schema import AREA_COLUMNS
 from tripwise.sources.tables import BUILDING_LOTS, TAXI_ZONES, TRIP_RECORDS, read_table
 from tripwise.sources.workspace import work_folder
 
@@ -99,7 +100,7 @@ inb AS (
 
 def zone_votes_sql(key: str, source: str) -> str:
     """CTEs ``votes_<key>`` (area sums, Zone) and ``modal_<key>`` (Zone2) over ``source`` rows."""
-    areas = ", ".join(f"sum(coalesce({c}, 0)) AS {c}" for c in ["ComArea", "ResArea", "OfficeArea", "RetailArea", "FactryArea", "OtherArea"])
+    areas = ", ".join(f"sum(coalesce({c}, 0)) AS {c}" for c in AREA_COLUMNS)
     return f"""
 sums AS (SELECT {key}, count(*) AS buildings, {areas} FROM {source} GROUP BY {key}),
 votes AS (
