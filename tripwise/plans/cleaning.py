@@ -71,8 +71,9 @@ def incremental_month_load(
     source = trips(spark, root)
     # One value per delivery month: the loop itself is the schedule, so the list is driver-side.
     months = sorted(r[0] for r in source.select("file_month").distinct().collect())
-    # A store that does not exist yet has no finished month to look for.
-    resuming = exists(spark, store)
+    # Months load in ascending order, so without a marker on the earliest month no month has
+    # finished and the per-month checks can be skipped (a single file lookup, not a listing).
+    resuming = bool(months) and exists(spark, f"{_month_folder(store, months[0])}/_SUCCESS")
     loaded = 0
     for month in months:
         folder = _month_folder(store, month)

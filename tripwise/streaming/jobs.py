@@ -51,12 +51,16 @@ def _complete_table(agg: DataFrame, out: str) -> DataFrame:
         .start()
         .awaitTermination()
     )
-    return _stored(agg.sparkSession, result, agg.schema)
+    return _stored(agg.sparkSession, result, agg.schema, marker="_SUCCESS")
 
 
-def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The stored result, or an empty frame with its schema when no batch has run yet."""
-    if not exists(spark, path):
+def _stored(spark: SparkSession, path: str, schema: T.StructType, marker: str = "") -> DataFrame:
+    """The stored result, or an empty frame with its schema when no batch has run yet.
+
+    ``marker`` names a small entry inside ``path`` whose presence proves a batch was written,
+    so a large output folder is not listed just to test for it.
+    """
+    if not exists(spark, f"{path}/{marker}" if marker else path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
@@ -69,7 +73,7 @@ def stream_clean_months(
     out = out or work_folder(spark, "stream_clean_months", root)
     source = stream_table(spark, root, TRIP_RECORDS, max_files_per_trigger)
     _append_files(clean_trips(source, rules), out, "file_month")
-    return _stored(spark, f"{out}/data", TRIP_RECORD_SCHEMA)
+    return _stored(spark, f"{out}/data", TRIP_RECORD_SCHEMA, marker="_spark_metadata")
 
 
 def stream_text_lines_ingest(
@@ -84,7 +88,7 @@ def stream_text_lines_ingest(
     source = stream_table(spark, root, TRIP_LINES, max_files_per_trigger)
     typed = text.typed_fields(text.data_lines(source, header=TEXT_HEADER))
     _append_files(typed, out)
-    return _stored(spark, f"{out}/data", TYPED_TEXT_SCHEMA)
+    return _stored(spark, f"{out}/data", TYPED_TEXT_SCHEMA, marker="_spark_metadata")
 
 
 def stream_hourly_tip_speed(
