@@ -233,3 +233,24 @@ def test_small_helpers(spark):
     assert [r["LocationID"] for r in lu.position_ids(zones).orderBy("ordinal").collect()] == [1, 2, 3, 4]
     pt = spark.createDataFrame([(1.0, 2.0)], "XCoord double, YCoord double").select(lu.make_point().alias("p")).first()["p"]
     assert (pt["x"], pt["y"]) == (1.0, 2.0)
+
+
+def test_broadcast_check_falls_back_to_a_shuffle_join(spark):
+    from tripwise.operators.joins import broadcast_if_small
+    from tripwise.operators.trips import attach_label
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        trips = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "PULocationID long")
+        lookup = spark.createDataFrame([(1, "A"), (2, "B")], "LocationID long, Zone string")
+        small = attach_label(trips, broadcast_if_small(lookup, max_rows=10))
+        large = attach_label(trips, broadcast_if_small(lookup, max_rows=1))
+        plan_small = small._jdf.queryExecution().executedPlan().toString()
+        plan_large = large._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan_small and "BroadcastHashJoin" not in plan_large
+        want = sorted([(1, "A"), (2, "B"), (2, "B"), (3, None), (None, None)], key=str)
+        assert sorted(map(tuple, small.collect()), key=str) == want
+        assert sorted(map(tuple, large.collect()), key=str) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
