@@ -42,10 +42,6 @@ def normalize(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, "" if x is None else (str(type(x)), x if not isinstance(x, tuple) else str(x))) for x in row)
-
-
 def close(a, b, rel=1e-9, abs_=1e-9):
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=rel, abs_tol=abs_)
