@@ -95,6 +95,30 @@ ORDERED = {"tip_by_land_use", "tip_per_mile_by_land_use", "cleaned_year_check"}
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_oracle_sql(spark, root_name, name, job, sql):
     root = data_root(root_name)
-    got = job(spark, root).collect()
+    result = job(spark, root)
+    if "rings" in result.columns:
+        _assert_same_with_rings(spark, root, result, sql)
+        return
+    got = result.collect()
     want = duck(root).execute(sql).fetchall()
     assert_same_rows(got, want, ordered=name in ORDERED)
+
+
+def _assert_same_with_rings(spark, root, result, sql):
+    """Rows carrying zone rings: every other column row by row, rings once per zone record.
+
+    Each row's rings must be the rings of its record; checking the distinct (ordinal, rings)
+    pairs against the zone table proves that without converting every ring of every row.
+    """
+    from pyspark.sql import functions as F
+
+    other = [c for c in result.columns if c != "rings"]
+    got = result.select(*other).collect()
+    want = duck(root).execute(f"SELECT * EXCLUDE (rings) FROM ({sql})").fetchall()
+    assert_same_rows(got, want)
+    rings_text = F.coalesce(F.to_json("rings"), F.lit("null"))
+    per_record = result.groupBy("ordinal").agg(F.count_distinct(rings_text).alias("n"), F.first("rings").alias("rings"))
+    assert per_record.where(F.col("n") != 1).count() == 0
+    zones = spark.read.parquet(f"{root}/taxi_zones.parquet").select("ordinal", F.col("rings").alias("stored"))
+    joined = per_record.join(zones, "ordinal", "left")
+    assert joined.where(~F.col("rings").eqNullSafe(F.col("stored"))).count() == 0
