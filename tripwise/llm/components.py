@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.llm.lineage import checkpointed
+from tripwise.llm.lineage import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,21 +20,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     The root is some node of the component, not a particular one. Self links are allowed.
     An empty table gives no rows.
     """
-    current = checkpointed(
-        links.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL").distinct()
-    )
+    current = stored(links.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL").distinct(), "links")
     ends = current.select(F.col("a").alias("node")).union(current.select(F.col("b").alias("node"))).distinct()
     hops: list[DataFrame] = []
     while not current.where("a <> b").isEmpty():
         turn = F.lit(len(hops))
         near = current.select("a", "b").union(current.select("b", "a")).union(current.select("a", "a"))
         near = near.union(current.select("b", "b")).toDF("a", "b")
-        hop = checkpointed(near.groupBy("a").agg(F.min_by("b", F.struct(F.xxhash64("b", turn), "b")).alias("to")))
+        hop = stored(near.groupBy("a").agg(F.min_by("b", F.struct(F.xxhash64("b", turn), "b")).alias("to")), "targets")
         hops.append(hop)
         from_a, from_b = hop.toDF("a", "to_a"), hop.toDF("b", "to_b")
-        current = checkpointed(
+        current = stored(
             current.join(from_a, "a").join(from_b, "b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
-            .where("a <> b").distinct()
+            .where("a <> b").distinct(),
+            "links",
         )
     labels = ends.withColumn("root", F.col("node"))
     for hop in hops:

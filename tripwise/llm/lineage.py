@@ -9,23 +9,12 @@ from pyspark.sql import DataFrame
 from tripwise.sources.workspace import shared_folder
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept under the session's checkpoint folder.
-
-    For small and middling tables that later steps read several times. Spark removes the
-    files with the frame where the session asks it to clean checkpoints.
-    """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_folder(df.sparkSession))
-    return df.checkpoint()
-
-
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to a new folder of the shared work area and read back.
+    """``df`` computed once, written as Parquet to the shared work area and read back.
 
-    For large tables of which later steps read single columns. Every call takes a new
-    folder, so a waiting query never loses the files it reads.
+    Later steps read single columns of it, and each call takes a new folder, so a waiting
+    query never loses the files it reads. The folders stay until someone empties the area
+    while no job runs.
     """
     path = f"{shared_folder(df.sparkSession)}/tripwise/corpus/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)

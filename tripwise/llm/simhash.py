@@ -11,7 +11,6 @@ anchors per half, the rows that meet at one anchor stay few for billions of docu
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -21,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.llm.components import connected_components
-from tripwise.llm.lineage import checkpointed
+from tripwise.llm.lineage import stored
+from tripwise.operators.joins import broadcast_if_small
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 # Shingles whose bits are counted at a time, which bounds the memory a long text takes.
@@ -56,15 +56,11 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows ``(id, fp)``: the 64-bit fingerprint of every text as a signed long."""
 
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = np.array([fingerprint(t, shingle_words) for t in batch["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"id": batch["id"], "fp": found.view(np.int64)})
+    @F.pandas_udf("long")
+    def hashed(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64).view(np.int64))
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        hashed, f"id {kind}, fp long"
-    )
+    return docs.select(F.col(id_col).alias("id"), hashed(text_col).alias("fp"))
 
 
 def _syndrome(flips: tuple[int, ...]) -> int:
@@ -121,8 +117,8 @@ def near_duplicate_groups(
     joins a group but is never its ``component_id`` unless all its ids are null. An empty
     table gives no rows. Other columns are ignored, whatever their names.
     """
-    prints = checkpointed(fingerprints(docs, shingle_words, id_col, text_col))
-    distinct = checkpointed(prints.groupBy("fp").agg(F.min("id").alias("first_id")))
+    prints = stored(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
+    distinct = stored(prints.groupBy("fp").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
     roots = connected_components(close_pairs(distinct.select("fp"), max_bits)).toDF("fp", "root")
     rooted = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
@@ -139,4 +135,5 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
     dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped")).distinct()
-    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+    dropped = stored(dropped, "near-duplicates")
+    return docs.join(broadcast_if_small(dropped), docs[id_col] == F.col("_dropped"), "left_anti")
