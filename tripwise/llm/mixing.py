@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwise.llm.lineage import stored
+from tripwise.operators.joins import broadcast_if_small
 
 # Documents of one source and size that are ranked together; more are split by a hash.
 GROUP_ROWS = 10_000
@@ -148,6 +149,6 @@ def mixture_copies(
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
     """The mixed table: every document as many times as it has copies, all columns intact."""
     copies = mixture_copies(docs, id_col=id_col, text_col=text_col, source_col=source_col, **options)
-    taken = copies.where("copies > 0").groupBy(F.col(id_col).alias("_id")).agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(taken, docs[id_col].eqNullSafe(taken["_id"]))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*(docs[c] for c in docs.columns))
+    taken = copies.where("copies > 0").groupBy(F.col(id_col).alias("_id")).agg(F.max("copies").cast("int").alias("_copies"))
+    repeated = docs.join(broadcast_if_small(stored(taken, "copies")), docs[id_col].eqNullSafe(F.col("_id")))
+    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*(docs[c] for c in docs.columns))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm import chat, lines, mixing, phrases, simhash, tokens, toxicity, urls, vectors
+from tripwise.llm import chat, lines, mixing, phrases, simhash, substrings, tokens, toxicity, urls, vectors
 from tripwise.sources.tables import read_table
 
 
@@ -66,3 +66,14 @@ def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors by inner product for every twentieth vector id."""
     return vectors.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def repeated_byte_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document when each repeated 200-byte string is removed."""
+    docs = substrings.repeated_spans(read_table(spark, root, "documents"), length=200)
+    kept = substrings.outside_spans("text", "spans.start", "spans.stop")
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return docs.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2(kept, 256).alias("kept_sha256"),
+    )
