@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripwise.llm.lineage import stored
+
 # Maps text bytes to words: A-Z in lower case, ASCII other than letters and digits to blanks.
 WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
@@ -51,29 +53,36 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[at].sum() + pairs, -30, 30))))
 
 
+def telling_slots(sample: DataFrame, count: int) -> np.ndarray:
+    """The slots of ``sample(label, slots)`` with the highest chi-squared value against the label.
+
+    Slots seen in fewer than five texts are left out. Only the chosen ones reach the driver.
+    """
+    totals = sample.agg(F.count("*").alias("texts"), F.sum("label").alias("ones"))
+    seen = sample.select("label", F.explode("slots").alias("slot")).groupBy("slot").agg(
+        F.count("*").alias("n"), F.sum("label").alias("n_one")
+    )
+    expected = F.col("n") * F.col("ones") / F.col("texts")
+    spread = expected * (1 - F.col("ones") / F.col("texts")) * (1 - F.col("n") / F.col("texts"))
+    chi = F.try_divide((F.col("n_one") - expected) ** 2, spread)
+    scored = seen.where("n >= 5").join(F.broadcast(totals)).select("slot", chi.alias("chi")).where("chi > 0")
+    return np.array(sorted(r["slot"] for r in scored.orderBy(F.desc("chi"), "slot").limit(count).collect()), dtype=np.int32)
+
+
 def fit(
-    texts: list[np.ndarray], labels: np.ndarray, features: int = 1024, rank: int = 8, epochs: int = 30, decay: float = 1e-4
+    slots: np.ndarray, texts: list[np.ndarray], labels: np.ndarray, rank: int = 8, epochs: int = 30, decay: float = 1e-4
 ) -> FactorizationMachine:
-    """Trains on the slots of some texts and their 0/1 labels, by Adam on the log loss.
+    """Trains by Adam on the log loss; each text is the sorted array of the ``slots`` it has.
 
-    The ``features`` slots with the highest chi-squared value against the label are used.
     Without texts of both classes the result always returns the smoothed share of ones.
     """
     n, ones = len(labels), float(labels.sum())
     bias = float(np.log((ones + 0.5) / (n - ones + 0.5)))
-    if ones in (0.0, float(n)):
+    if ones in (0.0, float(n)) or not len(slots):
         return FactorizationMachine(np.zeros(0, np.int32), bias, np.zeros(0), np.zeros((0, rank)))
-    flat = np.concatenate(texts)
-    seen = np.bincount(flat, minlength=SLOTS).astype(float)
-    seen_one = np.bincount(flat, weights=np.repeat(labels, [len(t) for t in texts]).astype(float), minlength=SLOTS)
-    expected = seen * ones / n
-    spread = expected * (1 - ones / n) * np.maximum(1 - seen / n, 1e-9)
-    chi = np.where(seen >= 5, (seen_one - expected) ** 2 / np.maximum(spread, 1e-9), 0)
-    slots = np.sort(np.argsort(-chi, kind="stable")[:features])
-    slots = slots[chi[slots] > 0].astype(np.int32)
     x = np.zeros((n, len(slots)), dtype=np.float32)
     for i, found in enumerate(texts):
-        x[i, np.isin(slots, found, assume_unique=True)] = 1
+        x[i, np.searchsorted(slots, found)] = 1
     random = np.random.default_rng(7)
     params = [np.array([bias]), np.zeros(len(slots)), random.normal(0, 0.01, (len(slots), rank))]
     moments = [[np.zeros_like(p), np.zeros_like(p)] for p in params]
@@ -97,25 +106,35 @@ def fit(
 
 
 def fit_on_labels(
-    docs: DataFrame, labels: DataFrame, label_col: str, max_rows: int = 20_000, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, labels: DataFrame, label_col: str, max_rows: int = 20_000, features: int = 1024,
+    id_col: str = "doc_id", text_col: str = "text",
 ) -> FactorizationMachine:
     """Trains on at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
-    The bound keeps the training set in the driver's memory: only the slots of each sampled
-    text travel there. Rows with a null id or label are left out.
+    The bound keeps the training set in the driver's memory: of each sampled text only its
+    slots among the ``features`` most telling ones travel there. Rows with a null id or
+    label are left out.
     """
     chosen = (
-        labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
-        .where("_id IS NOT NULL AND _label IN (0, 1)").orderBy(F.xxhash64("_id"), "_id").limit(max_rows)
+        labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label"))
+        .where("_id IS NOT NULL AND label IN (0, 1)").orderBy(F.xxhash64("_id"), "_id").limit(max_rows)
     )
 
     @F.pandas_udf("array<int>")
-    def slots(texts: pd.Series) -> pd.Series:
+    def slots_of(texts: pd.Series) -> pd.Series:
         return texts.map(term_slots)
 
     sample = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_id")
-    rows = sample.select("_id", "_label", slots("_text").alias("slots")).toPandas().sort_values("_id", kind="stable")
-    return fit([np.asarray(s, dtype=np.int32) for s in rows["slots"]], rows["_label"].to_numpy(dtype=np.int64))
+    sample = stored(sample.select("_id", "label", slots_of("_text").alias("slots")), "labelled-slots")
+    slots = telling_slots(sample, features)
+
+    @F.pandas_udf("array<int>")
+    def told(found: pd.Series) -> pd.Series:
+        return found.map(lambda x: np.intersect1d(x, slots, assume_unique=True))
+
+    rows = sorted(sample.select("_id", "label", told("slots").alias("slots")).collect())
+    texts = [np.array(r["slots"], dtype=np.int32) for r in rows]
+    return fit(slots, texts, np.array([r["label"] for r in rows], dtype=np.int64))
 
 
 def toxicity_scorer(model: FactorizationMachine) -> Callable[[Column], Column]:
