@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 def data_root(name: str) -> str:
     base = os.environ.get("TEST_DATA_DIR")
     if not base:
-        pytest.skip("TEST_DATA_DIR is not set")
+        pytest.fail("TEST_DATA_DIR is not set")
     path = os.path.join(base, name)
     if not os.path.isdir(path):
         pytest.skip(f"{path} is missing")

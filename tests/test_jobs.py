@@ -228,7 +228,7 @@ def test_whole_table_invariants(spark):
     assert tipping.attach_pickup_land_use(spark, root).count() == cleaned
 
 
-def test_report_append_and_lookup_refresh(spark, scratch):
+def test_report_append_and_lookup_reuse(spark, scratch):
     from pyspark.sql import types as T
 
     from tripwise.plans import zones
@@ -246,5 +246,3 @@ def test_report_append_and_lookup_refresh(spark, scratch):
     marker = os.path.join(path, "_SUCCESS")
     before = os.path.getmtime(marker)
     assert zones.zone_lookup(spark, root, path).count() == first and os.path.getmtime(marker) == before
-    assert zones.zone_lookup(spark, root, path, refresh=True).count() == first
-    assert os.path.getmtime(marker) >= before

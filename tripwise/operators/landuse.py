@@ -94,7 +94,8 @@ def label_zones(zone_keys: DataFrame, inside: DataFrame, key: str) -> DataFrame:
     without buildings, which become ``Unknown``.
     """
     votes = _zone_votes(inside, key)
-    joined = zone_keys.join(votes, key, "left")
+    # Records without an id form one zone of their own, so nulls must meet.
+    joined = zone_keys.join(votes, zone_keys[key].eqNullSafe(votes[key]), "left").drop(votes[key])
     has = F.col("buildings").isNotNull()
     return joined.select(
         key,

@@ -165,26 +165,30 @@ def tipped_payment_counts(trips: DataFrame) -> DataFrame:
     return payment_counts(trips.where(F.col("tip_amount") != 0))
 
 
-def approx_quantiles(
-    df: DataFrame, value: Column, probabilities: Sequence[float], names: Sequence[str], accuracy: int
-) -> DataFrame:
-    """One row of approximate quantiles; rank error at most n / accuracy."""
-    q = F.percentile_approx(value, list(probabilities), accuracy).alias("q")
-    return df.agg(q).select(*[F.col("q")[i].alias(n) for i, n in enumerate(names)])
-
-
-def large_tip_quartiles(trips: DataFrame, above: float = 10.0, accuracy: int = 1_000_000) -> DataFrame:
-    """Approximate quartiles of tips above ``above`` dollars."""
-    tips = trips.where(F.col("tip_amount") > above)
-    return approx_quantiles(tips, F.col("tip_amount"), [0.25, 0.5, 0.75], ["q25", "q50", "q75"], accuracy)
-
-
-def duration_percentiles(
-    trips: DataFrame, probabilities: Sequence[float] = (0.5, 0.9, 0.99, 0.999), accuracy: int = 100_000
-) -> DataFrame:
-    """Approximate percentiles of unrounded ride minutes, one row per probability."""
-    minutes = trips.select(ride_minutes().alias("m")).where(F.col("m").isNotNull())
-    q = minutes.agg(F.percentile_approx("m", list(probabilities), accuracy).alias("q"))
+def value_quantiles(df: DataFrame, value: str, probabilities: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+    """Exact quantiles per group: columns ``by``, ``n`` and the array ``q``.
+
+    A quantile is the smallest value whose rank reaches ``ceil(p * n)``. Rows are counted per
+    distinct value first, summed within tasks, and only those counts are ordered. Tips in
+    cents and durations in seconds have few distinct values however many rides there are.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_count"))
+    group = Window.partitionBy(*by)
+    rank = F.sum("_count").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counts.withColumns({"_rank": rank, "_n": F.sum("_count").over(group)})
+    reached = [F.min(F.when(F.col("_rank") >= F.ceil(F.col("_n") * float(p)), F.col(value))) for p in probabilities]
+    return ranked.groupBy(*by).agg(F.max("_n").alias("n"), F.array(*reached).alias("q"))
+
+
+def large_tip_quartiles(trips: DataFrame, above: float = 10.0) -> DataFrame:
+    """Quartiles of tips above ``above`` dollars; null without such tips."""
+    q = value_quantiles(trips.where(F.col("tip_amount") > above), "tip_amount", (0.25, 0.5, 0.75))
+    return q.select(*(F.col("q")[i].alias(name) for i, name in enumerate(("q25", "q50", "q75"))))
+
+
+def duration_percentiles(trips: DataFrame, probabilities: Sequence[float] = (0.5, 0.9, 0.99, 0.999)) -> DataFrame:
+    """Percentiles of unrounded ride minutes, one row per probability."""
+    q = value_quantiles(trips.select(ride_minutes().alias("m")), "m", probabilities)
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
     return q.select(F.inline(F.arrays_zip(probs.alias("p"), F.col("q").alias("minutes"))))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripwise.functions.labels import payment_label
 from tripwise.functions.measures import hour_of_day, tip_per_mile, whole_bucket
+from tripwise.operators.profile import value_quantiles
 
 UNKNOWN = "Unknown"
 
@@ -70,15 +71,10 @@ def tip_by_distance_band(trips: DataFrame) -> DataFrame:
     )
 
 
-def tip_quantiles_by_label(labelled: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Exact trip count and approximate median and 90th percentile tip per known label.
-
-    Each label keeps a bounded quantile sketch, so a label holding a third of all trips
-    still aggregates map-side in fixed memory.
-    """
-    q = F.percentile_approx("tip_amount", [0.5, 0.9], accuracy)
-    out = labelled.where(known_label()).groupBy("Zone").agg(F.count(F.lit(1)).alias("trips"), q.alias("q"))
-    return out.select("Zone", "trips", F.col("q")[0].alias("tip_p50"), F.col("q")[1].alias("tip_p90"))
+def tip_quantiles_by_label(labelled: DataFrame) -> DataFrame:
+    """Trip count, median and 90th percentile tip per known label."""
+    q = value_quantiles(labelled.where(known_label()), "tip_amount", (0.5, 0.9), by=["Zone"])
+    return q.select("Zone", F.col("n").alias("trips"), F.col("q")[0].alias("tip_p50"), F.col("q")[1].alias("tip_p90"))
 
 
 def tipped_share_by_payment(trips: DataFrame) -> DataFrame:

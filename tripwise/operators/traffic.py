@@ -94,7 +94,7 @@ def distinct_pickup_days(trips: DataFrame) -> DataFrame:
     """Distinct pickup dates, a null date counting as one more value."""
     d = F.to_date(PICKUP)
     return trips.agg(
-        (F.count_distinct(d) + F.max(F.when(d.isNull(), 1).otherwise(0))).cast("bigint").alias("days")
+        (F.count_distinct(d) + F.coalesce(F.max(d.isNull().cast("int")), F.lit(0))).cast("bigint").alias("days")
     )
 
 

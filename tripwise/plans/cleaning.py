@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +31,7 @@ def clean_trip_months(
     Rerunning (all months or the ones listed) replaces just those months.
     """
     out = out or work_folder(spark, "clean_trip_months", root)
-    write_monthly(clean_trips(_months(trips(spark, root), months), rules), out)
+    write_monthly(clean_trips(_months(trips(spark, root), months), rules), out, months)
     return read_monthly(spark, out, TRIP_RECORD_SCHEMA)
 
 
@@ -52,6 +53,19 @@ def _month_folder(store: str, month) -> str:
     return f"{store}/file_month={month.isoformat()}"
 
 
+# Column of the incremental store with the number of rows that the month's delivery had.
+DELIVERED_ROWS = "_delivered_rows"
+
+
+def _loaded_rows(spark: SparkSession, store: str) -> dict:
+    """Delivered rows per month of the store at the time it was loaded; none without a store."""
+    try:
+        stored = spark.read.schema(f"{DELIVERED_ROWS} bigint, file_month date").parquet(store)
+    except AnalysisException:
+        return {}
+    return dict(stored.groupBy("file_month").agg(F.max(DELIVERED_ROWS)).collect())
+
+
 def incremental_month_load(
     spark: SparkSession,
     root: str,
@@ -64,24 +78,24 @@ def incremental_month_load(
     Each month is written whole into its own folder; the commit marker of that write
     records the month as finished. After a stop, finished months are skipped and an
     unfinished one is written again from scratch (its folder is overwritten), so the
-    store never holds a row twice. ``stop_after`` ends the run after that many months
+    store never holds a row twice. Beside its rows a month stores how many rows its delivery
+    had; when that number changes, the month is loaded again whole. ``stop_after`` ends the run after that many months
     were loaded, as a planned stop. Returns the store's content.
     """
     store = out or work_folder(spark, "incremental_month_load", root)
     source = trips(spark, root)
     # One value per delivery month: the loop itself is the schedule, so the list is driver-side.
-    months = sorted(r[0] for r in source.select("file_month").distinct().collect())
-    # Months load in ascending order, so without a marker on the earliest month no month has
-    # finished and the per-month checks can be skipped (a single file lookup, not a listing).
-    resuming = bool(months) and exists(spark, f"{_month_folder(store, months[0])}/_SUCCESS")
+    months = sorted(tuple(r) for r in source.groupBy("file_month").count().collect())
+    loaded_rows = _loaded_rows(spark, store)
     loaded = 0
-    for month in months:
+    for month, delivered in months:
         folder = _month_folder(store, month)
-        if resuming and exists(spark, f"{folder}/_SUCCESS"):
+        if loaded_rows.get(month) == delivered and exists(spark, f"{folder}/_SUCCESS"):
             continue
         if stop_after is not None and loaded >= stop_after:
             break
         rows = clean_trips(source.where(F.col("file_month") == F.lit(month)), rules).drop("file_month")
+        rows = rows.withColumn(DELIVERED_ROWS, F.lit(delivered))
         rows.write.mode("overwrite").parquet(folder)
         loaded += 1
     if not months:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwise.operators import flows
-from tripwise.operators.joins import broadcast_if_small
 from tripwise.operators.trips import attach_label
 from tripwise.plans.common import CLEANED_TRIPS_SQL, ZONE_LOOKUP_CTES_SQL, cleaned_trips, zones
 from tripwise.plans.zones import zone_lookup
@@ -22,8 +22,14 @@ OD_SCHEMA = T.StructType(
         T.StructField("avg_tip", T.DoubleType()),
     ]
 )
-# Zone records carry their shapes; broadcast them up to this many records.
-MAX_SHAPE_RECORDS = 100_000
+# Outline points of all zones, 16 bytes each, that may be sent to every task.
+MAX_SHAPE_POINTS = 2_000_000
+
+
+def broadcast_shapes(records: DataFrame, max_points: int = MAX_SHAPE_POINTS) -> DataFrame:
+    """Marks zone records for broadcast while their outlines have few enough points."""
+    points = records.agg(F.sum(F.size(F.flatten("rings")))).first()[0]
+    return F.broadcast(records) if (points or 0) <= max_points else records
 
 
 def od_hourly_flows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -45,8 +51,7 @@ def od_flows_by_origin_weighted(spark: SparkSession, root: str) -> DataFrame:
 
 def od_flows_with_zone_shapes(spark: SparkSession, root: str) -> DataFrame:
     """Hourly OD cells with the origin zone's shape and names, ready for mapping."""
-    shapes = broadcast_if_small(zones(spark, root), MAX_SHAPE_RECORDS)
-    return flows.attach_zone_shapes(flows.od_cells(cleaned_trips(spark, root)), shapes)
+    return flows.attach_zone_shapes(flows.od_cells(cleaned_trips(spark, root)), broadcast_shapes(zones(spark, root)))
 
 
 def land_use_hourly_flows(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripwise.functions.text import timestamp_or_null
 from tripwise.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
+from tripwise.operators.conform import cast_canonical, conform_frames, project_rename
 from tripwise.plans.common import trips
 from tripwise.schema import CONFORMED_SCHEMA, TEXT_MONTH_SCHEMA, TRIP_COLUMNS
 from tripwise.sources import text_delivery as text
@@ -42,10 +44,10 @@ def cast_text_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corrupt_line_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Data lines and malformed data lines per text file."""
-    data = text.data_lines(text_lines(spark, root))
-    return data.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_lines"), F.count_if(text.corrupt_flag()).alias("corrupt_lines")
+    """Data lines and malformed data lines per text file; a file with only a header has none."""
+    lines = text.marked_lines(text_lines(spark, root))
+    return lines.groupBy("file_name").agg(
+        F.count_if("is_data").alias("data_lines"), F.count_if(F.col("is_data") & text.corrupt_flag()).alias("corrupt_lines")
     )
 
 
@@ -73,18 +75,84 @@ def legacy_tip_alias(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LEGACY_TRIPS).withColumnRenamed("Tip_Amt", "tip_amount")
 
 
-def conform_records(records: DataFrame) -> DataFrame:
-    """Typed deliveries in the conformed schema: counts and rate codes as BIGINT (integer part)."""
-    cols = []
-    for f in CONFORMED_SCHEMA.fields:
-        c = F.col(f.name)
-        cols.append((c if records.schema[f.name].dataType == f.dataType else c.try_cast(f.dataType)).alias(f.name))
-    return records.select(*cols)
+LEGACY_COLUMNS = {
+    "Trip_Pickup_DateTime": "tpep_pickup_datetime",
+    "Trip_Dropoff_DateTime": "tpep_dropoff_datetime",
+    "Passenger_Count": "passenger_count",
+    "Trip_Distance": "trip_distance",
+    "Payment_Type": "payment_type",
+    "Fare_Amt": "fare_amount",
+    "surcharge": "extra",
+    "mta_tax": "mta_tax",
+    "Tip_Amt": "tip_amount",
+    "Tolls_Amt": "tolls_amount",
+    "Total_Amt": "total_amount",
+    "file_month": "file_month",
+}
+# Payment names of the 2009-2010 deliveries and the codes used since.
+LEGACY_PAYMENTS = {"credit": 1, "cash": 2, "no charge": 3, "dispute": 4}
+
+
+def conform_legacy(legacy: DataFrame) -> DataFrame:
+    """The 2009-2010 rides in the conformed schema, repeats kept.
+
+    Timestamps must read ``YYYY-MM-DD HH:MM:SS`` and payment names one of the four known
+    ones, in any case; anything else is null, as are columns that did not exist then.
+    """
+    renamed = project_rename(legacy, LEGACY_COLUMNS)
+    code = F.lit(None).cast("bigint")
+    name = F.lower(F.trim("payment_type"))
+    for payment, number in LEGACY_PAYMENTS.items():
+        code = F.when(name == payment, number).otherwise(code)
+    times = {c: timestamp_or_null(F.trim(c)) for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime")}
+    return cast_canonical(renamed.withColumns({**times, "payment_type": code}))
+
+
+def legacy_trip_conform(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The 2009-2010 rides typed like the later ones and stored by delivery month."""
+    out = out or work_folder(spark, "legacy_trip_conform", root)
+    write_monthly(conform_legacy(read_table(spark, root, LEGACY_TRIPS)), out)
+    return read_monthly(spark, out, CONFORMED_SCHEMA)
+
+
+def all_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Typed and text deliveries from 2011 on in one schema, not stored."""
+    return conformed_union(trips(spark, root), text.typed_fields(text.data_lines(text_lines(spark, root))))
+
+
+def delivery_range_check(spark: SparkSession, root: str, first: str = "2011-01", last: str = "2023-09") -> DataFrame:
+    """Rides delivered for every month of a range, and how many were picked up in that month.
+
+    ``first`` and ``last`` are included. Months without a delivery have counts of 0. Only
+    the months of the range are read where the trips are stored by month.
+    """
+    start, end = (F.lit(f"{m}-01").cast("date") for m in (first, last))
+    months = spark.range(1).select(F.explode(F.sequence(start, end, F.expr("interval 1 month"))).alias("file_month"))
+    inside = all_deliveries(spark, root).where(F.col("file_month").between(start, end))
+    own = F.trunc(F.to_date("tpep_pickup_datetime"), "month") == F.col("file_month")
+    counts = inside.groupBy("file_month").agg(F.count(F.lit(1)).alias("total"), F.count_if(own).alias("own_month"))
+    return months.join(counts, "file_month", "left").na.fill(0, ["total", "own_month"])
+
+
+def card_tip_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Card share and card tips of cleaned rides per delivery year, 2009 to 2023.
+
+    Cash tips are rarely recorded, so only tips on card rides tell whether riders tip more.
+    """
+    rides = conform_legacy(read_table(spark, root, LEGACY_TRIPS)).unionByName(all_deliveries(spark, root))
+    card, tip, fare = F.col("payment_type") == 1, F.col("tip_amount"), F.col("fare_amount")
+    paid = card & (fare > 0)
+    return clean_trips(rides).groupBy(F.year("file_month").alias("year")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        (F.count_if(card) / F.count(F.lit(1))).alias("card_share"),
+        F.avg(F.when(card, tip)).alias("card_tip_avg"),
+        F.try_divide(F.sum(F.when(paid, tip)), F.sum(F.when(paid, fare))).alias("card_tip_rate"),
+    )
 
 
 def conformed_union(records: DataFrame, typed_text: DataFrame) -> DataFrame:
     """Typed records and typed text lines in one conformed schema, repeats kept."""
-    return conform_records(records).unionByName(typed_text.select(*TRIP_COLUMNS, "file_month"))
+    return conform_frames([records, typed_text])
 
 
 def conform_trip_schema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -116,12 +184,12 @@ def prepare_trips(
         wanted = [F.lit(m).cast("date") for m in months]
         raw_text = raw_text.where(F.col("file_month").isin(wanted))
         records = records.where(F.col("file_month").isin(wanted))
-    write_monthly(raw_text, f"{out}/text_months")
+    write_monthly(raw_text, f"{out}/text_months", months)
     stored_text = read_monthly(spark, f"{out}/text_months", TEXT_MONTH_SCHEMA)
     if months is not None:
         stored_text = stored_text.where(F.col("file_month").isin([F.lit(m).cast("date") for m in months]))
     conformed = conformed_union(records, text.type_text_columns(stored_text))
-    write_monthly(clean_trips(conformed, rules), f"{out}/trips")
+    write_monthly(clean_trips(conformed, rules), f"{out}/trips", months)
     return read_monthly(spark, f"{out}/trips", CONFORMED_SCHEMA)
 
 
@@ -191,9 +259,9 @@ def _field_bad(i: int, column: str) -> str:
 
 CORRUPT_LINE_AUDIT_SQL = f"""
 WITH {TEXT_DATA_LINES_SQL}
-SELECT file_name, count(*) AS data_lines,
+SELECT file_name, count(line_no) AS data_lines,
   count_if(len(parts) <> 18 OR {" OR ".join(_field_bad(i, c) for i, c in enumerate(TRIP_COLUMNS[:-1]))}) AS corrupt_lines
-FROM data GROUP BY file_name"""
+FROM (SELECT DISTINCT file_name FROM lines) LEFT JOIN data USING (file_name) GROUP BY file_name"""
 
 LEGACY_TIP_ALIAS_SQL = """
 SELECT vendor_name, Trip_Pickup_DateTime, Trip_Dropoff_DateTime, Passenger_Count, Trip_Distance, Payment_Type,

@@ -30,9 +30,9 @@ def tipped_payment_type_counts(spark: SparkSession, root: str) -> DataFrame:
     return profile.tipped_payment_counts(trips(spark, root))
 
 
-def large_tip_quartiles(spark: SparkSession, root: str, accuracy: int = 1_000_000) -> DataFrame:
+def large_tip_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles of tips above ten dollars."""
-    return profile.large_tip_quartiles(trips(spark, root), 10.0, accuracy)
+    return profile.large_tip_quartiles(trips(spark, root), 10.0)
 
 
 def _report(spark: SparkSession, df: DataFrame, out: str, sep: str = ",") -> DataFrame:

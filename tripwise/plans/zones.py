@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripwise.operators import landuse
 from tripwise.operators.joins import broadcast_if_small
@@ -73,9 +76,10 @@ def write_zone_lookup(spark: SparkSession, root: str, out: str, cell_size: float
 def build_zone_lookup(spark: SparkSession, root: str, out: str | None = None, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
     """Whole labelling job: one land-use label per zone, stored as a table and read back.
 
-    The trip statistics reload the same stored table (``plans.zones.zone_lookup``).
+    Without ``out`` each build takes a new folder, so queries that wait to read an earlier
+    one keep their files.
     """
-    out = out or work_folder(spark, "zone_lookup", root)
+    out = out or f"{work_folder(spark, 'zone_lookup', root)}/build-{uuid.uuid4().hex}"
     write_zone_lookup(spark, root, out, cell_size)
     return spark.read.schema(LOOKUP_SCHEMA).parquet(out)
 
@@ -91,16 +95,26 @@ MAX_LOOKUP_ROWS = 1_000_000
 _LOOKUP_BUILD = threading.Lock()
 
 
-def zone_lookup(spark: SparkSession, root: str, lookup_path: str | None = None, refresh: bool = False) -> DataFrame:
+def _source_stamp(spark: SparkSession, root: str) -> str:
+    """Fingerprint of the zone and building files: their paths, sizes and change times."""
+    parts = []
+    for table in (zones(spark, root), buildings(spark, root)):
+        files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        parts += files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return hashlib.sha1(repr(parts).encode()).hexdigest()[:16]
+
+
+def zone_lookup(spark: SparkSession, root: str, lookup_path: str | None = None) -> DataFrame:
     """The stored (LocationID, Zone) lookup, built from the zone map and buildings if absent.
 
-    A lookup counts as stored once its write committed (``_SUCCESS`` is present), so an
-    interrupted build is simply redone. The result is marked for broadcast after a
-    row-count check.
+    The folder is named after the state of the source files, so a changed or added building
+    file leads to a new lookup. A lookup counts as stored once its write committed
+    (``_SUCCESS`` is present), so an interrupted build is simply redone. The result is
+    marked for broadcast after a row-count check.
     """
-    path = lookup_path or work_folder(spark, "zone_lookup", root)
+    path = lookup_path or f"{work_folder(spark, 'zone_lookup', root)}/{_source_stamp(spark, root)}"
     with _LOOKUP_BUILD:
-        if refresh or not exists(spark, f"{path}/_SUCCESS"):
+        if not exists(spark, f"{path}/_SUCCESS"):
             write_zone_lookup(spark, root, path)
     stored = spark.read.schema(LOOKUP_SCHEMA).parquet(path)
     return broadcast_if_small(stored, MAX_LOOKUP_ROWS)
@@ -146,6 +160,7 @@ inb_id AS (SELECT l.*, p.LocationID FROM located l JOIN per_id p ON l.XCoord = p
 {zone_votes_sql("LocationID", "inb_id")},
 labelled AS (
   SELECT k.LocationID, coalesce(v.Zone, 'Unknown') AS Zone, coalesce(m.Zone2, 'Unknown') AS Zone2
-  FROM (SELECT DISTINCT LocationID FROM taxi_zones) k LEFT JOIN votes v USING (LocationID)
-  LEFT JOIN modal m USING (LocationID))
+  FROM (SELECT DISTINCT LocationID FROM taxi_zones) k
+  LEFT JOIN votes v ON k.LocationID IS NOT DISTINCT FROM v.LocationID
+  LEFT JOIN modal m ON k.LocationID IS NOT DISTINCT FROM m.LocationID)
 SELECT LocationID, {FINAL_LABEL_SQL} AS Zone FROM labelled"""

@@ -50,7 +50,7 @@ def csv_to_monthly_parquet(spark: SparkSession, paths: str | list[str], out: str
     Rerunning replaces only the months present in ``paths``.
     """
     rows = with_file_month(scan_csv(spark, paths))
-    write_monthly(rows, out)
+    write_monthly(rows, out, months=[])
     return spark.read.parquet(out)
 
 

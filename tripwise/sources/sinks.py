@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_monthly(df: DataFrame, out: str, partition: str = "file_month") -> None:
-    """Stores rows in one folder per month, replacing only the months present in ``df``.
+def _stored_months(spark: SparkSession, out: str, partition: str) -> set[str]:
+    """Months that a store holds rows of, as text; none if there is no store yet."""
+    try:
+        months = spark.read.schema(f"{partition} date").parquet(out).select(F.col(partition).cast("string"))
+    except AnalysisException:
+        return set()
+    return {row[0] for row in months.distinct().collect() if row[0]}
+
+
+def write_monthly(df: DataFrame, out: str, months: list[str] | None = None, partition: str = "file_month") -> None:
+    """Stores rows in one folder per month, replacing the given ``months``, or all of them.
 
     Dynamic partition overwrite makes a rerun of a month idempotent: its folder is
     swapped at commit, other months are left alone, and a failed job leaves nothing.
@@ -15,9 +26,14 @@ def write_monthly(df: DataFrame, out: str, partition: str = "file_month") -> Non
     files; adaptive execution splits a month that holds a large share of the rows into
     several tasks instead of sending it all to one.
 
-    Only months that receive rows are replaced: if a stricter rerun leaves a month with no
-    rows at all, that month's earlier folder stays, so such reruns need a fresh ``out``.
+    A replaced month for which ``df`` has no rows ends up empty: after the write, months
+    that were stored before and got no new rows are overwritten with an empty table.
     """
+    spark = df.sparkSession
+    # An empty list of months replaces nothing beyond the months that ``df`` has rows of.
+    before = _stored_months(spark, out, partition) if months is None or months else set()
+    if months is not None:
+        before &= {str(m) for m in months}
     (
         df.hint("rebalance", partition)
         .write.mode("overwrite")
@@ -25,6 +41,12 @@ def write_monthly(df: DataFrame, out: str, partition: str = "file_month") -> Non
         .partitionBy(partition)
         .parquet(out)
     )
+    if before:
+        month = F.col(partition).cast("string")
+        renewed = {row[0] for row in df.where(month.isin(*before)).select(month).distinct().collect()}
+        empty = spark.createDataFrame([], df.drop(partition).schema)
+        for gone in sorted(before - renewed):
+            empty.write.mode("overwrite").parquet(f"{out}/{partition}={gone}")
 
 
 def read_monthly(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
@@ -43,8 +65,15 @@ def write_report(df: DataFrame, out: str, sep: str = ",", mode: str = "overwrite
 
 
 def read_report(spark: SparkSession, out: str, schema: T.StructType, sep: str = ",", header: bool = True) -> DataFrame:
-    """Reads a delimited report back with the given schema."""
-    return spark.read.schema(schema).option("header", header).option("sep", sep).csv(out)
+    """Reads a delimited report back with the given schema.
+
+    Reports saved with a row-number column have a first column without a name, which is dropped.
+    """
+    reader = spark.read.option("header", header).option("sep", sep)
+    if header and reader.csv(out).columns[:1] == ["_c0"]:
+        index = T.StructField("_row", T.StringType())
+        return reader.schema(T.StructType([index, *schema.fields])).csv(out).drop("_row")
+    return reader.schema(schema).csv(out)
 
 
 def write_single_csv(df: DataFrame, out: str) -> None:

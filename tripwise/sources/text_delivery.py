@@ -20,28 +20,22 @@ from tripwise.functions.text import (
     strip_one_cr,
     timestamp_or_null,
 )
-from tripwise.operators.joins import broadcast_if_small
 from tripwise.schema import TEXT_COLUMNS, TEXT_HEADER, TRIP_COLUMNS, canonical_type
 
-# Bounds the per-file header table that is broadcast to the line scan.
-MAX_BROADCAST_FILES = 200_000
 
+def marked_lines(lines: DataFrame, header: str = TEXT_HEADER) -> DataFrame:
+    """Every line without its carriage return as ``text``, and whether it ``is_data``.
 
-def data_lines(lines: DataFrame, header: str | None = None) -> DataFrame:
-    """Data lines of a text delivery, with the carriage return removed as ``text``.
-
-    With ``header=None`` each file's own line 1 is its header (looked up through a
-    broadcast of one row per file); streaming callers pass the known header text.
+    All files of the delivery have the same header, so no line needs a look at another.
     """
-    clean = lines.select("file_name", "line_no", strip_one_cr("line").alias("text"))
-    if header is None:
-        headers = clean.where(F.col("line_no") == 1).select("file_name", F.col("text").alias("_header"))
-        clean = clean.join(broadcast_if_small(headers, MAX_BROADCAST_FILES), "file_name", "left")
-        is_header = F.col("text").eqNullSafe(F.col("_header"))
-    else:
-        is_header = F.col("text") == F.lit(header)
-    data = clean.where((F.col("line_no") != 1) & (F.col("text") != "") & ~is_header)
-    return data.select("file_name", "line_no", "text")
+    text = strip_one_cr("line")
+    is_data = (F.col("line_no") != 1) & ~text.isin("", header)
+    return lines.select("file_name", "line_no", text.alias("text"), is_data.alias("is_data"))
+
+
+def data_lines(lines: DataFrame, header: str = TEXT_HEADER) -> DataFrame:
+    """Data lines of a text delivery, with the carriage return removed as ``text``."""
+    return marked_lines(lines, header).where("is_data").drop("is_data")
 
 
 def _fields(text: str | Column = "text") -> Column:
@@ -128,6 +122,7 @@ __all__ = [
     "corrupt_flag",
     "data_lines",
     "header_columns",
+    "marked_lines",
     "raw_fields",
     "tip_field",
     "type_text_columns",
