@@ -115,7 +115,7 @@ class Phrases:
         counts = np.where(used, starts[at + 1] - starts[at], np.iinfo(np.int32).max)
         rarest = np.argsort(counts, axis=1, kind="stable")
         # One sorted key per posting: its term, then its position. The gap keeps terms apart.
-        gap = len(positions) + self.terms.shape[1] + slop + 1
+        gap = int(positions.max()) + self.terms.shape[1] + slop + 2
         keys = np.repeat(np.arange(len(terms), dtype=np.int64), np.diff(starts)) * gap + positions
         lead = np.arange(len(known))
         sizes = counts[lead, rarest[:, 0]].astype(np.int64)
@@ -141,8 +141,11 @@ def search(index: DataFrame, phrases: Phrases, slop: int = 0) -> DataFrame:
                 terms, starts, positions, words = (
                     row[c].values.to_numpy(zero_copy_only=False) for c in ("terms", "starts", "positions", "doc_words")
                 )
+                # Documents stand ``slop`` places apart, so no match reaches into the next one.
+                ends = np.cumsum(words, dtype=np.int64)
+                positions = positions + np.searchsorted(ends, positions, side="right") * slop if slop else positions
+                ends += np.arange(len(ends)) * slop
                 found, begin = phrases.find(terms, starts, positions, slop)
-                ends = np.cumsum(words)
                 last = begin + phrases.lengths[found] - 1
                 doc = np.searchsorted(ends, begin, side="right")
                 inside = (begin >= 0) & (last < np.r_[ends, 0][doc])

@@ -29,6 +29,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripwise.llm.lineage import stored
 
@@ -237,7 +238,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     return docs.join(found, key == F.col("_doc"), "left").withColumn("spans", F.coalesce(F.array_sort("_found"), none)).drop("_doc", "_found")
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(T.BinaryType())
 def outside_spans(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.Series:
     """Bytes of each text that lie outside its spans, joined; they need not be valid UTF-8."""
 

@@ -25,6 +25,7 @@ WORD_BYTES = bytes(
 )
 SLOTS = 1 << 18
 STEM_BYTES = 5
+BATCH_ROWS = 256
 
 
 def term_slots(text: str | None) -> np.ndarray:
@@ -70,11 +71,12 @@ def telling_slots(sample: DataFrame, count: int) -> np.ndarray:
 
 
 def fit(
-    slots: np.ndarray, texts: list[np.ndarray], labels: np.ndarray, rank: int = 8, epochs: int = 30, decay: float = 1e-4
+    slots: np.ndarray, texts: list[np.ndarray], labels: np.ndarray, rank: int = 8, epochs: int = 30, min_steps: int = 2000, decay: float = 1e-3
 ) -> FactorizationMachine:
     """Trains by Adam on the log loss; each text is the sorted array of the ``slots`` it has.
 
-    Without texts of both classes the result always returns the smoothed share of ones.
+    Small samples are passed over more often, so that training takes at least ``min_steps``
+    steps. Without texts of both classes the result always returns the smoothed share of ones.
     """
     n, ones = len(labels), float(labels.sum())
     bias = float(np.log((ones + 0.5) / (n - ones + 0.5)))
@@ -87,10 +89,10 @@ def fit(
     params = [np.array([bias]), np.zeros(len(slots)), random.normal(0, 0.01, (len(slots), rank))]
     moments = [[np.zeros_like(p), np.zeros_like(p)] for p in params]
     step = 0
-    for _ in range(epochs):
+    for _ in range(max(epochs, min_steps * BATCH_ROWS // n)):
         order = random.permutation(n)
-        for at in range(0, n, 256):
-            rows = order[at : at + 256]
+        for at in range(0, n, BATCH_ROWS):
+            rows = order[at : at + BATCH_ROWS]
             part, (b, w, v) = x[rows], params
             sums = part @ v
             margin = b[0] + part @ w + 0.5 * (sums**2 - part @ v**2).sum(axis=1)

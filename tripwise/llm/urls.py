@@ -76,8 +76,8 @@ def judge_urls(
 
     ``rules`` maps ``host/path`` to ``allow`` or ``block``; the longest fitting rule decides.
     Other pages are blocked when the smoothed share of blocked pages in their template,
-    ``purity``, is at least ``reject_at``. A template without judged pages has the overall
-    share, so it is rejected only if nearly all judged pages are.
+    ``purity``, is at least ``reject_at``. A template without judged pages has the share of
+    blocked pages among all pages, so it is rejected only if rules block nearly everything.
 
     Addresses that are null or lack ``://`` have an empty host and path and are judged like
     any other. Repeated rows each keep their row. An empty table gives no rows.
@@ -90,7 +90,7 @@ def judge_urls(
         said = F.when(F.col("rule") == rule, verdict).otherwise(said)
     known = known.withColumn("said", said).withColumn("label", (F.col("said") == "block").cast("int"))
     placed = stored(path_templates(known, depth, min_pages, min_share, z), "url-templates")
-    overall = placed.agg(F.coalesce(F.avg("label"), F.lit(0.0)).alias("overall"))
+    overall = placed.agg(F.avg(F.coalesce("label", F.lit(0))).alias("overall"))
     purity = (F.sum(F.coalesce("label", F.lit(0))) + prior_pages * F.first("overall")) / (F.count("label") + prior_pages)
     judged = placed.join(F.broadcast(overall)).groupBy("host", "template").agg(purity.alias("purity"))
     found = F.when(F.col("purity") >= reject_at, "block").otherwise("allow")
