@@ -71,7 +71,7 @@ def telling_slots(sample: DataFrame, count: int) -> np.ndarray:
 
 
 def fit(
-    slots: np.ndarray, texts: list[np.ndarray], labels: np.ndarray, rank: int = 8, epochs: int = 30, min_steps: int = 2000, decay: float = 1e-3
+    slots: np.ndarray, texts: list[np.ndarray], labels: np.ndarray, rank: int = 8, epochs: int = 30, min_steps: int = 2000, decay: float = 2e-4
 ) -> FactorizationMachine:
     """Trains by Adam on the log loss; each text is the sorted array of the ``slots`` it has.
 
