@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 NO_RANK = np.iinfo(np.int64).max
 # Pieces whose counts a task keeps; beyond it the task starts a new memory.
 KEPT_PIECES = 1_000_000
+# Pieces of text that are counted together, and new ones that are merged together.
+GROUP_PIECES = 500_000
+PIECES_AT_ONCE = 20_000
 
 
 class PairMerger:
@@ -109,14 +113,25 @@ class TokenCounter:
             np.add.at(counts, np.array(owner)[part_of], [self.words[word] for word, _ in split])
         self.pieces.update(zip(pieces, counts.tolist(), strict=True))
 
-    def __call__(self, text: str | None) -> int:
-        pieces = (text or "").encode("utf-8").split()
+    def __call__(self, texts: list[list[bytes]]) -> list[int]:
+        """Token counts of texts that were cut at blanks; what is new in them is merged together."""
         if len(self.pieces) > KEPT_PIECES or len(self.words) > KEPT_PIECES:
             self.pieces, self.words = {}, {}
-        fresh = set(pieces) - self.pieces.keys()
-        if fresh:
-            self.learn(list(fresh))
-        return sum(map(self.pieces.__getitem__, pieces))
+        fresh = list(set(chain.from_iterable(texts)) - self.pieces.keys())
+        for at in range(0, len(fresh), PIECES_AT_ONCE):
+            self.learn(fresh[at : at + PIECES_AT_ONCE])
+        return [sum(map(self.pieces.__getitem__, pieces)) for pieces in texts]
+
+    def count_all(self, texts: Iterable[str | None]) -> Iterator[int]:
+        """Token counts of any number of texts, taken in groups of a bounded number of pieces."""
+        group, size = [], 0
+        for text in texts:
+            group.append((text or "").encode("utf-8").split())
+            size += len(group[-1])
+            if size >= GROUP_PIECES:
+                yield from self(group)
+                group, size = [], 0
+        yield from self(group)
 
 
 def token_counter(tokenizer_file: str) -> Callable[[Column], Column]:
@@ -133,7 +148,7 @@ def token_counter(tokenizer_file: str) -> Callable[[Column], Column]:
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = TokenCounter(definition)
         for texts in batches:
-            yield pd.Series([counter(t) for t in texts], dtype="int64")
+            yield pd.Series(list(counter.count_all(texts)), dtype="int64")
 
     return counted
 
