@@ -62,7 +62,5 @@ def test_label_join_reads_only_needed_trip_columns(spark):
 def test_yearly_profile_scans_each_source_once(spark):
     plan = _plan(profiling.tipped_share_by_year(spark, data_root("sf0.001")))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
-    for table in ("legacy_trips", "trip_records"):
+    for table in ("legacy_trips", "trip_records", "trip_lines"):
         assert sum(table in line for line in scans) == 1
-    # The text delivery is read twice: its lines and the one-row-per-file header lookup.
-    assert sum("trip_lines" in line for line in scans) == 2

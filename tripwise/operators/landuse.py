@@ -95,7 +95,8 @@ def label_zones(zone_keys: DataFrame, inside: DataFrame, key: str) -> DataFrame:
     """
     votes = _zone_votes(inside, key)
     # Records without an id form one zone of their own, so nulls must meet.
-    joined = zone_keys.join(votes, zone_keys[key].eqNullSafe(votes[key]), "left").drop(votes[key])
+    votes = votes.withColumnRenamed(key, "_key")
+    joined = zone_keys.join(votes, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
     has = F.col("buildings").isNotNull()
     return joined.select(
         key,
