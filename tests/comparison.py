@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["trip_records", "trip_lines", "legacy_trips", "taxi_zones", "building_lots"]
+TABLES = ["trip_records", "trip_lines", "legacy_trips", "taxi_zones", "building_lots", "lot_releases", "redelivered_lines"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

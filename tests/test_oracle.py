@@ -7,7 +7,7 @@ import pytest
 from tests.comparison import assert_same_rows, duck
 from tests.conftest import data_root
 from tripwise import streaming
-from tripwise.plans import cleaning, flows, ingest, profiling, tipping, traffic, zones
+from tripwise.plans import cleaning, flows, ingest, profiling, redelivery, study, tipping, traffic, zones
 
 CASES = [
     ("trip_row_count", profiling.trip_row_count, profiling.TRIP_ROW_COUNT_SQL),
@@ -79,6 +79,10 @@ CASES = [
     ("modal_zoning_class", zones.modal_zoning_class, zones.MODAL_ZONING_CLASS_SQL),
     ("build_zone_lookup", zones.build_zone_lookup, zones.BUILD_ZONE_LOOKUP_SQL),
     ("zone_lookup_by_file_ids", zones.zone_lookup_by_file_ids, zones.ZONE_LOOKUP_BY_FILE_IDS_SQL),
+    ("zone_lookup_history", zones.zone_lookup_history, zones.ZONE_LOOKUP_HISTORY_SQL),
+    ("conform_drifting_files", redelivery.conform_drifting_files, redelivery.CONFORM_DRIFTING_FILES_SQL),
+    ("replace_redelivered_months", redelivery.replace_redelivered_months, redelivery.REPLACE_REDELIVERED_MONTHS_SQL),
+    ("tip_study_report", study.tip_study_report, study.TIP_STUDY_REPORT_SQL),
     ("stream_clean_months", streaming.stream_clean_months, streaming.STREAM_CLEAN_MONTHS_SQL),
     ("stream_text_lines_ingest", streaming.stream_text_lines_ingest, streaming.STREAM_TEXT_LINES_INGEST_SQL),
     ("stream_hourly_tip_speed", streaming.stream_hourly_tip_speed, streaming.STREAM_HOURLY_TIP_SPEED_SQL),

@@ -11,9 +11,10 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwise.operators import conform, landuse, profile, traffic
-from tripwise.plans import cleaning, flows, ingest, zones
+from tripwise.operators import conform, landuse, profile, tipping, traffic
+from tripwise.plans import cleaning, flows, ingest, redelivery, zones
 from tripwise.schema import TEXT_HEADER, TRIP_RECORD_SCHEMA
+from tripwise.sources import text_delivery
 from tripwise.sources.sinks import read_monthly, read_report, write_monthly
 
 STORE = T.StructType([T.StructField("n", T.LongType()), T.StructField("file_month", T.DateType())])
@@ -162,3 +163,57 @@ def test_quantiles_take_the_value_at_the_rank(spark):
     assert {r["k"]: (r["n"], r["q"]) for r in found.collect()} == {"a": (4, [1.0, 2.0, 5.0]), "b": (1, [7.0, 7.0, 7.0])}
     assert profile.large_tip_quartiles(spark.createDataFrame([], TRIP_RECORD_SCHEMA)).first() == (None, None, None)
     assert "percentile" not in found.select(F.col("q"))._jdf.queryExecution().toString()
+
+
+def _lines(month: str, header: str, *rows: str) -> list[tuple]:
+    return [(f"yellow_tripdata_{month}_000.csv", i + 1, line) for i, line in enumerate((header, *rows))]
+
+
+LINES = "file_name string, line_no long, line string"
+
+
+def test_each_file_is_read_by_its_own_header(spark):
+    header = ",TIP_AMT, trip_distance ,Airport_fee,tip_amount,colour\r"
+    rows = _lines("2021-05", header, "0,1.5,2,0.5,9,red\r", header, "\r", "1, 3 ,x", "2,1,1,1,1,1,1,1") + _lines("2021-06", "VendorID", "2")
+    found = text_delivery.typed_by_own_header(spark.createDataFrame(rows, LINES)).orderBy("file_name", "line_no").collect()
+    picked = [(r["line_no"], r["tip_amount"], r["trip_distance"], r["airport_fee"], r["VendorID"]) for r in found]
+    assert picked == [(2, 1.5, 2.0, 0.5, None), (5, 3.0, None, None, None), (6, 1.0, 1.0, 1.0, None), (2, None, None, None, 2)]
+
+
+def test_redelivered_months_are_replaced_whole(spark, scratch):
+    header = "tpep_pickup_datetime,tpep_dropoff_datetime,trip_distance,tip_amount"
+    _save(spark, [_trip(JANUARY), _trip(JANUARY), _trip(FEBRUARY), _trip(MARCH)], TRIP_RECORD_SCHEMA, scratch, "trip_records")
+    _save(spark, [], LINES, scratch, "trip_lines")
+    # February has no data left, January one good ride and one without a valid tip, and April is new.
+    good = "2020-01-05 10:00:00,2020-01-05 10:05:00,1,7"
+    rows = _lines("2020-01", header, good, good.replace(",7", ",-7")) + _lines("2020-02", header) + _lines("2020-04", header, good.replace("-01-", "-04-"))
+    _save(spark, rows, LINES, scratch, "redelivered_lines")
+    for _ in range(2):
+        found = redelivery.replace_redelivered_months(spark, scratch, f"{scratch}/store").orderBy("file_month").collect()
+        assert [(r["file_month"], r["tip_amount"]) for r in found] == [(JANUARY, 7.0), (MARCH, 1.0), (dt.date(2020, 4, 1), 7.0)]
+
+
+def test_explained_share_of_tips(spark):
+    at = dt.datetime(2020, 1, 5, 10)
+
+    def report(*rides):
+        rows = [(zone, at, at + dt.timedelta(minutes=m), 1.0, tip) for zone, m, tip in rides]
+        schema = "Zone string, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, trip_distance double, tip_amount double"
+        return {r["factor"]: tuple(r)[1:] for r in tipping.explained_variation(spark.createDataFrame(rows, schema)).collect()}
+
+    found = report(("Park", 10, 1.0), ("Park", 20, 1.0), ("Jail", 10, 3.0), ("Jail", 20, 3.0), ("Unknown", 10, 50.0), (None, 10, 50.0), ("Park", 0, 50.0))
+    assert found == {"pickup_land_use": (4, 2, 1.0), "pickup_hour": (4, 1, 0.0), "distance": (4, 1, 0.0), "duration": (4, 2, 0.0), "speed": (4, 2, 0.0)}
+    assert report(("Park", 10, 0.1), ("Jail", 20, 0.1), ("Jail", 20, 0.1))["pickup_land_use"] == (3, 2, None)
+    assert set(report(("Unknown", 10, 1.0)).values()) == {(0, 0, None)}
+
+
+def test_zone_labels_follow_the_releases(spark):
+    records = spark.createDataFrame([_square(0, 1, 0.0), _square(1, 2, 20.0)], ZONES)
+    lots = [(2012, *_lot(1, "R1", 25.0)), (2015, *_lot(1, "PARK", 25.0)), (2020, *_lot(2, "R1", 0.0))]
+    lookups = landuse.zone_lookup_by_release(spark.createDataFrame(lots, f"file_year long, {LOTS}"), records)
+    found = {(r["file_year"], r["LocationID"]): (r["Zone"], r["previous_zone"]) for r in landuse.with_previous_label(lookups).collect()}
+    # Zone 1 is an airport whatever its buildings; the release of 2020 has no located building.
+    assert found == {
+        (2012, 1): ("Airport", None), (2015, 1): ("Airport", "Airport"), (2020, 1): ("Airport", "Airport"),
+        (2012, 2): ("Commercial", None), (2015, 2): ("Park", "Commercial"), (2020, 2): ("Unknown", "Park"),
+    }

@@ -13,9 +13,9 @@ import sys
 from pyspark.sql import SparkSession
 
 from tripwise import streaming
-from tripwise.plans import cleaning, flows, ingest, profiling, tipping, traffic, zones
+from tripwise.plans import cleaning, flows, ingest, profiling, redelivery, study, tipping, traffic, zones
 
-MODULES = [cleaning, flows, ingest, profiling, tipping, traffic, zones, streaming]
+MODULES = [cleaning, flows, ingest, profiling, redelivery, study, tipping, traffic, zones, streaming]
 
 
 def available_jobs() -> dict:

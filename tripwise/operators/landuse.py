@@ -9,7 +9,10 @@ with ``ComArea`` and ``ResArea`` renamed. Zones without buildings are ``Unknown`
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwise.functions.labels import final_zone_label, zoning_class
@@ -40,9 +43,12 @@ def make_point(x: str = "XCoord", y: str = "YCoord") -> Column:
     return F.struct(F.col(x).alias("x"), F.col(y).alias("y"))
 
 
-def located_buildings(buildings: DataFrame) -> DataFrame:
-    """Building rows whose coordinates are both non-null and non-zero; repeats stay."""
-    cols = ["lot_id", "borough", "ZoneDist1", *AREA_COLUMNS, "XCoord", "YCoord"]
+def located_buildings(buildings: DataFrame, *extra: str) -> DataFrame:
+    """Building rows whose coordinates are both non-null and non-zero; repeats stay.
+
+    ``extra`` names columns to keep beside the usual ones.
+    """
+    cols = [*extra, "lot_id", "borough", "ZoneDist1", *AREA_COLUMNS, "XCoord", "YCoord"]
     ok = F.col("XCoord").isNotNull() & F.col("YCoord").isNotNull() & (F.col("XCoord") != 0) & (F.col("YCoord") != 0)
     return buildings.where(ok).select(*cols)
 
@@ -65,10 +71,10 @@ def _area_sums() -> list[Column]:
     return [F.count(F.lit(1)).alias("buildings"), *sums]
 
 
-def _zone_votes(inside: DataFrame, key: str) -> DataFrame:
+def _zone_votes(inside: DataFrame, *keys: str) -> DataFrame:
     """Per zone key: building count, six area sums and the modal class (ties to the lowest)."""
     modal = F.mode(zoning_class("ZoneDist1"), deterministic=True).alias("Zone2")
-    return inside.groupBy(key).agg(*_area_sums(), modal)
+    return inside.groupBy(*keys).agg(*_area_sums(), modal)
 
 
 def dominant_area() -> Column:
@@ -86,20 +92,20 @@ def zone_floor_areas(inside: DataFrame) -> DataFrame:
     return agg.select((F.col("ordinal") + 1).cast("bigint").alias("LocationID"), "buildings", *AREA_COLUMNS)
 
 
-def label_zones(zone_keys: DataFrame, inside: DataFrame, key: str) -> DataFrame:
-    """Every zone key with ``Zone`` (dominant area kind) and ``Zone2`` (modal class).
+def label_zones(zone_keys: DataFrame, inside: DataFrame, *keys: str) -> DataFrame:
+    """Every zone key (of one or more columns) with ``Zone`` (dominant area kind) and ``Zone2`` (modal class).
 
     ``zone_keys`` lists each key once (a few hundred rows); ``inside`` pairs building
     rows with keys. The vote is one grouped aggregate; the left join keeps zones
     without buildings, which become ``Unknown``.
     """
-    votes = _zone_votes(inside, key)
+    votes = _zone_votes(inside, *keys).withColumnsRenamed({k: f"_{k}" for k in keys})
     # Records without an id form one zone of their own, so nulls must meet.
-    votes = votes.withColumnRenamed(key, "_key")
-    joined = zone_keys.join(votes, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    joined = zone_keys.join(votes, same, "left")
     has = F.col("buildings").isNotNull()
     return joined.select(
-        key,
+        *keys,
         F.when(has, dominant_area()).otherwise(F.lit(UNKNOWN)).alias("Zone"),
         F.coalesce(F.col("Zone2"), F.lit(UNKNOWN)).alias("Zone2"),
     )
@@ -112,6 +118,29 @@ def zone_lookup_by_position(zones: DataFrame, inside: DataFrame) -> DataFrame:
     return labels.select(lid.alias("LocationID"), final_zone_label(lid, "Zone", "Zone2").alias("Zone"))
 
 
+def zone_lookup_by_release(
+    releases: DataFrame, zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE, release: str = "file_year"
+) -> DataFrame:
+    """Final (release, LocationID, Zone) for every zone record and every release of the buildings.
+
+    A lot keeps its coordinates over the releases, so the shapes are searched once per
+    distinct point of all releases, and the votes are then counted per release.
+    """
+    inside = points_in_polygons(located_buildings(releases, release), zones.select("ordinal", "rings"), cell_size=cell_size)
+    # A handful of releases: each zone record is repeated for every one of them.
+    present = sorted(row[0] for row in releases.select(release).distinct().collect())
+    known = F.array(*map(F.lit, present)).cast(f"array<{releases.schema[release].dataType.simpleString()}>")
+    labels = label_zones(zones.select("ordinal", F.explode(known).alias(release)), inside, "ordinal", release)
+    lid = (F.col("ordinal") + 1).cast("bigint")
+    return labels.select(release, lid.alias("LocationID"), final_zone_label(lid, "Zone", "Zone2").alias("Zone"))
+
+
+def with_previous_label(lookups: DataFrame, release: str = "file_year") -> DataFrame:
+    """Adds ``previous_zone``, the zone's label in the release before; null in the first one."""
+    earlier = Window.partitionBy("LocationID").orderBy(release)
+    return lookups.withColumn("previous_zone", F.lag("Zone").over(earlier))
+
+
 def zone_lookup_by_file_id(buildings: DataFrame, zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
     """Final (LocationID, Zone) per id written in the zone file.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.functions.labels import payment_label
-from tripwise.functions.measures import hour_of_day, tip_per_mile, whole_bucket
+from tripwise.functions.measures import hour_of_day, mph, ride_minutes, speed, tip_per_mile, whole_bucket
 from tripwise.operators.profile import value_quantiles
 
 UNKNOWN = "Unknown"
@@ -89,3 +89,35 @@ def tipped_share_by_payment(trips: DataFrame) -> DataFrame:
         "tipped",
         (F.col("tipped") * 100.0 / F.col("trips")).alias("tipped_pct"),
     )
+
+
+def explained_variation(labelled: DataFrame) -> DataFrame:
+    """One row per factor: the trips used, the factor's groups and the share of tip variation between them.
+
+    Uses trips with a known ``Zone`` and a duration other than 0. Distance and minutes are
+    grouped by whole number, speed by whole mile per hour. ``explained`` is null when all tips are equal;
+    without trips every factor has no groups. All factors are grouped in one pass over the trips.
+    """
+    minutes = ride_minutes()
+    factors = {
+        "pickup_land_use": F.col("Zone"),
+        "pickup_hour": hour_of_day(),
+        "distance": whole_bucket("trip_distance"),
+        "duration": whole_bucket(minutes),
+        "speed": F.floor(mph(speed("trip_distance", minutes))),
+    }
+    used = labelled.where(known_label() & (minutes != 0))
+    used = used.select("tip_amount", *[value.alias(name) for name, value in factors.items()])
+    n, mean, spread = used.agg(F.count(F.lit(1)), F.avg("tip_amount"), F.var_pop("tip_amount")).first()
+    factor = F.coalesce(*[F.when(F.grouping(name) == 0, F.lit(name)) for name in factors])
+    groups = used.groupingSets([[name] for name in factors], *factors).agg(
+        factor.alias("factor"), F.count(F.lit(1)).alias("n"), F.avg("tip_amount").alias("mean")
+    )
+    between = F.sum(F.col("n") * F.pow(F.col("mean") - F.lit(mean), 2))
+    # Rounding must not lift the share above 1.
+    share = F.least(between / F.lit(spread * n), F.lit(1.0)) if spread else F.lit(None).cast("double")
+    found = groups.groupBy("factor").agg(F.count(F.lit(1)).alias("groups"), share.alias("explained"))
+    names = used.sparkSession.createDataFrame([(name,) for name in factors], "factor string")
+    return names.join(found, "factor", "left").select(
+        "factor", F.lit(n).cast("bigint").alias("trips"), F.coalesce("groups", F.lit(0)).cast("bigint").alias("groups"), "explained"
+    )

@@ -213,8 +213,9 @@ def _text_field(i: int) -> str:
     return f"NULLIF(parts[{i + 1}], '')"
 
 
-def _typed_field(i: int, column: str) -> str:
-    s = f"NULLIF(trim(parts[{i + 1}]), '')"
+def typed_field_sql(position: int | str, column: str) -> str:
+    """SQL for the field at a 1-based position of ``parts``, typed like ``column``."""
+    s = f"NULLIF(trim(parts[{position}]), '')"
     if column in ("tpep_pickup_datetime", "tpep_dropoff_datetime"):
         return f"CASE WHEN regexp_full_match({s}, {_TS_RE}) THEN TRY_CAST({s} AS TIMESTAMP) END"
     if column == "store_and_fwd_flag":
@@ -229,7 +230,7 @@ def _typed_field(i: int, column: str) -> str:
 
 
 _TEXT_COLS = ",\n  ".join(f"{_text_field(i)} AS {c}" for i, c in enumerate(TRIP_COLUMNS[:-1]))
-_TYPED_COLS = ",\n  ".join(f"{_typed_field(i, c)} AS {c}" for i, c in enumerate(TRIP_COLUMNS[:-1]))
+_TYPED_COLS = ",\n  ".join(f"{typed_field_sql(i + 1, c)} AS {c}" for i, c in enumerate(TRIP_COLUMNS[:-1]))
 
 CONVERT_TEXT_MONTHS_SQL = f"""
 WITH {TEXT_DATA_LINES_SQL}

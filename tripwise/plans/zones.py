@@ -24,6 +24,7 @@ from tripwise.plans.common import (
     zones,
 )
 from tripwise.sources.sinks import write_table
+from tripwise.sources.tables import LOT_RELEASES, read_table
 from tripwise.sources.workspace import work_folder
 
 
@@ -89,6 +90,17 @@ def zone_lookup_by_file_ids(spark: SparkSession, root: str, cell_size: float = D
     return landuse.zone_lookup_by_file_id(buildings(spark, root), zones(spark, root), cell_size)
 
 
+def zone_lookup_history(spark: SparkSession, root: str, out: str | None = None, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+    """Label of every zone in each yearly release of the building files, beside the one before.
+
+    The lookups of all releases are stored as one table, in a new folder unless ``out`` is given.
+    """
+    out = out or f"{work_folder(spark, 'zone_lookup_history', root)}/build-{uuid.uuid4().hex}"
+    lookups = landuse.zone_lookup_by_release(read_table(spark, root, LOT_RELEASES), zones(spark, root), cell_size)
+    write_table(lookups.coalesce(1), out)
+    return landuse.with_previous_label(spark.read.schema(lookups.schema).parquet(out))
+
+
 # The lookup has one row per zone record; broadcast it up to this many rows.
 MAX_LOOKUP_ROWS = 1_000_000
 # Jobs started from several threads of one application build the stored lookup once.
@@ -164,3 +176,16 @@ labelled AS (
   LEFT JOIN votes v ON k.LocationID IS NOT DISTINCT FROM v.LocationID
   LEFT JOIN modal m ON k.LocationID IS NOT DISTINCT FROM m.LocationID)
 SELECT LocationID, {FINAL_LABEL_SQL} AS Zone FROM labelled"""
+
+
+ZONE_LOOKUP_HISTORY_SQL = f"""
+WITH building_lots AS (SELECT * FROM lot_releases), {BUILDINGS_INSIDE_SQL},
+keyed AS (SELECT *, {{'ordinal': ordinal, 'file_year': file_year}} AS release_zone FROM inb),
+{zone_votes_sql("release_zone", "keyed")},
+labelled AS (
+  SELECT r.file_year, CAST(z.ordinal + 1 AS BIGINT) AS LocationID, coalesce(v.Zone, 'Unknown') AS Zone, coalesce(m.Zone2, 'Unknown') AS Zone2
+  FROM taxi_zones z CROSS JOIN (SELECT DISTINCT file_year FROM lot_releases) r
+  LEFT JOIN votes v ON v.release_zone.ordinal = z.ordinal AND v.release_zone.file_year = r.file_year
+  LEFT JOIN modal m ON m.release_zone.ordinal = z.ordinal AND m.release_zone.file_year = r.file_year),
+final AS (SELECT file_year, LocationID, {FINAL_LABEL_SQL} AS Zone FROM labelled)
+SELECT *, lag(Zone) OVER (PARTITION BY LocationID ORDER BY file_year) AS previous_zone FROM final"""

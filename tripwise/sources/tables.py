@@ -14,6 +14,8 @@ TRIP_LINES = "trip_lines"
 LEGACY_TRIPS = "legacy_trips"
 TAXI_ZONES = "taxi_zones"
 BUILDING_LOTS = "building_lots"
+LOT_RELEASES = "lot_releases"
+REDELIVERED_LINES = "redelivered_lines"
 
 
 def table_path(root: str, name: str) -> str:

@@ -20,6 +20,8 @@ from tripwise.functions.text import (
     strip_one_cr,
     timestamp_or_null,
 )
+from tripwise.operators.conform import COLUMN_ALIASES
+from tripwise.operators.joins import broadcast_if_small
 from tripwise.schema import TEXT_COLUMNS, TEXT_HEADER, TRIP_COLUMNS, canonical_type
 
 
@@ -87,6 +89,42 @@ def typed_fields(data: DataFrame) -> DataFrame:
     return type_text_columns(raw_fields(data))
 
 
+def _column_positions(header: Column) -> Column:
+    """1-based position of every canonical column in a header line, 0 where it is absent.
+
+    Names are matched without their blanks and case; the first name of a column counts.
+    """
+
+    def canonical(name: Column) -> Column:
+        name = F.lower(F.trim(name))
+        known = [F.when(name == old.lower(), new.lower()) for old, new in COLUMN_ALIASES.items()]
+        return F.coalesce(*known, name)
+
+    names = F.transform(F.split(header, ",", -1), canonical)
+    return F.array(*[F.array_position(names, c.lower()) for c in TRIP_COLUMNS])
+
+
+def typed_by_own_header(lines: DataFrame) -> DataFrame:
+    """Data lines of files that each have a header of their own, typed into the canonical columns.
+
+    Fields follow their file's header, whatever the order, case or number of its names.
+    Columns that the header lacks are null and unknown ones are dropped. Files without a
+    line 1 have only nulls. There is one header per file, so headers are broadcast up to a
+    checked number of them.
+    """
+    lines = lines.select("file_name", "line_no", strip_one_cr("line").alias("text"))
+    headers = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(F.min("text").alias("header"))
+    headers = headers.select(F.col("file_name").alias("_file"), "header", _column_positions(F.col("header")).alias("_at"))
+    data = lines.where((F.col("line_no") != 1) & (F.col("text") != ""))
+    data = data.join(broadcast_if_small(headers, 100_000), F.col("file_name") == F.col("_file"), "left")
+    data = data.where(~F.col("text").eqNullSafe(F.col("header"))).select("file_name", "line_no", "_at", _fields().alias("_parts"))
+    fields = [F.nullif(F.trim(F.get("_parts", F.get("_at", i).cast("int") - 1)), F.lit("")).alias(c) for i, c in enumerate(TRIP_COLUMNS)]
+    found = data.select("file_name", "line_no", *fields)
+    return found.select(
+        "file_name", "line_no", *[_typed(F.col(c), c).alias(c) for c in TRIP_COLUMNS], file_month_from_name("file_name").alias("file_month")
+    )
+
+
 def corrupt_flag(text: str | Column = "text") -> Column:
     """True when a data line does not have exactly 18 fields or a field fails its type."""
     parts = _fields(text)
@@ -126,5 +164,6 @@ __all__ = [
     "raw_fields",
     "tip_field",
     "type_text_columns",
+    "typed_by_own_header",
     "typed_fields",
 ]
