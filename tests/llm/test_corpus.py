@@ -204,6 +204,8 @@ def test_boilerplate_lines_go_and_copies_stay(spark):
 def test_repeated_strings_match_brute_force(spark):
     length, shared = 40, prose(50, 20)
     texts = [*ODD[:-1], shared + prose(51, 30), prose(52, 30) + shared, prose(53, 9) + shared[11:52] + prose(54, 9), "ab" * 60, prose(55, 40)]
+    # One pair of words over and over, with different ends.
+    texts[-1:-1] = ["oak elm " * 90 + prose(56, 9), prose(57, 9) + " elm oak" * 70 + prose(58, 9), "oak elm " * 30]
     every = [(t or "").encode() for t in texts] + [(texts[-1]).encode()]
     seen = Counter(t[i : i + length] for t in every for i in range(len(t) - length + 1))
     rows = substrings.repeated_spans(table(spark, texts), length).withColumn("kept", substrings.outside_spans("text", "spans.start", "spans.stop"))

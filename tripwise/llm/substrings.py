@@ -15,7 +15,8 @@ byte position of a corpus would move many times its size, so positions are ranke
 
 Ranks are hashes, so equal strings have equal ranks without a count over the whole corpus.
 The sorted rows are read as a stream and compared with their neighbours, so no group of
-equal strings is ever held in memory, however large.
+equal strings is ever held in memory, however large. Equal runs of one task are matched before
+the exchange, so only one of them has to meet the runs of other tasks.
 """
 
 from __future__ import annotations
@@ -83,12 +84,27 @@ def _batch(columns: list[list[np.ndarray]]) -> pa.RecordBatch:
 
 
 RANKED = "doc long, run long, anchor long, rank long"
+# What a task knows of a run before any exchange: nothing, or that an equal run stands in the
+# same batch. The first of equal runs still meets the other tasks' runs, the rest need not.
+OPEN, FIRST_OF_SEVERAL, SETTLED = range(3)
+
+
+def _with_known(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Adds ``known``, one of the three states above, to a batch of ranked runs."""
+    anchors, ranks = (batch.column(name).to_numpy() for name in ("anchor", "rank"))
+    order = np.lexsort((ranks, anchors))
+    equal = (anchors[order][1:] == anchors[order][:-1]) & (ranks[order][1:] == ranks[order][:-1])
+    known = np.full(len(order), OPEN, dtype=np.int64)
+    known[order[:-1][equal]] = FIRST_OF_SEVERAL
+    known[order[1:][equal]] = SETTLED
+    return batch.append_column("known", pa.array(known))
 
 
 def _ranked_runs(texts: DataFrame, length: int) -> DataFrame:
     """Every run of every text with the ranks of its anchor and of all its bytes.
 
-    ``run`` packs the place of the first string and the number of strings.
+    ``run`` packs the place of the first string and the number of strings. ``known`` tells
+    which runs were already found repeated within their batch.
     """
 
     def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,11 +121,11 @@ def _ranked_runs(texts: DataFrame, length: int) -> DataFrame:
                         column.append(values)
                     size += len(firsts)
                 if size > 100_000:
-                    yield _batch(out)
+                    yield _with_known(_batch(out))
                     out, size = [[], [], [], []], 0
-            yield _batch(out)
+            yield _with_known(_batch(out))
 
-    return texts.mapInArrow(ranked, RANKED)
+    return texts.mapInArrow(ranked, f"{RANKED}, known long")
 
 
 def _ranked_strings(texts: DataFrame, length: int) -> DataFrame:
@@ -142,9 +158,9 @@ def _ranked_strings(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _with_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Streams the rows of a sorted partition with two flags for each of the last two columns.
+    """Streams the rows of a sorted partition with two flags for each neighbour.
 
-    The flags tell whether the row before and the row after have the same anchor, and whether
+    The first four columns are those of ``RANKED``. The flags tell whether the row before and the row after have the same anchor, and whether
     they have the same anchor and rank. One row is held back until its successor is known.
     """
     before = held = None
@@ -158,7 +174,7 @@ def _with_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.nda
         ready = rows.shape[1] - (batch is not None)
         if ready:
             around = rows if before is None else np.concatenate([before, rows], axis=1)
-            equal = around[2:, 1:] == around[2:, :-1]
+            equal = around[2:4, 1:] == around[2:4, :-1]
             equal = np.stack([equal[0], equal.all(axis=0)])
             edge = np.zeros((2, 1), dtype=bool)
             equal = np.concatenate(([edge] if before is None else []) + [equal] + ([edge] if batch is None else []), axis=1)
@@ -173,17 +189,21 @@ def _marked_runs(ranked: DataFrame) -> DataFrame:
     ``repeated`` tells whether all bytes of the run stand elsewhere too. ``go_on`` marks the
     runs whose single strings must be ranked: those that are not repeated, and of repeated
     ones the row next to another rank of the same anchor, as the partner of such strings.
+
+    Runs that their own task has settled are dealt out evenly rather than by anchor, so a
+    passage that fills whole documents doesn't land in one task.
     """
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, before, after in _with_neighbours(batches):
-            repeated = before[1] | after[1]
+            repeated = before[1] | after[1] | (rows[4] != OPEN)
             go_on = ~repeated | (before[0] & ~before[1]) | (after[0] & ~after[1])
-            keep = before[0] | after[0]
+            keep = before[0] | after[0] | repeated
             values = [*(pa.array(c[keep]) for c in rows[:3]), pa.array(repeated[keep]), pa.array(go_on[keep])]
             yield pa.RecordBatch.from_arrays(values, names=["doc", "run", "anchor", "repeated", "go_on"])
 
-    ordered = ranked.repartition("anchor").sortWithinPartitions("anchor", "rank")
+    dealt = F.when(F.col("known") == SETTLED, F.xxhash64("doc", "run")).otherwise(F.col("anchor"))
+    ordered = ranked.repartition(dealt).sortWithinPartitions("anchor", "rank")
     return ordered.mapInArrow(marked, "doc long, run long, anchor long, repeated boolean, go_on boolean")
 
 
