@@ -128,6 +128,17 @@ def test_token_counts_match_the_library(spark):
     assert [found[i]["over_limit"] for i in range(len(texts))] == [n > 20 for n in want]
 
 
+def test_pieces_with_blanks_beyond_ascii_keep_their_own_counts():
+    tokenizers = pytest.importorskip("tokenizers")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    # The first piece falls into two parts and the fourth into none, so the number of parts stays the same.
+    pieces = ["oak\u00a0elm", "fir", "12345", "\u3000", "yew"]
+    counter, library = tokens.TokenCounter(definition), tokenizers.Tokenizer.from_str(definition)
+    counter.learn([p.encode() for p in pieces])
+    assert [counter.pieces[p.encode()] for p in pieces] == [len(library.encode(p, add_special_tokens=False).ids) for p in pieces]
+
+
 def test_toxicity_learns_a_pair_of_terms(spark):
     # Each word alone is harmless, so additive weights cannot tell the classes apart.
     texts = [prose(i, 8) + [" grumbler", " newcomers", " grumbler newcomers", ""][i % 4] for i in range(1200)]

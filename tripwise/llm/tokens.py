@@ -100,9 +100,8 @@ class TokenCounter:
                 if part:
                     parts.append(part)
                     owner.append(i)
-        plain = self.normalizer.normalize_str(" ".join(parts)).split(" ") if parts else []
-        if len(plain) != len(parts):  # some part holds blanks of its own
-            plain = [self.normalizer.normalize_str(part) for part in parts]
+        # One by one, since parts may hold blanks beyond ASCII and could not be told apart once joined.
+        plain = [self.normalizer.normalize_str(part) for part in parts]
         ends = np.cumsum([len(p) + 1 for p in plain])
         split = self.splitter.pre_tokenize_str(" ".join(plain)) if parts else []
         fresh = list({word for word, _ in split} - self.words.keys())
