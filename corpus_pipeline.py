@@ -21,7 +21,7 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Removes from each text the lines that over a tenth of its source's documents share."""
+    """Removes from each text the lines that over a hundredth of its source's documents share."""
     cleaned = lines.drop_site_boilerplate(docs, F.col("source"))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 

@@ -212,6 +212,15 @@ def test_boilerplate_lines_go_and_copies_stay(spark):
     assert page.select(lines.visible_lines(F.col("html"))).first()[0].split("\n")[-2:] == ["One two", "three"]
 
 
+def test_lines_of_a_section_and_of_small_sites_go(spark):
+    # A twentieth of a large site shares a line, and so do all pages of two small ones.
+    texts = [("news | sport\n" if i % 20 == 0 else "") + prose(i, 30) for i in range(400)]
+    texts += [f"home | about\n{prose(i, 30)}" for i in range(400, 405)]
+    sources = ["large"] * 400 + ["three"] * 3 + ["two"] * 2
+    found = {r["doc_id"]: r["text"] for r in lines.drop_site_boilerplate(table(spark, texts, sources), F.col("source")).collect()}
+    assert [found[i] for i in range(405)] == [t.split("\n")[-1] for t in texts]
+
+
 def test_repeated_strings_match_brute_force(spark):
     length, shared = 40, prose(50, 20)
     texts = [*ODD[:-1], shared + prose(51, 30), prose(52, 30) + shared, prose(53, 9) + shared[11:52] + prose(54, 9), "ab" * 60, prose(55, 40)]

@@ -20,28 +20,30 @@ def _key(line: Column) -> Column:
 def frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """Rows ``(site, frequent)``: hashes of the lines that over ``max_ratio`` of a site's pages hold.
 
-    ``pages`` has the columns ``site`` and ``text``. A line also needs ``min_pages`` pages,
-    since in a site of two pages every shared line would pass any ratio. A site has fewer
+    ``pages`` has the columns ``site`` and ``text``. A line also needs ``min_pages`` pages, since
+    two pages may agree by chance, or all pages of a site that has fewer. A site has fewer
     than (mean lines per page / ``max_ratio``) such lines, so its array stays short however
     many pages it has. Counts are summed within each task before they are sent on.
     """
     totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
     keys = F.array_distinct(F.transform(F.filter(_lines(F.col("text")), lambda x: F.trim(x) != ""), _key))
     held = pages.select("site", F.explode(keys).alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
-    held = held.where(F.col("n") >= min_pages).toDF("held_site", "line", "n")
+    held = held.where(F.col("n") > 1).toDF("held_site", "line", "n")
+    enough = (F.col("n") > max_ratio * F.col("pages")) & (F.col("n") >= F.least(F.lit(min_pages), F.col("pages")))
     return (
-        held.join(totals, F.col("held_site").eqNullSafe(F.col("site"))).where(F.col("n") > max_ratio * F.col("pages"))
+        held.join(totals, F.col("held_site").eqNullSafe(F.col("site"))).where(enough)
         .groupBy("site").agg(F.collect_list("line").alias("frequent"))
     )
 
 
 def drop_site_boilerplate(
-    docs: DataFrame, site: Column, text_col: str = "text", max_ratio: float = 0.1, min_pages: int = 5, max_page_share: float = 0.5
+    docs: DataFrame, site: Column, text_col: str = "text", max_ratio: float = 0.01, min_pages: int = 3, max_page_share: float = 0.5
 ) -> DataFrame:
     """``docs`` with the boilerplate lines removed from ``text_col``, all other columns intact.
 
     A line is boilerplate on a site when more than ``max_ratio`` of its pages and at least
-    ``min_pages`` hold it, blanks at its ends aside. Pages whose boilerplate would exceed
+    ``min_pages`` hold it, or all pages of a smaller site, blanks at its ends aside. The ratio
+    is low because large sites have many sections, each with a menu and notes of its own. Pages whose boilerplate would exceed
     ``max_page_share`` of their characters stay whole: they are copies of one another rather
     than pages with a common frame, and removing every copy's text would lose it altogether.
 

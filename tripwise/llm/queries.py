@@ -35,7 +35,7 @@ def toxicity_of_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def site_boilerplate(spark: SparkSession, root: str) -> DataFrame:
-    """Visible text of every web page without the lines that over a tenth of its host's pages share."""
+    """Visible text of every web page without the lines that over a hundredth of its host's pages share."""
     pages = read_table(spark, root, "pages")
     host = F.lower(F.regexp_extract("url", r"^[^:/?#]*://([^/?#]*)", 1))
     pages = pages.select("page_id", host.alias("host"), lines.visible_lines(F.col("html")).alias("text"))
