@@ -221,6 +221,13 @@ def test_lines_of_a_section_and_of_small_sites_go(spark):
     assert [found[i] for i in range(405)] == [t.split("\n")[-1] for t in texts]
 
 
+def test_short_pages_under_a_long_menu_are_cleaned(spark):
+    menu = "\n".join(prose(i, 9) for i in range(90, 96))
+    texts = [f"{menu}\n{prose(i, 4)}" for i in range(20)] + [f"{menu}\n{prose(30, 4)}"] * 9 + [menu]
+    found = {r["doc_id"]: r["text"] for r in lines.drop_site_boilerplate(table(spark, texts), F.col("source")).collect()}
+    assert [found[i] for i in range(30)] == [t.split("\n")[-1] for t in texts[:29]] + [menu]
+
+
 def test_repeated_strings_match_brute_force(spark):
     length, shared = 40, prose(50, 20)
     texts = [*ODD[:-1], shared + prose(51, 30), prose(52, 30) + shared, prose(53, 9) + shared[11:52] + prose(54, 9), "ab" * 60, prose(55, 40)]

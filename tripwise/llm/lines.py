@@ -24,10 +24,15 @@ def frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFr
     two pages may agree by chance, or all pages of a site that has fewer. A site has fewer
     than (mean lines per page / ``max_ratio``) such lines, so its array stays short however
     many pages it has. Counts are summed within each task before they are sent on.
+
+    Pages with the same set of lines are copies and count as one, so the text of a page does
+    not become boilerplate by being copied. Pages without lines do not count.
     """
-    totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
     keys = F.array_distinct(F.transform(F.filter(_lines(F.col("text")), lambda x: F.trim(x) != ""), _key))
-    held = pages.select("site", F.explode(keys).alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
+    contents = pages.select("site", F.array_sort(keys).alias("lines")).where(F.size("lines") > 0).distinct()
+    contents = stored(contents, "page-lines")
+    totals = contents.groupBy("site").agg(F.count("*").alias("pages"))
+    held = contents.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
     held = held.where(F.col("n") > 1).toDF("held_site", "line", "n")
     enough = (F.col("n") > max_ratio * F.col("pages")) & (F.col("n") >= F.least(F.lit(min_pages), F.col("pages")))
     return (
@@ -37,26 +42,25 @@ def frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFr
 
 
 def drop_site_boilerplate(
-    docs: DataFrame, site: Column, text_col: str = "text", max_ratio: float = 0.01, min_pages: int = 3, max_page_share: float = 0.5
+    docs: DataFrame, site: Column, text_col: str = "text", max_ratio: float = 0.01, min_pages: int = 3
 ) -> DataFrame:
     """``docs`` with the boilerplate lines removed from ``text_col``, all other columns intact.
 
     A line is boilerplate on a site when more than ``max_ratio`` of its pages and at least
     ``min_pages`` hold it, or all pages of a smaller site, blanks at its ends aside. The ratio
-    is low because large sites have many sections, each with a menu and notes of its own. Pages whose boilerplate would exceed
-    ``max_page_share`` of their characters stay whole: they are copies of one another rather
-    than pages with a common frame, and removing every copy's text would lose it altogether.
+    is low because large sites have many sections, each with a menu and notes of its own. Pages
+    with the same set of lines count as one. Pages that hold nothing but boilerplate stay whole,
+    since such lines are all the text they have.
 
     Empty lines stay. Null texts stay null. Rows without a site form one site. Repeated rows
-    count as pages of their own. An empty table gives no rows.
+    each keep their row. An empty table gives no rows.
     """
     pages = docs.select(site.alias("site"), F.col(text_col).alias("text"))
     found = stored(frequent_lines(pages, max_ratio, min_pages), "frequent-lines").toDF("_site", "_frequent")
     joined = docs.join(broadcast_if_small(found, 10_000), site.eqNullSafe(F.col("_site")), "left")
     lines = _lines(F.col(text_col))
     kept = F.array_join(F.filter(lines, lambda x: ~F.array_contains(F.col("_frequent"), _key(x))), "\n")
-    enough = F.length(kept) >= (1 - max_page_share) * F.length(text_col)
-    text = F.when(F.col("_frequent").isNotNull() & enough, kept).otherwise(F.col(text_col))
+    text = F.when(F.col("_frequent").isNotNull() & kept.rlike(r"[^ \n]"), kept).otherwise(F.col(text_col))
     return joined.withColumn(text_col, text).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
