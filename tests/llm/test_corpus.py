@@ -73,6 +73,13 @@ def test_near_duplicates_and_fingerprints(spark):
     assert simhash.near_duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_one_row_of_each_group_stays_without_unique_ids(spark):
+    rows = [(1, prose(1, 60)), (1, prose(1, 60)), (2, prose(1, 60)), (None, prose(1, 60)), (None, prose(2, 60)), (None, prose(2, 60))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = simhash.drop_near_duplicates(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, prose(1, 60)), (None, prose(2, 60))]
+
+
 def test_mix_meets_its_targets(spark):
     pick = random.Random(3)
     sources = [pick.choice(["a", "b", "b", "c", "d", None]) for _ in range(400)]

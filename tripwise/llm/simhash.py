@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.llm.components import connected_components
@@ -53,14 +53,14 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(votes * 2 > len(firsts), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows ``(id, fp)``: the 64-bit fingerprint of every text as a signed long."""
+def fingerprint_column(text_col: str, shingle_words: int) -> Column:
+    """The 64-bit fingerprint of every text as a signed long."""
 
     @F.pandas_udf("long")
     def hashed(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64).view(np.int64))
 
-    return docs.select(F.col(id_col).alias("id"), hashed(text_col).alias("fp"))
+    return hashed(text_col)
 
 
 def _syndrome(flips: tuple[int, ...]) -> int:
@@ -106,6 +106,15 @@ def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     return homes.join(copies, (homes["half"] == copies["half"]) & (homes["anchor"] == copies["anchor"]) & near).select("a", "b")
 
 
+def with_group_minimum(prints: DataFrame, value: Column, max_bits: int) -> DataFrame:
+    """Adds ``first`` to rows with a fingerprint ``fp``: the smallest ``value`` of their near-duplicate group."""
+    distinct = stored(prints.groupBy("fp").agg(F.min(value).alias("first_of_print")), "distinct-fingerprints")
+    roots = connected_components(close_pairs(distinct.select("fp"), max_bits)).toDF("fp", "root")
+    rooted = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    smallest = rooted.groupBy("root").agg(F.min("first_of_print").alias("first"))
+    return prints.join(rooted.join(smallest, "root").select("fp", "first"), "fp")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -117,23 +126,26 @@ def near_duplicate_groups(
     joins a group but is never its ``component_id`` unless all its ids are null. An empty
     table gives no rows. Other columns are ignored, whatever their names.
     """
-    prints = stored(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
-    distinct = stored(prints.groupBy("fp").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
-    roots = connected_components(close_pairs(distinct.select("fp"), max_bits)).toDF("fp", "root")
-    rooted = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_print = rooted.join(smallest, "root").select("fp", "component_id")
-    return prints.join(of_print, "fp").select(F.col("id").alias(id_col), "fp", "component_id")
+    prints = stored(docs.select(F.col(id_col).alias("id"), fingerprint_column(text_col, shingle_words).alias("fp")), "fingerprints")
+    grouped = with_group_minimum(prints, F.col("id"), max_bits)
+    return grouped.select(F.col("id").alias(id_col), "fp", F.col("first").alias("component_id"))
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group, all columns intact.
+    """Keeps one row of each near-duplicate group, all columns intact.
 
-    Rows with a null id are kept, as nothing tells which of them to prefer.
+    It is the row with the smallest id, or any one of them if that id is repeated. Rows with
+    a null id stay only if their whole group has none. Rows are told apart by a key that is
+    stored with them, since ids may be null or repeated.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped")).distinct()
-    dropped = stored(dropped, "near-duplicates")
-    return docs.join(broadcast_if_small(dropped), docs[id_col] == F.col("_dropped"), "left_anti")
+    keyed = docs.select(
+        F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
+        fingerprint_column(text_col, shingle_words).alias("fp"),
+    )
+    keyed = stored(keyed, "fingerprinted-documents")
+    order = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
+    grouped = with_group_minimum(keyed.select("id", "row", "fp"), order, max_bits)
+    dropped = stored(grouped.where(F.col("row") != F.col("first.row")).select("row"), "near-duplicates")
+    return keyed.join(broadcast_if_small(dropped), "row", "left_anti").select("doc.*")
