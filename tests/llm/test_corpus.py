@@ -209,6 +209,13 @@ def test_urls_follow_the_longest_rule_and_their_template(spark):
     assert urls.judge_urls(frame.limit(0), rules).count() == 0
 
 
+def test_a_small_blocked_branch_does_not_block_its_neighbours(spark):
+    parts = ["de"] * 40 + ["fr"] * 30 + ["es"] * 30 + ["en"] * 900
+    frame = spark.createDataFrame([(i, f"http://example.com/{part}/{i}") for i, part in enumerate(parts)], "page_id long, url string")
+    found = urls.judge_urls(frame, {"example.com/de/": "block"}).where("verdict = 'block'").collect()
+    assert sorted(r["page_id"] for r in found) == list(range(40))
+
+
 def test_boilerplate_lines_go_and_copies_stay(spark):
     menu, copy = "home | about", "\n".join(prose(i, 9) for i in range(90, 96))
     texts = [f"{menu}\n{prose(i, 30)}\n\n{prose(i + 500, 9)}" for i in range(30)] + [copy] * 10 + [None, ""]

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tripwise.llm.lineage import stored
 
+# Merged path parts that a template spells out, which bounds its length.
+NAMED_PARTS = 20
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -41,8 +43,10 @@ def path_templates(pages: DataFrame, depth: int, min_pages: int, min_share: floa
     """Adds ``template`` to pages with ``host``, ``path`` and ``label`` (1 blocked, 0 allowed, or null).
 
     A path part stays when at least ``min_pages`` pages and ``min_share`` of its branch have
-    it, so at most ``1 / min_share`` parts remain side by side. Parts below ``depth`` levels
-    share one ending. Each level reads counts per part, summed within tasks first.
+    it, or when rules judge ``min_pages`` of its pages: the wildcard would carry their verdict
+    over to parts that no rule judges. Merged parts are named by the first ``NAMED_PARTS`` of
+    them and the number of others. Parts below ``depth`` levels share one ending. Each level
+    reads counts per part, summed within tasks first.
     """
     parts = F.filter(F.split("path", "/"), lambda x: x != "")
     state = pages.withColumn("parts", parts).withColumn("template", F.lit(""))
@@ -52,7 +56,9 @@ def path_templates(pages: DataFrame, depth: int, min_pages: int, min_share: floa
             F.count("*").alias("n"), F.count("label").alias("judged"), F.sum(F.coalesce("label", F.lit(0))).alias("blocked")
         )
         branch = counts.groupBy("host", "template").agg(F.sum("n").alias("all"))
-        fixed = counts.join(branch, ["host", "template"]).where((F.col("n") >= min_pages) & (F.col("n") >= min_share * F.col("all")))
+        fixed = counts.join(branch, ["host", "template"]).where(
+            (F.col("judged") >= min_pages) | (F.col("n") >= min_pages) & (F.col("n") >= min_share * F.col("all"))
+        )
         side = Window.partitionBy("host", "template").orderBy(F.col("blocked") / F.col("n"), F.col("judged") / F.col("n"), "part")
         apart = F.lit(False)
         for count in ("blocked", "judged"):
@@ -61,7 +67,9 @@ def path_templates(pages: DataFrame, depth: int, min_pages: int, min_share: floa
             apart |= F.abs(here / n - there / m) > z * F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / m))
         marked = fixed.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
         group = marked.withColumn("group", F.sum("apart").over(side)).groupBy("host", "template", "group").agg(F.array_sort(F.collect_list("part")).alias("merged"))
-        names = group.select("host", "template", F.explode("merged").alias("part"), F.array_join("merged", "|").alias("name"))
+        more = F.when(F.size("merged") > NAMED_PARTS, F.concat(F.lit("|+"), F.size("merged") - NAMED_PARTS)).otherwise("")
+        label = F.concat(F.array_join(F.slice("merged", 1, NAMED_PARTS), "|"), more)
+        names = group.select("host", "template", F.explode("merged").alias("part"), label.alias("name"))
         name = F.when(F.col("part").isNull(), F.lit("")).otherwise(F.concat(F.lit("/"), F.coalesce("name", F.lit("*"))))
         state = state.join(names, ["host", "template", "part"], "left").withColumn("template", F.concat("template", name)).drop("part", "name")
     deeper = F.when(F.size("parts") > depth, "/**").otherwise("")
