@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm import chat, lines, mixing, phrases, simhash, substrings, tokens, toxicity, urls, vectors
+from tripwise.llm import chat, lines, mixing, periods, phrases, quality, simhash, substrings, tokens, toxicity, urls, vectors, whitening
 from tripwise.sources.tables import read_table
 
 
@@ -77,3 +77,29 @@ def repeated_byte_strings(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2(kept, 256).alias("kept_sha256"),
     )
+
+
+def periodic_word_runs(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: their number, the most repeated one, and digests.
+
+    ``runs_sha256`` covers a line ``start,length,period`` for every run, ``collapsed_sha256`` the
+    text with each run cut to its first period.
+    """
+    docs = periods.with_periodic_runs(docs.select("doc_id", "text"), min_length=24, min_periods=3)
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    top = docs.withColumn("top", periods.most_repeated(F.col("runs")))
+    return top.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("top.length * 1000 div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def quality_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones outside a held-out third."""
+    return quality.quality_scores(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first four whitened components of every stored vector."""
+    return whitening.whiten(read_table(spark, root, "embeddings"), components=4, steps=256)
