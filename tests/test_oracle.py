@@ -82,7 +82,12 @@ CASES = [
     ("zone_lookup_history", zones.zone_lookup_history, zones.ZONE_LOOKUP_HISTORY_SQL),
     ("conform_drifting_files", redelivery.conform_drifting_files, redelivery.CONFORM_DRIFTING_FILES_SQL),
     ("replace_redelivered_months", redelivery.replace_redelivered_months, redelivery.REPLACE_REDELIVERED_MONTHS_SQL),
+    ("refresh_hourly_flows", redelivery.refresh_hourly_flows, redelivery.REFRESH_HOURLY_FLOWS_SQL),
+    ("column_drift_by_month", redelivery.column_drift_by_month, redelivery.COLUMN_DRIFT_BY_MONTH_SQL),
     ("tip_study_report", study.tip_study_report, study.TIP_STUDY_REPORT_SQL),
+    ("area_tips_like_for_like", study.area_tips_like_for_like, study.AREA_TIPS_LIKE_FOR_LIKE_SQL),
+    ("tip_by_route_pace", study.tip_by_route_pace, study.TIP_BY_ROUTE_PACE_SQL),
+    ("tip_by_land_use_at_ride_time", study.tip_by_land_use_at_ride_time, study.TIP_BY_LAND_USE_AT_RIDE_TIME_SQL),
     ("stream_clean_months", streaming.stream_clean_months, streaming.STREAM_CLEAN_MONTHS_SQL),
     ("stream_text_lines_ingest", streaming.stream_text_lines_ingest, streaming.STREAM_TEXT_LINES_INGEST_SQL),
     ("stream_hourly_tip_speed", streaming.stream_hourly_tip_speed, streaming.STREAM_HOURLY_TIP_SPEED_SQL),

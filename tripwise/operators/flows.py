@@ -15,6 +15,23 @@ def od_cells(trips: DataFrame) -> DataFrame:
     )
 
 
+def monthly_od_sums(trips: DataFrame) -> DataFrame:
+    """Ride count and tip total per delivery month and (pickup hour, origin, destination).
+
+    Unlike means, these can be added up over any choice of months.
+    """
+    return trips.groupBy("file_month", hour_of_day().alias("pickup_hour"), "PULocationID", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("count"), F.sum("tip_amount").alias("tip_total")
+    )
+
+
+def od_cells_of_months(sums: DataFrame) -> DataFrame:
+    """The cells of ``od_cells`` from the sums of all their months."""
+    return sums.groupBy("pickup_hour", "PULocationID", "DOLocationID").agg(
+        F.sum("count").alias("count"), F.try_divide(F.sum("tip_total"), F.sum("count")).alias("avg_tip")
+    )
+
+
 def od_by_origin(cells: DataFrame, weighted: bool = False) -> DataFrame:
     """Rolls cells up to origins; cells with a null id are dropped.
 

@@ -50,34 +50,35 @@ def active_rides(trips: DataFrame) -> DataFrame:
     """Rides on the road per hour of day, counting every clock hour a ride spans once.
 
     A ride covering H clock hours adds H div 24 to every hour of day and one more to
-    the H mod 24 hours from its pickup hour on, so each ride expands to at most 24
-    (hour, weight) rows however long it lasts. Rides ending before they start are
-    left out.
+    the H mod 24 hours from its pickup hour on. Rides are first counted by pickup hour and H,
+    and each of these few classes then expands to at most 24 (hour, weight) rows. Rides
+    ending before they start are left out.
     """
     pu_h = F.floor(F.unix_timestamp(PICKUP) / 3600)
     do_h = F.floor(F.unix_timestamp(DROPOFF) / 3600)
     spanned = (do_h - pu_h + 1).cast("bigint")
     rides = trips.where(F.col(DROPOFF) >= F.col(PICKUP)).select(
         hour_of_day().alias("h0"), spanned.alias("n")
-    )
+    ).groupBy("h0", "n").agg(F.count(F.lit(1)).alias("rides"))
     offsets = F.sequence(F.lit(0).cast("bigint"), F.least(F.col("n"), F.lit(24)) - 1)
-    expanded = rides.select("h0", "n", F.explode(offsets).alias("i"))
+    expanded = rides.select("h0", "n", "rides", F.explode(offsets).alias("i"))
     weight = F.floor(F.col("n") / 24) + F.when(F.col("i") < F.col("n") % 24, 1).otherwise(0)
     hours = ((F.col("h0") + F.col("i")) % 24).cast("int")
-    out = expanded.groupBy(hours.alias("hours")).agg(F.sum(weight).cast("bigint").alias("active_rides"))
+    out = expanded.groupBy(hours.alias("hours")).agg(F.sum(weight * F.col("rides")).cast("bigint").alias("active_rides"))
     return out.where(F.col("active_rides") > 0)
 
 
 def active_rides_stepped_hours(trips: DataFrame) -> DataFrame:
     """Hour expansion from pickup hour p to drop-off hour q minus one, counting down when p > q - 1.
 
-    Each ride yields at most 25 integers (23 down to -1 is the longest), so the
-    expansion is bounded.
+    Rides are counted by their two hours first, so only these classes expand, each to at
+    most 25 integers (23 down to -1 is the longest).
     """
-    p, q = hour_of_day(PICKUP), hour_of_day(DROPOFF)
+    classes = trips.groupBy(hour_of_day(PICKUP).alias("p"), hour_of_day(DROPOFF).alias("q")).agg(F.count(F.lit(1)).alias("rides"))
+    p, q = F.col("p"), F.col("q")
     step = F.when(p <= q - 1, F.lit(1)).otherwise(F.lit(-1))
     hours = F.explode(F.sequence(p, q - 1, step)).alias("hours")
-    return trips.select(hours).groupBy("hours").agg(F.count(F.lit(1)).alias("active_rides"))
+    return classes.select("rides", hours).groupBy("hours").agg(F.sum("rides").alias("active_rides"))
 
 
 def relative_activity(active: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwise.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips, cleaning_loss, rejected_trips
-from tripwise.plans.common import CLEANED_TRIPS_SQL, exists, trips
+from tripwise.plans.common import CLEANED_TRIPS_SQL, trips
 from tripwise.schema import TRIP_RECORD_SCHEMA
 from tripwise.sources.sinks import read_monthly, write_monthly
-from tripwise.sources.workspace import work_folder
+from tripwise.sources.workspace import new_folder, work_folder
 
 QUARANTINE_SCHEMA = T.StructType(list(TRIP_RECORD_SCHEMA.fields) + [T.StructField("reject_reason", T.StringType())])
 
@@ -30,7 +30,7 @@ def clean_trip_months(
 
     Rerunning (all months or the ones listed) replaces just those months.
     """
-    out = out or work_folder(spark, "clean_trip_months", root)
+    out = out or new_folder(spark, "clean_trip_months", root)
     write_monthly(clean_trips(_months(trips(spark, root), months), rules), out, months)
     return read_monthly(spark, out, TRIP_RECORD_SCHEMA)
 
@@ -39,7 +39,7 @@ def trip_rejection_quarantine(
     spark: SparkSession, root: str, out: str | None = None, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """Stores the rows cleaning removes, each tagged with the first rule broken, apart from the cleaned store."""
-    out = out or work_folder(spark, "trip_rejection_quarantine", root)
+    out = out or new_folder(spark, "trip_rejection_quarantine", root)
     write_monthly(rejected_trips(trips(spark, root), rules), out)
     return read_monthly(spark, out, QUARANTINE_SCHEMA)
 
@@ -53,17 +53,31 @@ def _month_folder(store: str, month) -> str:
     return f"{store}/file_month={month.isoformat()}"
 
 
-# Column of the incremental store with the number of rows that the month's delivery had.
-DELIVERED_ROWS = "_delivered_rows"
+# Table inside the incremental store with one row per finished load of a month. Readers of the
+# store pass over it, since its name starts with an underscore.
+FINISHED = "_finished"
+FINISHED_SCHEMA = "file_month date, delivered string, finished_at timestamp"
 
 
-def _loaded_rows(spark: SparkSession, store: str) -> dict:
-    """Delivered rows per month of the store at the time it was loaded; none without a store."""
+def delivered_content(rows: DataFrame) -> DataFrame:
+    """Rows ``(file_month, delivered)``: the number of rows and a sum of hashes of all their values.
+
+    Equal rows in any order give the same text; a changed, added or missing row gives another.
+    """
+    # A hash skips nulls, so it also takes where they stand.
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in rows.columns])
+    total = F.sum(F.xxhash64(nulls, *rows.columns).cast("decimal(38,0)"))
+    content = F.concat_ws(":", F.count(F.lit(1)).cast("string"), total.cast("string"))
+    return rows.groupBy("file_month").agg(content.alias("delivered"))
+
+
+def _finished_loads(spark: SparkSession, store: str) -> dict:
+    """What each month's delivery held when its load was last finished; none without a store."""
     try:
-        stored = spark.read.schema(f"{DELIVERED_ROWS} bigint, file_month date").parquet(store)
+        finished = spark.read.schema(FINISHED_SCHEMA).parquet(f"{store}/{FINISHED}")
     except AnalysisException:
         return {}
-    return dict(stored.groupBy("file_month").agg(F.max(DELIVERED_ROWS)).collect())
+    return dict(finished.groupBy("file_month").agg(F.max_by("delivered", "finished_at")).collect())
 
 
 def incremental_month_load(
@@ -75,29 +89,26 @@ def incremental_month_load(
 ) -> DataFrame:
     """Fills a cleaned store one delivery month at a time, in ascending order.
 
-    Each month is written whole into its own folder; the commit marker of that write
-    records the month as finished. After a stop, finished months are skipped and an
-    unfinished one is written again from scratch (its folder is overwritten), so the
-    store never holds a row twice. Beside its rows a month stores how many rows its delivery
-    had; when that number changes, the month is loaded again whole. ``stop_after`` ends the run after that many months
-    were loaded, as a planned stop. Returns the store's content.
+    Each month is written whole into its own folder and then recorded as finished, with a
+    fingerprint of its delivery. After a stop, finished months are skipped and an unfinished
+    one is written again from scratch, so the store never holds a row twice. A month whose
+    delivery changed in any value is loaded again, and a month without a clean row is finished
+    too. ``stop_after`` ends the run after that many months were loaded, as a planned stop.
+    Returns the store's content.
     """
     store = out or work_folder(spark, "incremental_month_load", root)
     source = trips(spark, root)
     # One value per delivery month: the loop itself is the schedule, so the list is driver-side.
-    months = sorted(tuple(r) for r in source.groupBy("file_month").count().collect())
-    loaded_rows = _loaded_rows(spark, store)
-    loaded = 0
-    for month, delivered in months:
-        folder = _month_folder(store, month)
-        if loaded_rows.get(month) == delivered and exists(spark, f"{folder}/_SUCCESS"):
-            continue
-        if stop_after is not None and loaded >= stop_after:
-            break
+    months = sorted(tuple(r) for r in delivered_content(source).collect())
+    finished = _finished_loads(spark, store)
+    waiting = [(month, delivered) for month, delivered in months if finished.get(month) != delivered]
+    for month, delivered in waiting[:stop_after]:
         rows = clean_trips(source.where(F.col("file_month") == F.lit(month)), rules).drop("file_month")
-        rows = rows.withColumn(DELIVERED_ROWS, F.lit(delivered))
-        rows.write.mode("overwrite").parquet(folder)
-        loaded += 1
+        rows.write.mode("overwrite").parquet(_month_folder(store, month))
+        done = spark.range(1).select(
+            F.lit(month).alias("file_month"), F.lit(delivered).alias("delivered"), F.current_timestamp().alias("finished_at")
+        )
+        done.write.mode("append").parquet(f"{store}/{FINISHED}")
     if not months:
         return spark.createDataFrame([], TRIP_RECORD_SCHEMA)
     return read_monthly(spark, store, TRIP_RECORD_SCHEMA)

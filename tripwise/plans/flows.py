@@ -11,7 +11,7 @@ from tripwise.operators.trips import attach_label
 from tripwise.plans.common import CLEANED_TRIPS_SQL, ZONE_LOOKUP_CTES_SQL, cleaned_trips, zones
 from tripwise.plans.zones import zone_lookup
 from tripwise.sources.sinks import write_single_csv
-from tripwise.sources.workspace import work_folder
+from tripwise.sources.workspace import new_folder
 
 OD_SCHEMA = T.StructType(
     [
@@ -34,7 +34,7 @@ def broadcast_shapes(records: DataFrame, max_points: int = MAX_SHAPE_POINTS) ->
 
 def od_hourly_flows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Hourly OD cells written as one headerless CSV file (overwritten), then read back."""
-    out = out or work_folder(spark, "od_hourly_flows", root)
+    out = out or new_folder(spark, "od_hourly_flows", root)
     write_single_csv(flows.od_cells(cleaned_trips(spark, root)), out)
     return spark.read.schema(OD_SCHEMA).csv(out)
 

@@ -14,7 +14,7 @@ from tripwise.schema import CONFORMED_SCHEMA, TEXT_MONTH_SCHEMA, TRIP_COLUMNS
 from tripwise.sources import text_delivery as text
 from tripwise.sources.sinks import read_monthly, write_monthly
 from tripwise.sources.tables import LEGACY_TRIPS, TRIP_LINES, TRIP_RECORDS, read_table
-from tripwise.sources.workspace import work_folder
+from tripwise.sources.workspace import new_folder
 
 INVENTORY_SCHEMA = T.StructType(
     [
@@ -33,7 +33,7 @@ def text_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def convert_text_months(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stores the CSV text delivery as one all-text columnar folder per delivery month."""
-    out = out or work_folder(spark, "convert_text_months", root)
+    out = out or new_folder(spark, "convert_text_months", root)
     write_monthly(text.raw_fields(text.data_lines(text_lines(spark, root))), out)
     return read_monthly(spark, out, TEXT_MONTH_SCHEMA)
 
@@ -99,7 +99,8 @@ def conform_legacy(legacy: DataFrame) -> DataFrame:
     Timestamps must read ``YYYY-MM-DD HH:MM:SS`` and payment names one of the four known
     ones, in any case; anything else is null, as are columns that did not exist then.
     """
-    renamed = project_rename(legacy, LEGACY_COLUMNS)
+    present = {c.lower(): c for c in legacy.columns}
+    renamed = project_rename(legacy, {present[old.lower()]: new for old, new in LEGACY_COLUMNS.items() if old.lower() in present})
     code = F.lit(None).cast("bigint")
     name = F.lower(F.trim("payment_type"))
     for payment, number in LEGACY_PAYMENTS.items():
@@ -110,7 +111,7 @@ def conform_legacy(legacy: DataFrame) -> DataFrame:
 
 def legacy_trip_conform(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The 2009-2010 rides typed like the later ones and stored by delivery month."""
-    out = out or work_folder(spark, "legacy_trip_conform", root)
+    out = out or new_folder(spark, "legacy_trip_conform", root)
     write_monthly(conform_legacy(read_table(spark, root, LEGACY_TRIPS)), out)
     return read_monthly(spark, out, CONFORMED_SCHEMA)
 
@@ -157,7 +158,7 @@ def conformed_union(records: DataFrame, typed_text: DataFrame) -> DataFrame:
 
 def conform_trip_schema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Both 2011-2023 deliveries in one 20-column schema, stored by delivery month."""
-    out = out or work_folder(spark, "conform_trip_schema", root)
+    out = out or new_folder(spark, "conform_trip_schema", root)
     typed_text = text.typed_fields(text.data_lines(text_lines(spark, root)))
     write_monthly(conformed_union(trips(spark, root), typed_text), out)
     return read_monthly(spark, out, CONFORMED_SCHEMA)
@@ -177,7 +178,7 @@ def prepare_trips(
     only the months it holds, and each is committed atomically, so a rerun (after a
     stop, or for the listed ``months`` only) leaves each month's rows exactly once.
     """
-    out = out or work_folder(spark, "prepare_trips", root)
+    out = out or new_folder(spark, "prepare_trips", root)
     raw_text = text.raw_fields(text.data_lines(text_lines(spark, root)))
     records = trips(spark, root)
     if months is not None:

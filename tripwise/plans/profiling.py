@@ -12,7 +12,7 @@ from tripwise.plans.common import CLEANED_TRIPS_SQL, PAYMENT_LABEL_SQL, RIDE_MIN
 from tripwise.sources.sinks import read_report, write_report
 from tripwise.sources.tables import LEGACY_TRIPS, TRIP_LINES, read_table
 from tripwise.sources.text_delivery import data_lines, tip_field
-from tripwise.sources.workspace import work_folder
+from tripwise.sources.workspace import new_folder
 
 
 def trip_row_count(spark: SparkSession, root: str) -> DataFrame:
@@ -42,19 +42,19 @@ def _report(spark: SparkSession, df: DataFrame, out: str, sep: str = ",") -> Dat
 
 def distance_histogram(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rows per whole mile, saved as a CSV report with a header."""
-    out = out or work_folder(spark, "distance_histogram", root)
+    out = out or new_folder(spark, "distance_histogram", root)
     return _report(spark, profile.distance_histogram(trips(spark, root)), out)
 
 
 def duration_histogram(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rows per whole minute of duration (negatives included), saved as a CSV report."""
-    out = out or work_folder(spark, "duration_histogram", root)
+    out = out or new_folder(spark, "duration_histogram", root)
     return _report(spark, profile.duration_histogram(trips(spark, root)), out)
 
 
 def tip_histogram(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rows per whole dollar of tip, saved as a CSV report."""
-    out = out or work_folder(spark, "tip_histogram", root)
+    out = out or new_folder(spark, "tip_histogram", root)
     return _report(spark, profile.tip_histogram(trips(spark, root)), out)
 
 
@@ -162,7 +162,7 @@ def raw_tips_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def yearly_tip_profile(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Tip profile per delivery year, 2009-2023, saved as a space-separated report."""
-    out = out or work_folder(spark, "yearly_tip_profile", root)
+    out = out or new_folder(spark, "yearly_tip_profile", root)
     return _report(spark, profile.yearly_tip_profile(raw_tips_by_year(spark, root)), out, sep=" ")
 
 

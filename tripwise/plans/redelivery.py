@@ -1,18 +1,31 @@
-"""Corrected monthly files: typed by their own headers and put into the cleaned trip store."""
+"""Corrected monthly files: checked, typed by their own headers and put into the stores that hold their months."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripwise.functions.text import file_month_from_name
+from tripwise.operators import flows
 from tripwise.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
 from tripwise.plans.ingest import PREPARE_TRIPS_SQL, prepare_trips, typed_field_sql
 from tripwise.schema import CONFORMED_SCHEMA, TRIP_COLUMNS
 from tripwise.sources.sinks import read_monthly, write_monthly
 from tripwise.sources.tables import REDELIVERED_LINES, read_table
-from tripwise.sources.text_delivery import typed_by_own_header
-from tripwise.sources.workspace import work_folder
+from tripwise.sources.text_delivery import column_drift, typed_by_own_header
+from tripwise.sources.workspace import new_folder
+
+FLOW_STORE_SCHEMA = T.StructType(
+    [
+        T.StructField("pickup_hour", T.IntegerType()),
+        T.StructField("PULocationID", T.LongType()),
+        T.StructField("DOLocationID", T.LongType()),
+        T.StructField("count", T.LongType()),
+        T.StructField("tip_total", T.DoubleType()),
+        T.StructField("file_month", T.DateType()),
+    ]
+)
 
 
 def conform_drifting_files(spark: SparkSession, root: str) -> DataFrame:
@@ -20,8 +33,16 @@ def conform_drifting_files(spark: SparkSession, root: str) -> DataFrame:
     return typed_by_own_header(read_table(spark, root, REDELIVERED_LINES))
 
 
-def replace_months(store: str, lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
-    """Replaces in the trip store every month that ``lines`` redeliver, and no other.
+def column_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Columns that each month of the redelivered files adds, drops or renames against the month before.
+
+    Only the header lines are split, so a changed layout shows before any data is loaded.
+    """
+    return column_drift(read_table(spark, root, REDELIVERED_LINES))
+
+
+def replace_months(store: str, lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> list[str]:
+    """Replaces in the trip store every month that ``lines`` redeliver, and no other; returns these months.
 
     A redelivered month takes the cleaned rows of all its files, so one without such rows
     ends up empty. Applying the same files again, also after a stop, leaves the same store.
@@ -31,6 +52,31 @@ def replace_months(store: str, lines: DataFrame, rules: CleaningRules = DEFAULT_
     months = sorted(row[0] for row in found if row[0])
     corrected = clean_trips(typed_by_own_header(lines), rules).select(*CONFORMED_SCHEMA.fieldNames())
     write_monthly(corrected, store, months)
+    return months
+
+
+def update_flows(trips: DataFrame, flow_store: str, months: list[str] | None = None) -> None:
+    """Counts the flows of the given delivery months, or of all, anew and puts them into the flow store.
+
+    Where ``trips`` are stored by month, only the folders of these months are read.
+    """
+    if months is not None:
+        trips = trips.where(F.col("file_month").isin([F.lit(m).cast("date") for m in months]))
+    write_monthly(flows.monthly_od_sums(trips), flow_store, months)
+
+
+def refresh_hourly_flows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Whole update job: stores the hourly flows per delivery month, then recounts only the redelivered months.
+
+    To bring stores up to date that exist already, call ``replace_months`` and ``update_flows``
+    with their folders.
+    """
+    out = out or new_folder(spark, "refresh_hourly_flows", root)
+    trips = prepare_trips(spark, root, out)
+    update_flows(trips, f"{out}/flows")
+    months = replace_months(f"{out}/trips", read_table(spark, root, REDELIVERED_LINES))
+    update_flows(read_monthly(spark, f"{out}/trips", CONFORMED_SCHEMA), f"{out}/flows", months)
+    return flows.od_cells_of_months(read_monthly(spark, f"{out}/flows", FLOW_STORE_SCHEMA))
 
 
 def replace_redelivered_months(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -38,7 +84,7 @@ def replace_redelivered_months(spark: SparkSession, root: str, out: str | None =
 
     To correct a store that exists already, call ``replace_months`` with its folder.
     """
-    out = out or work_folder(spark, "replace_redelivered_months", root)
+    out = out or new_folder(spark, "replace_redelivered_months", root)
     prepare_trips(spark, root, out)
     replace_months(f"{out}/trips", read_table(spark, root, REDELIVERED_LINES))
     return read_monthly(spark, f"{out}/trips", CONFORMED_SCHEMA)
@@ -75,3 +121,25 @@ SELECT {", ".join(TRIP_COLUMNS)}, file_month FROM corrected
 WHERE tip_amount BETWEEN 0 AND 100 AND trip_distance BETWEEN 0 AND 85
   AND tpep_pickup_datetime >= file_month - INTERVAL 1 MONTH AND tpep_pickup_datetime < file_month + INTERVAL 2 MONTH
   AND tpep_dropoff_datetime >= file_month - INTERVAL 1 MONTH AND tpep_dropoff_datetime < file_month + INTERVAL 2 MONTH"""
+
+REFRESH_HOURLY_FLOWS_SQL = f"""
+SELECT hour(tpep_pickup_datetime) AS pickup_hour, PULocationID, DOLocationID, count(*) AS count, avg(tip_amount) AS avg_tip
+FROM ({REPLACE_REDELIVERED_MONTHS_SQL}) GROUP BY 1, 2, 3"""
+
+COLUMN_DRIFT_BY_MONTH_SQL = """
+WITH headers AS (
+  SELECT CAST(regexp_extract(file_name, 'yellow_tripdata_([0-9]{4}-[0-9]{2})', 1) || '-01' AS DATE) AS file_month,
+         unnest(string_split(regexp_replace(line, '\r$', ''), ',')) AS name
+  FROM redelivered_lines WHERE line_no = 1),
+columns AS (
+  SELECT file_month, CASE WHEN lower(trim(name)) = 'tip_amt' THEN 'tip_amount' ELSE lower(trim(name)) END AS column_name, min(name) AS written
+  FROM headers GROUP BY ALL),
+months AS (SELECT file_month, lag(file_month) OVER (ORDER BY file_month) AS earlier FROM (SELECT DISTINCT file_month FROM headers)),
+keys AS (
+  SELECT m.file_month, m.earlier, c.column_name FROM months m JOIN columns c ON c.file_month IN (m.file_month, m.earlier)
+  GROUP BY ALL)
+SELECT k.file_month, k.column_name, now.written,
+       CASE WHEN k.earlier IS NULL THEN NULL WHEN now.written IS NULL THEN 'dropped' WHEN past.written IS NULL THEN 'added'
+            WHEN now.written <> past.written THEN 'renamed' ELSE 'same' END AS change
+FROM keys k LEFT JOIN columns now ON now.file_month = k.file_month AND now.column_name = k.column_name
+LEFT JOIN columns past ON past.file_month = k.earlier AND past.column_name = k.column_name"""

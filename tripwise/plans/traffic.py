@@ -9,12 +9,12 @@ from tripwise.operators.trips import attach_label
 from tripwise.plans.common import CLEANED_TRIPS_SQL, SPEED_SQL, ZONE_LOOKUP_CTES_SQL, cleaned_trips
 from tripwise.plans.zones import zone_lookup
 from tripwise.sources.sinks import read_report, write_report
-from tripwise.sources.workspace import work_folder
+from tripwise.sources.workspace import new_folder
 
 
 def hourly_tip_and_speed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Mean tip and mean speed per pickup hour, saved as a CSV report with a header."""
-    out = out or work_folder(spark, "hourly_tip_and_speed", root)
+    out = out or new_folder(spark, "hourly_tip_and_speed", root)
     result = traffic.hourly_tip_and_speed(cleaned_trips(spark, root))
     write_report(result, out)
     return read_report(spark, out, result.schema)

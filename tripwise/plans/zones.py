@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import threading
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +22,10 @@ from tripwise.plans.common import (
     zone_votes_sql,
     zones,
 )
+from tripwise.sources.listing import list_files
 from tripwise.sources.sinks import write_table
-from tripwise.sources.tables import LOT_RELEASES, read_table
-from tripwise.sources.workspace import work_folder
+from tripwise.sources.tables import BUILDING_LOTS, LOT_RELEASES, TAXI_ZONES, read_table, table_path
+from tripwise.sources.workspace import new_folder, work_folder
 
 
 def located_buildings(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +80,7 @@ def build_zone_lookup(spark: SparkSession, root: str, out: str | None = None, ce
     Without ``out`` each build takes a new folder, so queries that wait to read an earlier
     one keep their files.
     """
-    out = out or f"{work_folder(spark, 'zone_lookup', root)}/build-{uuid.uuid4().hex}"
+    out = out or new_folder(spark, "zone_lookup", root)
     write_zone_lookup(spark, root, out, cell_size)
     return spark.read.schema(LOOKUP_SCHEMA).parquet(out)
 
@@ -95,7 +95,7 @@ def zone_lookup_history(spark: SparkSession, root: str, out: str | None = None,
 
     The lookups of all releases are stored as one table, in a new folder unless ``out`` is given.
     """
-    out = out or f"{work_folder(spark, 'zone_lookup_history', root)}/build-{uuid.uuid4().hex}"
+    out = out or new_folder(spark, "zone_lookup_history", root)
     lookups = landuse.zone_lookup_by_release(read_table(spark, root, LOT_RELEASES), zones(spark, root), cell_size)
     write_table(lookups.coalesce(1), out)
     return landuse.with_previous_label(spark.read.schema(lookups.schema).parquet(out))
@@ -108,10 +108,10 @@ _LOOKUP_BUILD = threading.Lock()
 
 
 def _source_stamp(spark: SparkSession, root: str) -> str:
-    """Fingerprint of the zone and building files: their paths, sizes and change times."""
+    """Fingerprint of the zone and building files: their paths, sizes and change times, not their rows."""
     parts = []
-    for table in (zones(spark, root), buildings(spark, root)):
-        files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    for table in (TAXI_ZONES, BUILDING_LOTS):
+        files = list_files(spark, table_path(root, table))
         parts += files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
     return hashlib.sha1(repr(parts).encode()).hexdigest()[:16]
 

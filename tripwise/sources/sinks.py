@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def _stored_months(spark: SparkSession, out: str, partition: str) -> set[str]:
-    """Months that a store holds rows of, as text; none if there is no store yet."""
-    try:
-        months = spark.read.schema(f"{partition} date").parquet(out).select(F.col(partition).cast("string"))
-    except AnalysisException:
-        return set()
-    return {row[0] for row in months.distinct().collect() if row[0]}
+from tripwise.sources.listing import file_paths
 
 
 def write_monthly(df: DataFrame, out: str, months: list[str] | None = None, partition: str = "file_month") -> None:
@@ -26,14 +19,12 @@ def write_monthly(df: DataFrame, out: str, months: list[str] | None = None, part
     files; adaptive execution splits a month that holds a large share of the rows into
     several tasks instead of sending it all to one.
 
-    A replaced month for which ``df`` has no rows ends up empty: after the write, months
-    that were stored before and got no new rows are overwritten with an empty table.
+    A replaced month for which ``df`` has no rows ends up empty. Such months are told by
+    their old files, which a month with new rows no longer has, so ``df`` is computed once.
     """
     spark = df.sparkSession
     # An empty list of months replaces nothing beyond the months that ``df`` has rows of.
-    before = _stored_months(spark, out, partition) if months is None or months else set()
-    if months is not None:
-        before &= {str(m) for m in months}
+    before = set(file_paths(spark, out)) if months is None or months else set()
     (
         df.hint("rebalance", partition)
         .write.mode("overwrite")
@@ -41,12 +32,10 @@ def write_monthly(df: DataFrame, out: str, months: list[str] | None = None, part
         .partitionBy(partition)
         .parquet(out)
     )
-    if before:
-        month = F.col(partition).cast("string")
-        renewed = {row[0] for row in df.where(month.isin(*before)).select(month).distinct().collect()}
-        empty = spark.createDataFrame([], df.drop(partition).schema)
-        for gone in sorted(before - renewed):
-            empty.write.mode("overwrite").parquet(f"{out}/{partition}={gone}")
+    left = before.intersection(file_paths(spark, out)) if before else set()
+    folders = {match[1] for path in left if (match := re.search(f"/{partition}=([^/]+)/[^/]+$", path))}
+    for gone in sorted(folders if months is None else folders.intersection(map(str, months))):
+        spark.createDataFrame([], df.drop(partition).schema).write.mode("overwrite").parquet(f"{out}/{partition}={gone}")
 
 
 def read_monthly(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:

@@ -8,6 +8,7 @@ driver see the same files. Callers may always pass an explicit folder instead.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, job: str, root: str | None = None) -> str:
-    """Default output folder of a job, one per job, input root and library version."""
+    """Folder that all runs of a job share, one per job, input root and library version."""
     tag = hashlib.sha1(f"{root or ''}|{__version__}".encode()).hexdigest()[:12]
     return f"{shared_folder(spark)}/tripwise/{job}/{tag}"
+
+
+def new_folder(spark: SparkSession, job: str, root: str | None = None) -> str:
+    """A folder of its own for one run of a job, so that results of earlier runs stay readable."""
+    return f"{work_folder(spark, job, root)}/run-{uuid.uuid4().hex}"
