@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tripwise.sources.workspace import shared_folder
 
@@ -19,3 +20,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_folder(df.sparkSession)}/tripwise/corpus/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Bytes of a table that may be sent to every task.
+BROADCAST_BYTES = 64 << 20
+
+
+def broadcast_below(df: DataFrame, row_bytes: Column, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Marks a stored table for broadcast while its rows, of ``row_bytes`` each, stay within ``limit`` bytes.
+
+    Beyond it the join shuffles instead.
+    """
+    size = df.agg(F.sum(row_bytes.cast("long"))).first()[0]
+    return F.broadcast(df) if (size or 0) <= limit else df

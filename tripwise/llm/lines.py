@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.llm.lineage import stored
-from tripwise.operators.joins import broadcast_if_small
+from tripwise.llm.lineage import broadcast_below, stored
+
+# A line on more than half of at least this many pages belongs to the site, whatever else they hold.
+SURE_PAGES = 10
 
 
 def _lines(text: Column) -> Column:
@@ -17,28 +19,45 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """Rows ``(site, frequent)``: hashes of the lines that over ``max_ratio`` of a site's pages hold.
+def _length(lines: Column) -> Column:
+    return F.aggregate(lines, F.lit(0), lambda total, line: total + line["size"])
+
+
+def _by_site(lines: DataFrame) -> DataFrame:
+    """Rows ``(of, frequent)``: the hashes of ``lines(site, key)`` as one array per site, broadcast while they are few."""
+    arrays = stored(lines.groupBy("site").agg(F.collect_list("key").alias("frequent")), "frequent-lines")
+    return broadcast_below(arrays.withColumnRenamed("site", "of"), 8 * F.size("frequent") + 64)
 
-    ``pages`` has the columns ``site`` and ``text``. A line also needs ``min_pages`` pages, since
-    two pages may agree by chance, or all pages of a site that has fewer. A site has fewer
-    than (mean lines per page / ``max_ratio``) such lines, so its array stays short however
-    many pages it has. Counts are summed within each task before they are sent on.
 
-    Pages with the same set of lines are copies and count as one, so the text of a page does
-    not become boilerplate by being copied. Pages without lines do not count.
+def frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """Rows ``(of, frequent)``: hashes of the boilerplate lines of each site.
+
+    ``pages`` has the columns ``site`` and ``text``. A line is shared when over ``max_ratio`` of
+    a site's pages hold it, and ``min_pages`` of them, since two pages may agree by chance, or
+    all pages of a smaller site. A site has fewer than (mean lines per page / ``max_ratio``)
+    such lines, so its array stays short however many pages it has. Counts are summed within
+    each task before they are sent on.
+
+    The text of an article does not become boilerplate by being copied. Pages with the same set
+    of lines count as one. Near copies, which differ in a line or two, share nearly all of their
+    text; so a shared line is boilerplate only if its pages hold mostly other text on average,
+    or if it stands on over half of a site's pages, more than a group of copies would fill.
     """
-    keys = F.array_distinct(F.transform(F.filter(_lines(F.col("text")), lambda x: F.trim(x) != ""), _key))
-    contents = pages.select("site", F.array_sort(keys).alias("lines")).where(F.size("lines") > 0).distinct()
+    known = F.transform(F.filter(_lines(F.col("text")), lambda x: F.trim(x) != ""), lambda x: F.struct(_key(x).alias("key"), F.length(F.trim(x)).alias("size")))
+    contents = pages.select("site", F.array_sort(F.array_distinct(known)).alias("lines")).where(F.size("lines") > 0).distinct()
     contents = stored(contents, "page-lines")
-    totals = contents.groupBy("site").agg(F.count("*").alias("pages"))
-    held = contents.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
-    held = held.where(F.col("n") > 1).toDF("held_site", "line", "n")
+    totals = contents.groupBy("site").agg(F.count("*").alias("pages")).withColumnRenamed("site", "total_of")
+    held = contents.select("site", F.explode("lines.key").alias("key")).groupBy("site", "key").agg(F.count("*").alias("n"))
     enough = (F.col("n") > max_ratio * F.col("pages")) & (F.col("n") >= F.least(F.lit(min_pages), F.col("pages")))
-    return (
-        held.join(totals, F.col("held_site").eqNullSafe(F.col("site"))).where(enough)
-        .groupBy("site").agg(F.collect_list("line").alias("frequent"))
-    )
+    shared = held.where("n > 1").join(totals, F.col("site").eqNullSafe(F.col("total_of"))).where(enough)
+    shared = stored(shared.select("site", "key", ((F.col("n") >= SURE_PAGES) & (F.col("n") * 2 > F.col("pages"))).alias("sure")), "shared-lines")
+
+    common = F.filter("lines", lambda x: F.array_contains(F.col("frequent"), x["key"]))
+    mixed = contents.join(_by_site(shared), F.col("site").eqNullSafe(F.col("of"))).select("site", "lines", common.alias("common"))
+    own = mixed.select("site", F.explode("common.key").alias("key"), (1 - _length(F.col("common")) / _length(F.col("lines"))).alias("own"))
+    own = own.groupBy(F.col("site").alias("own_of"), F.col("key").alias("own_key")).agg(F.avg("own").alias("own"))
+    judged = shared.join(own, F.col("site").eqNullSafe(F.col("own_of")) & (F.col("key") == F.col("own_key")))
+    return _by_site(judged.where("sure OR own >= 0.5").select("site", "key"))
 
 
 def drop_site_boilerplate(
@@ -47,21 +66,22 @@ def drop_site_boilerplate(
     """``docs`` with the boilerplate lines removed from ``text_col``, all other columns intact.
 
     A line is boilerplate on a site when more than ``max_ratio`` of its pages and at least
-    ``min_pages`` hold it, or all pages of a smaller site, blanks at its ends aside. The ratio
-    is low because large sites have many sections, each with a menu and notes of its own. Pages
-    with the same set of lines count as one. Pages that hold nothing but boilerplate stay whole,
-    since such lines are all the text they have.
+    ``min_pages`` hold it, or all pages of a smaller site, blanks at its ends aside, unless these
+    pages are copies of each other (see ``frequent_lines``). The ratio is low because large sites
+    have many sections, each with a menu and notes of its own. Pages that hold nothing but
+    boilerplate stay whole, since such lines are all the text they have.
 
     Empty lines stay. Null texts stay null. Rows without a site form one site. Repeated rows
-    each keep their row. An empty table gives no rows.
+    each keep their row. Other columns may have any name. An empty table gives no rows.
     """
-    pages = docs.select(site.alias("site"), F.col(text_col).alias("text"))
-    found = stored(frequent_lines(pages, max_ratio, min_pages), "frequent-lines").toDF("_site", "_frequent")
-    joined = docs.join(broadcast_if_small(found, 10_000), site.eqNullSafe(F.col("_site")), "left")
-    lines = _lines(F.col(text_col))
-    kept = F.array_join(F.filter(lines, lambda x: ~F.array_contains(F.col("_frequent"), _key(x))), "\n")
-    text = F.when(F.col("_frequent").isNotNull() & kept.rlike(r"[^ \n]"), kept).otherwise(F.col(text_col))
-    return joined.withColumn(text_col, text).select(*(F.col(f"`{c}`") for c in docs.columns))
+    found = frequent_lines(docs.select(site.alias("site"), F.col(text_col).alias("text")), max_ratio, min_pages)
+    rows = docs.select(F.struct("*").alias("doc"), site.alias("site"), F.col(text_col).alias("text"))
+    joined = rows.join(found, F.col("site").eqNullSafe(F.col("of")), "left")
+    kept = F.array_join(F.filter(_lines(F.col("text")), lambda x: ~F.array_contains(F.col("frequent"), _key(x))), "\n")
+    text = F.when(F.col("frequent").isNotNull() & kept.rlike(r"[^ \n]"), kept).otherwise(F.col("text"))
+    return joined.select("doc", text.alias("text")).select(
+        *(F.col("text").alias(c) if c == text_col else F.col(f"doc.`{c}`") for c in docs.columns)
+    )
 
 
 def visible_lines(html: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.llm import chat, lines, mixing, periods, phrases, quality, simhash, substrings, tokens, toxicity, urls, vectors, whitening
+from tripwise.llm.lineage import stored
 from tripwise.sources.tables import read_table
 
 
@@ -38,7 +39,8 @@ def site_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     """Visible text of every web page without the lines that over a hundredth of its host's pages share."""
     pages = read_table(spark, root, "pages")
     host = F.lower(F.regexp_extract("url", r"^[^:/?#]*://([^/?#]*)", 1))
-    pages = pages.select("page_id", host.alias("host"), lines.visible_lines(F.col("html")).alias("text"))
+    # Stored once, since counting lines and removing them would each parse every page.
+    pages = stored(pages.select("page_id", host.alias("host"), lines.visible_lines(F.col("html")).alias("text")), "visible-text")
     cleaned = lines.drop_site_boilerplate(pages.withColumn("before", F.length("text")), F.col("host"), "text")
     return cleaned.select("page_id", "host", "text", (F.col("before") - F.length("text")).alias("removed_chars"))
 
