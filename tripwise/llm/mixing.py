@@ -18,7 +18,9 @@ from tripwise.operators.joins import broadcast_if_small
 
 # Documents of one source and size that are ranked together; more are split by a hash.
 GROUP_ROWS = 10_000
-NEWTON_STEPS = 60
+# Passes that may take Newton steps; later ones halve the bracket of each tilt until it is met.
+NEWTON_STEPS = 30
+ALL_STEPS = 120
 
 
 def word_count(text: Column) -> Column:
@@ -71,7 +73,7 @@ def source_tilts(classes: DataFrame, targets: DataFrame, tolerance: float = 1e-6
     state = state.select("source", "target", "source_size", F.greatest("unit", F.lit(1.0)).alias("unit"),
                          F.lit(-1e6).alias("low"), F.lit(1e6).alias("high"), F.lit(0.0).alias("tilt"))
     state = stored(state, "tilts")
-    for _ in range(NEWTON_STEPS):
+    for turn in range(ALL_STEPS):
         here = state.select(F.col("source").alias("of"), "tilt", "unit")
         size = F.col("size") / F.col("unit")
         rate = _rate(F.col("tilt"), size)
@@ -84,15 +86,15 @@ def source_tilts(classes: DataFrame, targets: DataFrame, tolerance: float = 1e-6
         joined = joined.withColumn("low", F.when(over < 0, F.col("tilt")).otherwise(F.col("low")))
         joined = joined.withColumn("high", F.when(over > 0, F.col("tilt")).otherwise(F.col("high")))
         newton = F.col("tilt") - F.try_divide(over, F.col("slope"))
-        inside = (newton > F.col("low")) & (newton < F.col("high"))
+        inside = (newton > F.col("low")) & (newton < F.col("high")) & F.lit(turn < NEWTON_STEPS)
         done = (F.abs(over) <= tolerance * F.col("target")) | (F.col("target") >= 2.0 * F.col("source_size"))
         step = F.when(done, F.col("tilt")).when(inside, newton).otherwise((F.col("low") + F.col("high")) / 2)
         joined = joined.select("source", "target", "source_size", "unit", "low", "high", step.alias("tilt"), done.alias("done"))
         joined = stored(joined, "tilts")
         state = joined.drop("done")
         if joined.where("NOT done").isEmpty():
-            break
-    return state
+            return state
+    raise ArithmeticError("the tilts of some sources do not meet their targets")
 
 
 def mixture_copies(
@@ -104,7 +106,7 @@ def mixture_copies(
     ``copies`` is 0, 1 or 2: the document's rate rounded so that the errors of a source
     cancel. Going down the sizes of a source, the running sum of rates is rounded, not each
     rate, which keeps the words taken within half of the source's longest document of the
-    target. Which documents of equal size get the extra copy depends on a hash of the id,
+    target. Which documents of equal size get the extra copy depends on a hash of id and text,
     so a rerun gives the same mix.
 
     Null texts have size 0. Documents of size 0 keep a rate of 1. Null sources form one
@@ -112,7 +114,17 @@ def mixture_copies(
     """
     if max_repeats != 2:
         raise ValueError("rates are bounded by 2 copies")
-    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
+    sized = docs.select(
+        F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("order"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")
+    )
+    return _copies(sized, weights, share, max_repeats).withColumnRenamed("id", id_col)
+
+
+def _copies(sized: DataFrame, weights: tuple[float, ...], share: float, max_repeats: int) -> DataFrame:
+    """Number of ``copies`` for rows ``(id, order, source, size)``.
+
+    ``order`` decides which rows of equal size get the extra copy; equal ones are told apart by ``id``.
+    """
     sized = stored(sized, "document-sizes")
     classes = stored(sized.groupBy("source", "size").agg(F.count("*").alias("n")), "size-classes")
     per_source = classes.groupBy("source").agg(F.sum(F.col("n") * F.col("size")).alias("source_size"))
@@ -124,9 +136,8 @@ def mixture_copies(
     parts = F.ceil(F.col("n") / GROUP_ROWS).cast("int")
     rates = tilted.select("source", "size", "source_size", "target", rate.alias("rate"), parts.alias("parts"))
     ordered = sized.join(rates, sized["source"].eqNullSafe(rates["source"]) & (sized["size"] == rates["size"]))
-    order = F.xxhash64("id")
     ordered = ordered.select(
-        "id", sized["source"], sized["size"], "source_size", "target", "rate", F.pmod(order, F.col("parts")).alias("part"), order.alias("order")
+        "id", sized["source"], sized["size"], "source_size", "target", "rate", F.pmod("order", "parts").alias("part"), "order"
     )
     ordered = stored(ordered, "document-rates")
     groups = ordered.groupBy("source", "size", "part").agg(F.count("*").alias("n"), F.first("rate").alias("rate"))
@@ -142,13 +153,21 @@ def mixture_copies(
     spread = ordered.withColumn("rank", in_group).join(groups, same)
     copies = F.floor(F.col("quota") / F.col("n")) + (F.col("rank") <= F.col("quota") % F.col("n")).cast("int")
     return spread.select(
-        F.col("id").alias(id_col), "source", "size", "source_size", "target", F.least(F.greatest(copies, F.lit(0)), F.lit(2)).cast("long").alias("copies")
+        "id", "source", "size", "source_size", "target", F.least(F.greatest(copies, F.lit(0)), F.lit(2)).cast("long").alias("copies")
     )
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
-    """The mixed table: every document as many times as it has copies, all columns intact."""
-    copies = mixture_copies(docs, id_col=id_col, text_col=text_col, source_col=source_col, **options)
-    taken = copies.where("copies > 0").groupBy(F.col(id_col).alias("_id")).agg(F.max("copies").cast("int").alias("_copies"))
-    repeated = docs.join(broadcast_if_small(stored(taken, "copies")), docs[id_col].eqNullSafe(F.col("_id")))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*(docs[c] for c in docs.columns))
+def mix_sources(
+    docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, max_repeats: int = 2,
+    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+) -> DataFrame:
+    """The mixed table: every document as many times as ``mixture_copies`` says, all columns intact.
+
+    Rows are told apart by a key that is stored with them, since ids may be null or repeated.
+    """
+    keyed = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "keyed-documents")
+    doc = {name: F.col(f"doc.`{column}`") for name, column in (("id", id_col), ("text", text_col), ("source", source_col))}
+    sized = keyed.select(F.col("row").alias("id"), F.xxhash64(doc["id"], doc["text"]).alias("order"), doc["source"].alias("source"), word_count(doc["text"]).alias("size"))
+    taken = _copies(sized, weights, share, max_repeats).where("copies > 0").select(F.col("id").alias("row"), F.col("copies").cast("int").alias("copies"))
+    repeated = keyed.join(broadcast_if_small(stored(taken, "copies")), "row")
+    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
