@@ -9,8 +9,10 @@ next rarest words thin them out.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -43,10 +45,12 @@ def _term(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word) - (1 << 63)
 
 
-def _segment(ids: list, texts: list[list[bytes]]) -> dict:
-    """Postings of some documents: sorted terms, where each one's positions start, and the positions."""
-    numbers: dict[bytes, int] = {}
-    tokens = np.array([numbers.setdefault(w, len(numbers)) for words in texts for w in words], dtype=np.int32)
+def _segment(ids: list, texts: list[np.ndarray], numbers: dict[bytes, int]) -> dict:
+    """Postings of some documents: sorted terms, where each one's positions start, and the positions.
+
+    Texts are arrays of the ``numbers`` that stand for their words.
+    """
+    tokens = np.concatenate(texts) if texts else np.zeros(0, dtype=np.int32)
     hashes = np.array([_term(w) for w in numbers], dtype=np.int64)
     by_term = np.argsort(hashes)
     rank = np.empty(len(hashes), dtype=np.int32)
@@ -63,25 +67,27 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """Stores the positions of every word of every document, one row per segment of documents."""
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def row(ids: list, texts: list[list[bytes]]) -> pa.RecordBatch:
-            values = _segment(ids, texts)
+        def row(ids: list, texts: list[np.ndarray], numbers: dict[bytes, int]) -> pa.RecordBatch:
+            values = _segment(ids, texts, numbers)
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32())
             return pa.RecordBatch.from_arrays(
                 [pa.array([v], pa.list_(k)) for v, k in zip(values.values(), kinds, strict=True)], names=list(values)
             )
 
         ids, texts, size = [], [], 0
+        numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 words = words_of(text.as_py())
                 if ids and size + len(words) > SEGMENT_WORDS:
-                    yield row(ids, texts)
+                    yield row(ids, texts, numbers)
                     ids, texts, size = [], [], 0
+                    numbers = defaultdict(count().__next__)
                 ids.append(doc_id)
-                texts.append(words)
+                texts.append(np.fromiter(map(numbers.__getitem__, words), dtype=np.int32, count=len(words)))
                 size += len(words)
         if ids:
-            yield row(ids, texts)
+            yield row(ids, texts, numbers)
 
     columns = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     index = columns.mapInArrow(indexed, INDEX_SCHEMA)
@@ -208,11 +214,20 @@ def contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """Keeps the documents that are not contaminated, all columns intact; null ids stay."""
-    found = contamination(docs, items, id_col=id_col, text_col=text_col, **options).where("contaminated")
-    dropped = stored(found.select(F.col(id_col).alias("_dropped")).distinct(), "contaminated")
-    return docs.join(broadcast_if_small(dropped), docs[id_col] == F.col("_dropped"), "left_anti")
+def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """Keeps the documents that are not contaminated, all columns intact.
+
+    The text alone decides, so documents are told apart by a 64-bit hash of it, and null or
+    repeated ids change nothing. A clean text goes by mistake only if it shares its hash with a
+    contaminated one: among ten billion documents, with ten million of them contaminated, the
+    chance of a single such case is one in 200.
+    """
+    key = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
+    found = contamination(texts, items, id_col="key", text_col="text", **options).where("contaminated")
+    dropped = stored(found.select("key").distinct(), "contaminated")
+    rows = docs.select(F.struct("*").alias("doc"), key.alias("key"))
+    return rows.join(broadcast_if_small(dropped), "key", "left_anti").select("doc.*")
 
 
 def items_digest(item_ids: Column) -> Column:
