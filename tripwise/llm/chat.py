@@ -60,12 +60,27 @@ def maximal_conversations(prefixes: DataFrame) -> DataFrame:
     return smallest.join(inner, ["position", "h1", "h2"], "left_anti").select("conv_id", F.col("position").alias("n_turns"))
 
 
+def without_markers(text: Column) -> Column:
+    """Text in which no ``<|`` is left: each gets a backslash between its signs, or one more if it has some.
+
+    Taking one backslash away from every ``<``, backslashes, ``|`` gives the text back.
+    """
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
+def without_marker_ends(role: Column) -> Column:
+    """A role in which no ``|>`` is left either, changed in the same way."""
+    return F.regexp_replace(without_markers(role), r"\|(\\*)>", r"|\\$1>")
+
+
 def render_conversations(
     turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text"
 ) -> DataFrame:
     """Rows ``(conv_id, part, n_turns, text)``: the maximal conversations in chat markup.
 
-    Every turn is written as ``<|role|>``, a line break, its text and ``<|end|>``. Up to
+    Every turn is written as ``<|role|>``, a line break, its text and ``<|end|>``. Markers that
+    stand inside roles and texts are defused (see ``without_markers``), so no text can end its
+    turn or begin another. Up to
     1,000 turns make one row; longer conversations go on in further parts, numbered from 0.
     Repeated rows count once. Turns without a number come last. A null role reads ``unknown``
     and a null text is empty. Rows without a conversation id belong to no conversation and
@@ -76,7 +91,7 @@ def render_conversations(
     ).where("conv_id IS NOT NULL")
     prefixes = stored(turn_prefixes(named), "turn-prefixes")
     kept = prefixes.join(maximal_conversations(prefixes), "conv_id")
-    said = F.concat(F.lit("<|"), F.coalesce("role", F.lit("unknown")), F.lit("|>\n"), F.coalesce("text", F.lit("")), F.lit("<|end|>\n"))
+    said = F.concat(F.lit("<|"), without_marker_ends(F.coalesce("role", F.lit("unknown"))), F.lit("|>\n"), without_markers(F.coalesce("text", F.lit(""))), F.lit("<|end|>\n"))
     parts = kept.groupBy("conv_id", F.floor((F.col("position") - 1) / PART_TURNS).alias("part"), "n_turns").agg(
         F.array_sort(F.collect_list(F.struct("position", said.alias("said")))).alias("turns")
     )
