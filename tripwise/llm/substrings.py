@@ -32,13 +32,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwise.llm.lineage import stored
+from tripwise.llm.lineage import broadcast_below, stored
 
 # Strings whose anchors are searched at a time; keeps the work arrays in the CPU's cache.
 CHUNK = 1 << 16
 PLACE_BITS = np.uint64((1 << 20) - 1)
-# Run records that may be sent to every task; beyond it, texts are joined by a shuffle.
-BROADCAST_RUNS = 4_000_000
 RUN_BITS = 12
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -220,8 +218,8 @@ def _repeated_strings(ranked: DataFrame) -> DataFrame:
 
 def _by_document(runs: DataFrame, *values: str) -> DataFrame:
     """One row per document with arrays of the given columns, broadcast while they are few."""
-    grouped = runs.groupBy("doc").agg(F.collect_set(F.struct(*values)).alias("found"))
-    return F.broadcast(grouped) if runs.count() <= BROADCAST_RUNS else grouped
+    grouped = stored(runs.groupBy("doc").agg(F.collect_set(F.struct(*values)).alias("found")), "runs-by-document")
+    return broadcast_below(grouped, 8 * len(values) * F.size("found") + 64)
 
 
 def repeated_spans(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
