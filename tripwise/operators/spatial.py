@@ -82,7 +82,7 @@ def banded_edges(zones: DataFrame, cell_size: float, key: str = "ordinal") -> Da
 
 
 def edge_cells(edges: DataFrame, cell_size: float, key: str = "ordinal") -> DataFrame:
-    """(key, cx, cy) for every grid cell that a banded edge touches, border included."""
+    """(key, cx, cy) for every grid cell that a banded edge touches, border included, once per edge."""
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
     # Where the edge enters and leaves the band; level edges lie in it from end to end.
     ends = [F.greatest(F.least(y1, y2), F.col("cy") * cell_size), F.least(F.greatest(y1, y2), (F.col("cy") + 1) * cell_size)]
@@ -90,7 +90,7 @@ def edge_cells(edges: DataFrame, cell_size: float, key: str = "ordinal") -> Data
     # Far more than rounding can move a crossing, and far less than a cell.
     margin = cell_size * 1e-6
     touched = _span(F.least(*at) - margin, F.greatest(*at) + margin, cell_size)
-    return edges.select(key, "cy", F.explode(touched).alias("cx")).distinct()
+    return edges.select(key, "cy", F.explode(touched).alias("cx"))
 
 
 def zone_cells(zones: DataFrame, edges: DataFrame, cell_size: float, key: str = "ordinal") -> DataFrame:
@@ -140,7 +140,10 @@ def containing_records(
         .withColumn("cy", _cell(F.col("py"), cell_size))
     )
     edges = broadcast_if_small(banded_edges(zones, cell_size, key), MAX_BROADCAST_ROWS)
-    cells = broadcast_if_small(zone_cells(zones, edges, cell_size, key), MAX_BROADCAST_ROWS)
+    cells = zone_cells(zones, edges, cell_size, key)
+    # The boxes hold all these cells and are far quicker to count.
+    if box_cells(zones, cell_size, key).limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+        cells = F.broadcast(cells)
     candidates = pts.join(cells, ["cx", "cy"])
     return candidates.where("whole").select("px", "py", key).union(crossing_test(candidates.where("NOT whole"), edges, key))
 

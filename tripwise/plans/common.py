@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from tripwise.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
 from tripwise.schema import AREA_COLUMNS
 from tripwise.sources.tables import BUILDING_LOTS, TAXI_ZONES, TRIP_RECORDS, read_table
-from tripwise.sources.workspace import work_folder
 
 LOOKUP_SCHEMA = T.StructType([T.StructField("LocationID", T.LongType()), T.StructField("Zone", T.StringType())])
 
