@@ -222,7 +222,7 @@ def _by_document(runs: DataFrame, *values: str) -> DataFrame:
     return broadcast_below(grouped, 8 * len(values) * F.size("found") + 64)
 
 
-def repeated_spans(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 200, text_col: str = "text") -> DataFrame:
     """``docs`` with the column ``spans``: the byte ranges that repeated strings cover.
 
     A string of ``length`` bytes counts as repeated if it also starts at any other place of
@@ -230,14 +230,14 @@ def repeated_spans(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     covered ranges of the text's UTF-8 bytes as ``(start, stop)``, in order.
 
     Null texts count as empty; they and texts shorter than ``length`` have no spans. Two
-    equal rows repeat each other. All other columns stay as they are; a column named
-    ``spans`` is replaced. An empty table gives no rows.
+    equal rows repeat each other. All other columns stay as they are, whatever their names; a
+    column named ``spans`` is replaced. An empty table gives no rows. Rows are told apart by a
+    key that is stored with them, since ids may be null or repeated.
     """
     if not 2 <= length < 1 << RUN_BITS:
         raise ValueError(f"length must be from 2 to {(1 << RUN_BITS) - 1}")
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    key = F.xxhash64(F.col(id_col), text)
-    texts = docs.select(key.alias("doc"), text.alias("text")).where(F.octet_length("text") >= length)
+    keyed = stored(docs.select(F.monotonically_increasing_id().alias("doc"), F.struct("*").alias("fields")), "keyed-documents")
+    texts = keyed.select("doc", F.col(f"fields.`{text_col}`").alias("text")).where(F.octet_length("text") >= length)
     runs = stored(_marked_runs(_ranked_runs(texts, length)), "repeated-runs")
     again = _by_document(runs.where("go_on"), "run", "anchor", "repeated")
     again = texts.join(again, "doc").select("doc", "text", "found.run", "found.anchor", "found.repeated")
@@ -251,9 +251,10 @@ def repeated_spans(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     opens = covered.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
     spans = opens.withColumn("span", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     spans = stored(spans.groupBy("doc", "span").agg(F.min("start").alias("start"), F.max("stop").alias("stop")), "repeated-spans")
-    found = _by_document(spans, "start", "stop").withColumnsRenamed({"doc": "_doc", "found": "_found"})
     none = F.array().cast("array<struct<start:bigint,stop:bigint>>")
-    return docs.join(found, key == F.col("_doc"), "left").withColumn("spans", F.coalesce(F.array_sort("_found"), none)).drop("_doc", "_found")
+    others = [F.col(f"fields.`{name}`") for name in docs.columns if name.lower() != "spans"]
+    found = keyed.join(_by_document(spans, "start", "stop"), "doc", "left")
+    return found.select(*others, F.coalesce(F.array_sort("found"), none).alias("spans"))
 
 
 @F.pandas_udf(T.BinaryType())

@@ -45,13 +45,20 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def score(self, found: np.ndarray) -> float:
-        """Probability of the positive class for a text with these sorted slots."""
-        at = np.searchsorted(self.slots, found)
-        at = at[(at < len(self.slots)) & (self.slots[np.minimum(at, len(self.slots) - 1)] == found)] if len(self.slots) else at[:0]
-        vectors = self.factors[at]
-        pairs = 0.5 * (vectors.sum(axis=0) ** 2 - (vectors**2).sum(axis=0)).sum()
-        return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[at].sum() + pairs, -30, 30))))
+    def score(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Probability of the positive class for each text, given by its slots.
+
+        Half the square of a text's summed vectors, less half the sum of their squares, is the
+        sum over all pairs, so one sum per text over the rows of a table is enough.
+        """
+        found = np.concatenate([np.zeros(0, dtype=np.int32), *texts])
+        owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+        known = np.isin(found, self.slots)
+        table = np.column_stack([self.weights - 0.5 * (self.factors**2).sum(axis=1), self.factors])
+        sums = np.zeros((len(texts), table.shape[1]))
+        np.add.at(sums, owner[known], table[np.searchsorted(self.slots, found[known])])
+        margin = self.bias + sums[:, 0] + 0.5 * (sums[:, 1:] ** 2).sum(axis=1)
+        return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
 def telling_slots(sample: DataFrame, count: int) -> np.ndarray:
@@ -145,7 +152,7 @@ def toxicity_scorer(model: FactorizationMachine) -> Callable[[Column], Column]:
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([model.score(term_slots(t)) for t in texts], dtype="float64")
+            yield pd.Series(model.score([term_slots(t) for t in texts]), dtype="float64")
 
     return scored
 
