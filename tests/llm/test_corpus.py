@@ -146,6 +146,16 @@ def test_nearest_vectors_match_brute_force(spark):
     assert vectors.nearest_neighbours(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_ties_between_equal_vectors_go_to_the_smaller_id():
+    data = np.repeat(np.random.default_rng(3).normal(size=(40, 64)), 30, axis=0)
+    ids = np.arange(len(data))[::-1].copy()
+    for at, (query_id, near, scores) in zip(range(0, 1200, 100), vectors.nearest(ids, data, ids[::100], data[::100], 50, 2.5), strict=True):
+        exact = (data * data[at]).sum(axis=1)
+        exact[at] = -np.inf
+        assert query_id == ids[at] and near.tolist() == ids[np.lexsort((ids, -exact))[:50]].tolist()
+        assert scores.tolist() == sorted(exact, reverse=True)[:50]
+
+
 def test_token_counts_match_the_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -2,13 +2,14 @@
 
 A rotated unit vector is coded by the signs of its components. With the share of the vector
 that its code keeps, the code gives an unbiased estimate of any inner product, and a bound
-on the error that nearly always holds. Only vectors whose upper bound reaches the k-th best
-lower bound are compared exactly.
+on the error that nearly always holds. The vectors with the best estimates are compared
+exactly, and after them only those whose upper bound reaches the k-th best score so far.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 # Vectors and queries that one task compares.
 BLOCK_VECTORS = 20_000
 BLOCK_QUERIES = 5_000
+# Queries whose estimates are held in memory at a time.
+QUERIES_AT_ONCE = 64
 
 
 def usable(vector: Column) -> Column:
@@ -26,6 +29,7 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+@lru_cache(maxsize=4)
 def rotation(size: int) -> np.ndarray:
     """A fixed random orthogonal matrix."""
     q, r = np.linalg.qr(np.random.default_rng(size).normal(size=(size, size)))
@@ -39,32 +43,50 @@ def one_bit_codes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return np.packbits(turned > 0, axis=1), lengths, np.abs(turned).sum(axis=1) / np.sqrt(vectors.shape[1])
 
 
-def estimates(codes: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Inner product of each code's sign vector with a rotated query.
+def may_be_nearest(vectors: np.ndarray, queries: np.ndarray, guesses: np.ndarray, error: np.ndarray, k: int) -> np.ndarray:
+    """For every query and vector, whether the vector may be one of the ``k`` nearest.
 
-    A table holds the sum for each value of each byte, so a code costs one look-up a byte.
+    ``guesses`` are estimated inner products, off by ``error`` at most; those of minus infinity
+    take no part. The ``k`` vectors with the best estimates are scored exactly. Their lowest
+    score is a floor that all others must be able to reach.
     """
-    padded = np.zeros(codes.shape[1] * 8)
-    padded[: len(query)] = query
-    signs = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
-    table = signs @ padded.reshape(-1, 8).T
-    return sum(table[codes[:, i], i] for i in range(codes.shape[1])) / np.sqrt(len(query))
+    if guesses.shape[1] <= k:
+        return guesses > -np.inf
+    first = np.argpartition(guesses, guesses.shape[1] - k, axis=1)[:, guesses.shape[1] - k :]
+    floor = np.einsum("qkd,qd->qk", vectors[first], queries).min(axis=1)
+    able = guesses + error >= floor[:, None]
+    np.put_along_axis(able, first, True, axis=1)
+    return able & (guesses > -np.inf)
 
 
 def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, width: float) -> Iterator[tuple]:
-    """``(query_id, ids, scores)`` of up to ``k`` nearest vectors for every query."""
+    """``(query_id, ids, scores)`` of up to ``k`` nearest vectors for every query.
+
+    The bits are unpacked once, so one matrix product gives the estimates of many queries, and
+    another the exact scores of all vectors that one of these queries needs. Lengths are taken
+    relative to the longest vector, which suits single precision.
+    """
     codes, lengths, share = one_bit_codes(vectors)
-    size = vectors.shape[1]
-    spread = width * lengths * np.sqrt(np.maximum(1 - share**2, 0)) / share / np.sqrt(max(size - 1, 1))
-    for query_id, query, turned in zip(query_ids, queries, queries @ rotation(size).T, strict=True):
-        guess, error = estimates(codes, turned) * lengths / share, spread * np.linalg.norm(query)
-        other = ids != query_id
-        lower = np.where(other, guess - error, -np.inf)
-        floor = np.partition(lower, len(lower) - k)[len(lower) - k] if len(lower) > k else -np.inf
-        near = np.flatnonzero(other & (guess + error >= floor))
-        scores = vectors[near] @ query
-        best = np.lexsort((ids[near], -scores))[:k]
-        yield query_id, ids[near][best], scores[best]
+    size, longest = vectors.shape[1], lengths.max()
+    signs = np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1
+    scale = (lengths / longest / share / np.sqrt(size)).astype(np.float32)
+    error = (width * lengths / longest * np.sqrt(np.maximum(1 - share**2, 0)) / share / np.sqrt(max(size - 1, 1))).astype(np.float32)
+    scaled = vectors / longest
+    for at in range(0, len(queries), QUERIES_AT_ONCE):
+        some, some_ids = queries[at : at + QUERIES_AT_ONCE], query_ids[at : at + QUERIES_AT_ONCE]
+        units = some / np.linalg.norm(some, axis=1)[:, None]
+        guesses = (units @ rotation(size).T).astype(np.float32) @ signs.T * scale
+        guesses[some_ids[:, None] == ids] = -np.inf
+        able = may_be_nearest(scaled, units, guesses, error, k)
+        chosen = np.flatnonzero(able.any(axis=0))
+        scores = np.where(able[:, chosen], units @ scaled[chosen].T, -np.inf)
+        for query_id, query, row in zip(some_ids, some, scores, strict=True):
+            floor = np.partition(row, len(row) - k)[len(row) - k] if len(row) > k else -np.inf
+            near = chosen[(row >= floor - 1e-10) & (row > -np.inf)]
+            # Scored once more row by row: a matrix product may round equal vectors differently.
+            exact = (vectors[near] * query).sum(axis=1)
+            best = np.lexsort((ids[near], -exact))[:k]
+            yield query_id, ids[near][best], exact[best]
 
 
 def nearest_neighbours(
