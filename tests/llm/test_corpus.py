@@ -58,6 +58,12 @@ def test_every_close_pair_of_fingerprints_is_found(spark):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_fingerprint_copies_are_never_broadcast(spark, capsys):
+    simhash.close_pairs(spark.createDataFrame([(1,), (2,)], "fp long")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_and_fingerprints(spark):
     def slow(text):
         words = "".join(c.lower() if c.isascii() else c for c in text or "").split()

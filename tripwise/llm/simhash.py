@@ -103,7 +103,8 @@ def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
         "half", "word", F.col("fp").alias("b"), F.explode(table(_masks(1 + max_bits // 2))[F.col("syndrome")]).alias("mask")
     ).select("half", F.col("word").bitwiseXOR(F.col("mask")).alias("anchor"), "b")
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return homes.join(copies, (homes["half"] == copies["half"]) & (homes["anchor"] == copies["anchor"]) & near).select("a", "b")
+    # Spark sizes the copies by the rows before the explode, up to 17 times fewer, and might broadcast them.
+    return homes.join(copies.hint("merge"), (homes["half"] == copies["half"]) & (homes["anchor"] == copies["anchor"]) & near).select("a", "b")
 
 
 def with_group_minimum(prints: DataFrame, value: Column, max_bits: int) -> DataFrame:
