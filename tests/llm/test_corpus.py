@@ -46,6 +46,13 @@ def test_components_join_chains_and_stars(spark):
     assert len(roots) == 71 and len({roots[i] for i in range(41)}) == len({roots[i] for i in range(100, 130)}) == 1
     assert roots[0] != roots[100]
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+    assert [tuple(r) for r in connected_components(spark.createDataFrame([(7, 7)], "a long, b long")).collect()] == [(7, 7)]
+
+
+def test_component_lookup_stays_one_small_query(spark, capsys):
+    links = [(i, i + 1) for i in range(300)]
+    connected_components(spark.createDataFrame(links, "a long, b long")).explain()
+    assert capsys.readouterr().out.count("Join") <= 1
 
 
 def test_every_close_pair_of_fingerprints_is_found(spark):

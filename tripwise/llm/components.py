@@ -17,11 +17,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     grows with the logarithm of the longest chain. Neighbours are reduced by a partial
     aggregate, so a node with very many links is never gathered in one task.
 
+    The targets are then followed from the last pass back to the first, one stored join for
+    each, so no query joins more than two tables however many passes it took.
+
     The root is some node of the component, not a particular one. Self links are allowed.
     An empty table gives no rows.
     """
     current = stored(links.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL").distinct(), "links")
-    ends = current.select(F.col("a").alias("node")).union(current.select(F.col("b").alias("node"))).distinct()
     hops: list[DataFrame] = []
     while not current.where("a <> b").isEmpty():
         turn = F.lit(len(hops))
@@ -35,9 +37,15 @@ def connected_components(links: DataFrame) -> DataFrame:
             .where("a <> b").distinct(),
             "links",
         )
-    labels = ends.withColumn("root", F.col("node"))
-    for hop in hops:
-        labels = labels.join(hop.toDF("root", "to"), "root", "left").select(
-            "node", F.coalesce("to", "root").alias("root")
+    if not hops:
+        return current.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    labels = hops.pop().toDF("node", "root")
+    while hops:
+        hop = hops.pop().toDF("first", "to")
+        labels = stored(
+            hop.join(labels, hop["to"] == labels["node"], "left").select(
+                F.col("first").alias("node"), F.coalesce("root", "to").alias("root")
+            ),
+            "roots",
         )
     return labels
