@@ -14,6 +14,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -225,6 +226,13 @@ def test_contamination_matches_brute_force(spark):
         assert row["contaminated"] == (bool(hit) and 20 * len(hit) >= len(words))
 
 
+def test_index_is_read_a_few_segments_at_a_time(spark):
+    docs = spark.range(6).select(F.col("id").alias("doc_id"), F.repeat(F.lit("oak "), phrases.SEGMENT_WORDS).alias("text"))
+    index = phrases.build_index(docs.coalesce(1))
+    (file,) = (pq.ParquetFile(f.removeprefix("file://")).metadata for f in index.inputFiles())
+    assert [file.row_group(i).num_rows for i in range(file.num_row_groups)] == [4, 2]
+
+
 def test_phrase_search_allows_for_distance(spark):
     docs = spark.createDataFrame([(1, "the oak and old elm"), (2, "the oak elm"), (3, "oak a b c elm")], "doc_id long, text string")
     found = phrases.search(phrases.build_index(docs.coalesce(1)), phrases.Phrases([("i", [b"oak", b"elm"])], 13), slop=2)

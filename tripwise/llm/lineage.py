@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from tripwise.sources.workspace import shared_folder
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, rows_at_once: int | None = None) -> DataFrame:
     """``df`` computed once, written as Parquet to the shared work area and read back.
 
     Later steps read single columns of it, and each call takes a new folder, so a waiting
     query never loses the files it reads. The folders stay until someone empties the area
-    while no job runs.
+    while no job runs. Readers and writers hold a row group of a file in memory; for tables of
+    very large rows ``rows_at_once`` bounds its rows.
     """
     path = f"{shared_folder(df.sparkSession)}/tripwise/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    writer = df.write.option("parquet.block.row.count.limit", rows_at_once) if rows_at_once else df.write
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -29,6 +29,8 @@ WORD_BYTES = bytes(
 )
 # Words of one index segment; a longer document has a segment of its own.
 SEGMENT_WORDS = 500_000
+# Segments, of some megabytes each, that a task holds at a time when it writes or reads the index.
+SEGMENTS_AT_ONCE = 4
 # Benchmark words that one search pass sends to every task.
 PASS_WORDS = 200_000
 
@@ -91,7 +93,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     columns = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     index = columns.mapInArrow(indexed, INDEX_SCHEMA)
-    return stored(index.withColumn("segment", F.monotonically_increasing_id()), "postings")
+    return stored(index.withColumn("segment", F.monotonically_increasing_id()), "postings", SEGMENTS_AT_ONCE)
 
 
 class Phrases:
