@@ -254,3 +254,13 @@ def test_broadcast_check_falls_back_to_a_shuffle_join(spark):
         assert sorted(map(tuple, large.collect()), key=str) == want
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_repeated_rows_are_dealt_out_before_they_are_counted(spark, capsys):
+    rows = [("a", 0.0, None), ("a", -0.0, None), ("a", float("nan"), 1), ("a", float("nan"), 1), ("a", 0.0, 1), ("b", 0.0, None)]
+    trips = spark.createDataFrame(rows, "file_month string, fare_amount double, VendorID long").repartition(3)
+    found = profile.repeated_rows(trips)
+    assert sorted(map(tuple, found.collect())) == [("a", 5, 3, 2), ("b", 1, 1, 0)]
+    found.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[-1]
+    assert plan.rindex("hashpartitioning(file_month") > plan.rindex("HashAggregate")

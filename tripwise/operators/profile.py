@@ -196,11 +196,12 @@ def duration_percentiles(trips: DataFrame, probabilities: Sequence[float] = (0.5
 def repeated_rows(trips: DataFrame) -> DataFrame:
     """Per delivery month: rows, distinct rows (null equals null) and repeats.
 
-    Exact duplicates are found with one aggregate over all columns; each distinct row
-    becomes one group whose partial counts combine map-side.
+    Exact duplicates are found with one aggregate over all columns. The rows are dealt out
+    by all columns first: nearly every row is a group of its own, so counting within each
+    input split would hold the whole split in memory and save next to nothing.
     """
     cols = [c for c in trips.columns]
-    per_row = trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    per_row = trips.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     return per_row.groupBy("file_month").agg(
         F.sum("n").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows")
     ).withColumn("repeated_rows", F.col("total_rows") - F.col("distinct_rows"))
